@@ -185,3 +185,20 @@ def prefix_top_k(
     if lo is None:
         return rows.sparkSession.createDataFrame([], "step long, rank int, key string, value long")
     return _prefix(rows, steps, k, block, inclusive=True, lo=int(lo), hi=int(hi))
+
+
+def sequence_number(df: DataFrame, order: Sequence[str], block: Column, name: str = "seq") -> DataFrame:
+    """Add ``name``: 1-based position of each row in the global ``order``, without a global window.
+
+    ``block`` must never decrease along ``order`` (for example a time column
+    truncated to the day). Rows are numbered inside each block, and each block
+    is offset by the sizes of the blocks before it, from a list with one row
+    per block.
+    """
+    framed = df.withColumn("_blk", block)
+    local = framed.withColumn("_local", F.row_number().over(Window.partitionBy("_blk").orderBy(*order)))
+    sizes = framed.groupBy("_blk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = local.join(offsets, "_blk")
+    return numbered.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_blk", "_local", "_offset")
