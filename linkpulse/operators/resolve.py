@@ -84,40 +84,50 @@ def follow_redirects(links: DataFrame, fetches: DataFrame, max_hops: int = MAX_H
     fetch row), ``failed`` (null status) or ``too_many_hops`` (more than
     ``max_hops`` redirects, loops included) and the URL where following stopped.
 
-    Each hop is one equi-join of the still-moving links with the lookup. The
-    lookup side is the same subplan every time, so Spark reuses its exchange
-    (or broadcast) across hops, and only the shrinking frontier is shuffled.
-    Finished rows leave the frontier at their hop.
+    The plan is one linear chain of ``max_hops + 1`` left equi-joins with the
+    lookup; the lookup side is the same subplan each time, so its exchange (or
+    broadcast) is built once and reused. Links that already stopped stay in
+    the chain keyed by their own (unique) link and never match again, so the
+    hash partitioning stays even however many links share a final page.
     """
     lookup = fetches.select(
         F.col("url").alias("_at"), F.col("status").alias("_status"), F.col("location").alias("_next"),
         F.lit(True).alias("_found"),
     )
-    frontier = links.select("url", F.col("url").alias("cur"), F.lit(0).alias("hops"))
-    done_parts = []
+    state = links.select(
+        "url",
+        F.col("url").alias("cur"),
+        F.lit(0).alias("hops"),
+        F.lit(None).cast("string").alias("outcome"),
+        F.lit(None).cast("string").alias("stop"),
+    )
     for hop in range(max_hops + 1):
-        step = frontier.join(lookup, F.col("cur") == F.col("_at"), "left")
+        moving = F.col("outcome").isNull()
+        step = state.join(lookup, (F.col("cur") == F.col("_at")) & moving, "left")
         outcome = (
-            F.when(F.col("_found").isNull(), F.lit("unfetched"))
+            F.when(~moving, F.col("outcome"))
+            .when(F.col("_found").isNull(), F.lit("unfetched"))
             .when(F.col("_status").isNull(), F.lit("failed"))
             .when(F.col("_next").isNull(), F.lit("final"))
             .when(F.lit(hop) >= F.lit(max_hops), F.lit("too_many_hops"))
         )
-        step = step.withColumn("_outcome", outcome)
-        done_parts.append(
-            step.where(F.col("_outcome").isNotNull()).select(
-                "url",
-                F.when(F.col("_outcome") == "final", F.col("cur")).alias("final_url"),
-                F.when(F.col("_outcome") == "final", F.col("hops")).cast("int").alias("hops"),
-                F.when(F.col("_outcome") != "final", F.col("_outcome")).alias("reason"),
-                F.when(F.col("_outcome") != "final", F.col("cur")).alias("failed_at"),
-            )
+        step = step.withColumn("_o", outcome)
+        stopped_now = moving & F.col("_o").isNotNull()
+        state = step.select(
+            "url",
+            F.when(F.col("_o").isNull(), F.col("_next")).otherwise(F.col("url")).alias("cur"),
+            F.when(F.col("_o").isNull(), F.col("hops") + 1).otherwise(F.col("hops")).alias("hops"),
+            F.col("_o").alias("outcome"),
+            F.when(stopped_now, F.col("cur")).otherwise(F.col("stop")).alias("stop"),
         )
-        frontier = step.where(F.col("_outcome").isNull()).select("url", F.col("_next").alias("cur"), (F.col("hops") + 1).alias("hops"))
-    out = done_parts[0]
-    for part in done_parts[1:]:
-        out = out.unionByName(part)
-    return out
+    final = F.col("outcome") == F.lit("final")
+    return state.select(
+        "url",
+        F.when(final, F.col("stop")).alias("final_url"),
+        F.when(final, F.col("hops")).cast("int").alias("hops"),
+        F.when(~final, F.col("outcome")).alias("reason"),
+        F.when(~final, F.col("stop")).alias("failed_at"),
+    )
 
 
 def post_url(final_url: Column, suffix_length: int = POST_SUFFIX_LENGTH) -> Column:

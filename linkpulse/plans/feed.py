@@ -8,6 +8,7 @@ the same logic runs over any feed (a table, a slice, a micro-batch).
 from __future__ import annotations
 
 from collections.abc import Iterable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,3 +155,97 @@ def leaderboard_payloads(spark: SparkSession, base_dir: str, k: int = DEFAULT_K)
     feed = read_feed(spark, base_dir)
     boards = leaderboard_history_of(feed, parse_feed(feed), k)
     return board_payloads(boards, feed_batches(feed))
+
+
+# --- reference SQL (DuckDB, over tables registered under their names) -------
+#
+# Each constant restates one job's result in plain SQL on top of the parsed
+# views of feed_views.sql; tests compare the Spark job with it.
+
+FEED_VIEWS_SQL = (Path(__file__).with_name("feed_views.sql")).read_text()
+
+FEED_STATUS_SQL = FEED_VIEWS_SQL + "SELECT status, count(*) AS posts FROM posts GROUP BY status"
+
+FEED_REJECTS_SQL = FEED_VIEWS_SQL + (
+    "SELECT line_id, received_at, status AS reason, value FROM posts WHERE status <> 'ok'"
+)
+
+POSTS_UNWRAPPED_SQL = FEED_VIEWS_SQL + (
+    "SELECT line_id, post_id, is_repost, text, favorite_count, retweet_count FROM posts WHERE status = 'ok'"
+)
+
+MEDIA_LINKS_SQL = FEED_VIEWS_SQL + "SELECT line_id, photo_url, video_url FROM posts WHERE status = 'ok'"
+
+LANGUAGE_FILTER_SQL = FEED_VIEWS_SQL + "SELECT line_id, lang FROM posts WHERE status = 'ok' AND lang = 'en'"
+
+KEYWORD_FILTER_SQL = FEED_VIEWS_SQL + "SELECT line_id, text FROM ok_posts WHERE sports"
+
+POST_LINES_SQL = FEED_VIEWS_SQL + "SELECT line_id, line FROM ok_posts"
+
+LINK_MENTIONS_SQL = FEED_VIEWS_SQL + "SELECT line_id, received_at, position, url FROM mentions"
+
+LINK_COUNTS_SQL = FEED_VIEWS_SQL + "SELECT url, count(*) AS mentions FROM mentions GROUP BY url"
+
+TOP_LINKS_SQL = FEED_VIEWS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY mentions DESC, url) AS INTEGER) AS rank, url, mentions
+FROM (SELECT url, count(*) AS mentions FROM mentions GROUP BY url)
+QUALIFY rank <= 10
+"""
+
+_HISTORY_SQL = """,
+per_batch AS (SELECT batch_id, url, count(*) AS n FROM mentions GROUP BY batch_id, url),
+history AS (
+    SELECT batch_id, url,
+           CAST(sum(n) OVER (PARTITION BY url ORDER BY batch_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS mentions
+    FROM per_batch
+),
+batches AS (SELECT DISTINCT epoch_us(received_at) // 5000000 AS batch_id FROM feed_lines),
+grid AS (SELECT b.batch_id, u.url FROM batches b, (SELECT DISTINCT url FROM history) u),
+totals AS (
+    SELECT g.batch_id, g.url, h.mentions
+    FROM grid g ASOF JOIN history h ON g.url = h.url AND g.batch_id >= h.batch_id
+),
+boards AS (
+    SELECT batch_id, CAST(row_number() OVER (PARTITION BY batch_id ORDER BY mentions DESC, url) AS INTEGER) AS rank,
+           url, mentions
+    FROM totals
+    QUALIFY rank <= 10
+),
+highlight_rows AS (
+    SELECT url, arg_min(batch_id, (batch_id, rank)) AS first_batch, arg_min(rank, (batch_id, rank)) AS first_rank
+    FROM boards GROUP BY url
+)
+"""
+
+BOARD_VIEWS_SQL = FEED_VIEWS_SQL + _HISTORY_SQL
+
+COUNT_HISTORY_SQL = BOARD_VIEWS_SQL + "SELECT batch_id, url, mentions FROM history"
+
+LEADERBOARD_HISTORY_SQL = BOARD_VIEWS_SQL + "SELECT batch_id, rank, url, mentions FROM boards"
+
+HIGHLIGHTS_SQL = BOARD_VIEWS_SQL + "SELECT url, first_batch, first_rank FROM highlight_rows"
+
+LEADERBOARD_PAYLOADS_SQL = BOARD_VIEWS_SQL + """
+SELECT b.batch_id,
+       '{"videos":' || coalesce(CAST(to_json(list(x.url ORDER BY x.rank) FILTER (WHERE x.url IS NOT NULL)) AS VARCHAR), '[]') || '}'
+           AS payload
+FROM batches b LEFT JOIN boards x USING (batch_id)
+GROUP BY b.batch_id
+"""
+
+REFERENCE_SQL = {
+    "feed_status": FEED_STATUS_SQL,
+    "feed_rejects": FEED_REJECTS_SQL,
+    "posts_unwrapped": POSTS_UNWRAPPED_SQL,
+    "media_links": MEDIA_LINKS_SQL,
+    "language_filter": LANGUAGE_FILTER_SQL,
+    "keyword_filter": KEYWORD_FILTER_SQL,
+    "post_lines": POST_LINES_SQL,
+    "link_mentions": LINK_MENTIONS_SQL,
+    "link_counts": LINK_COUNTS_SQL,
+    "top_links": TOP_LINKS_SQL,
+    "count_history": COUNT_HISTORY_SQL,
+    "leaderboard_history": LEADERBOARD_HISTORY_SQL,
+    "highlights": HIGHLIGHTS_SQL,
+    "leaderboard_payloads": LEADERBOARD_PAYLOADS_SQL,
+}
