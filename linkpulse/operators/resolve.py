@@ -51,7 +51,7 @@ def latest_replies(replies: DataFrame) -> DataFrame:
     Greatest ``fetched_at``; among ties a non-null body, then the smallest
     body, then the smallest status.
     """
-    order = [-F.unix_micros("fetched_at"), F.col("body").isNull(), F.col("body"), F.col("status")]
+    order = [-F.unix_micros("fetched_at"), F.col("body").isNull(), F.col("body"), F.col("status").isNull(), F.col("status")]
     return _pick(replies, "request_url", order, ["fetched_at", "status", "body"])
 
 

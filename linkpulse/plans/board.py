@@ -12,7 +12,7 @@ from linkpulse.functions.jsondoc import as_string, at, is_array, is_object, is_w
 from linkpulse.functions.timecols import day_of
 from linkpulse.operators.links import videos_payload
 from linkpulse.operators.ranking import sequence_number
-from linkpulse.plans.enrich import attach_embeds, key_requests, resolve_links
+from linkpulse.plans.enrich import LOOKUP_VIEWS_SQL, _resolution_sql, attach_embeds, key_requests, resolve_links
 from linkpulse.sources.tables import read_board_updates, read_embed_replies, read_redirects
 
 BOARD_COLUMNS = ("update_id", "received_at", "body")
@@ -106,3 +106,75 @@ def highlight_embeds(spark: SparkSession, base_dir: str) -> DataFrame:
     with_html = hl.join(embeds.where(F.col("html").isNotNull()).select("url", "html"), "url")
     best = with_html.groupBy("html").agg(F.min(F.struct("seen_order", "url")).alias("b"))
     return best.select("html", "b.url", "b.seen_order")
+
+
+# --- reference SQL (DuckDB, over tables registered under their names) -------
+
+BOARD_UPDATE_VIEWS_SQL = """
+WITH
+docs AS (
+    SELECT update_id, received_at, body, CASE WHEN json_valid(body) THEN body::JSON END AS j FROM board_updates
+),
+repeats AS (
+    SELECT DISTINCT update_id FROM (
+        SELECT d.update_id, t.parent, t.key FROM docs d, json_tree(d.j) t
+        WHERE d.j IS NOT NULL AND t.key IS NOT NULL GROUP BY ALL HAVING count(*) > 1)
+),
+checked AS (
+    SELECT d.update_id, d.received_at, d.body, d.j,
+           CASE WHEN d.j IS NULL OR r.update_id IS NOT NULL THEN 'malformed'
+                WHEN json_type(d.j) <> 'OBJECT' THEN 'not_object'
+                WHEN json_type(d.j, '$.videos') IS NULL OR json_type(d.j, '$.videos') = 'NULL' THEN 'no_videos'
+                WHEN json_type(d.j, '$.videos') <> 'ARRAY' THEN 'bad_videos' END AS reason
+    FROM docs d LEFT JOIN repeats r USING (update_id)
+),
+elements AS (
+    SELECT update_id, received_at, CAST(unnest(generate_series(1, len(v))) AS INTEGER) AS position, unnest(v) AS e
+    FROM (SELECT update_id, received_at, CAST(json_extract(j, '$.videos') AS JSON[]) AS v FROM checked WHERE reason IS NULL)
+),
+links AS (
+    SELECT update_id, received_at, position, json_extract_string(e, '$') AS url FROM elements
+    WHERE json_type(e) = 'VARCHAR'
+),
+board_highlights AS (
+    SELECT url, arg_min(update_id, (received_at, update_id, position)) AS first_update_id,
+           min(received_at) AS first_received_at,
+           arg_min(position, (received_at, update_id, position)) AS first_position
+    FROM links GROUP BY url
+),
+ordered_highlights AS (
+    SELECT *, row_number() OVER (ORDER BY first_received_at, first_update_id, first_position) AS seen_order
+    FROM board_highlights
+)
+"""
+
+BOARD_UPDATE_REJECTS_SQL = BOARD_UPDATE_VIEWS_SQL + (
+    "SELECT update_id, received_at, reason, body FROM checked WHERE reason IS NOT NULL"
+)
+
+HIGHLIGHT_ACCUMULATION_SQL = BOARD_UPDATE_VIEWS_SQL + (
+    "SELECT url, first_update_id, first_received_at, first_position, seen_order FROM ordered_highlights"
+)
+
+HIGHLIGHT_LISTING_SQL = BOARD_UPDATE_VIEWS_SQL + """
+SELECT '{"videos":' || coalesce(CAST(to_json(list(url ORDER BY seen_order)) AS VARCHAR), '[]') || '}' AS videos,
+       count(*) AS n
+FROM ordered_highlights
+"""
+
+HIGHLIGHT_EMBEDS_SQL = (
+    BOARD_UPDATE_VIEWS_SQL
+    + LOOKUP_VIEWS_SQL
+    + _resolution_sql("ordered_highlights")
+    + """
+SELECT e.html, arg_min(h.url, h.seen_order) AS url, min(h.seen_order) AS seen_order
+FROM ordered_highlights h JOIN embedded e USING (url) WHERE e.html IS NOT NULL GROUP BY e.html
+"""
+)
+
+REFERENCE_SQL = {
+    "board_update_rejects": BOARD_UPDATE_REJECTS_SQL,
+    "highlight_accumulation": HIGHLIGHT_ACCUMULATION_SQL,
+    "highlight_listing": HIGHLIGHT_LISTING_SQL,
+    "highlight_embeds": HIGHLIGHT_EMBEDS_SQL,
+}

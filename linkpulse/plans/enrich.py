@@ -22,7 +22,7 @@ from linkpulse.operators.resolve import (
     post_url,
     with_embed_html,
 )
-from linkpulse.plans.feed import feed_occurrences_of, leaderboard_history_of
+from linkpulse.plans.feed import BOARD_VIEWS_SQL, FEED_VIEWS_SQL, feed_occurrences_of, leaderboard_history_of
 from linkpulse.functions.posts import parse_feed
 from linkpulse.sources.tables import read_embed_replies, read_feed, read_redirects
 
@@ -146,3 +146,146 @@ def unembedded_highlights(spark: SparkSession, base_dir: str) -> DataFrame:
     missing = joined.where(F.col("html").isNull())
     reason = F.when(F.col("final_url").isNull(), F.lit("unresolved")).otherwise(F.lit("no_html"))
     return missing.select("url", "first_batch", "first_rank", reason.alias("reason"))
+
+
+# --- reference SQL (DuckDB, over tables registered under their names) -------
+
+# Deciding fetch per URL and deciding reply per request, with HTML extracted
+# from replies whose body is one JSON object without repeated keys.
+LOOKUP_VIEWS_SQL = """,
+latest_fetch AS (
+    SELECT url, fetched_at, status, location FROM redirects
+    QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, status IS NULL, location IS NULL,
+                                                      location, status) = 1
+),
+latest_reply AS (
+    SELECT request_url, fetched_at, status, body FROM embed_replies
+    QUALIFY row_number() OVER (PARTITION BY request_url ORDER BY fetched_at DESC, body IS NULL, body,
+                                                              status IS NULL, status) = 1
+),
+reply_docs AS (
+    SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) THEN body::JSON END AS j FROM latest_reply
+),
+reply_repeats AS (
+    SELECT DISTINCT request_url FROM (
+        SELECT d.request_url, t.parent, t.key FROM reply_docs d, json_tree(d.j) t
+        WHERE d.j IS NOT NULL AND t.key IS NOT NULL GROUP BY ALL HAVING count(*) > 1)
+),
+replies AS (
+    SELECT d.request_url, d.body,
+           CASE WHEN d.body IS NULL THEN 'failed'
+                WHEN d.j IS NULL OR r.request_url IS NOT NULL THEN 'not_json'
+                WHEN json_type(d.j) <> 'OBJECT' THEN 'not_object'
+                WHEN coalesce(json_type(d.j, '$.html'), '') <> 'VARCHAR' THEN 'no_html' END AS issue,
+           CASE WHEN d.j IS NOT NULL AND r.request_url IS NULL AND json_type(d.j) = 'OBJECT'
+                     AND json_type(d.j, '$.html') = 'VARCHAR' THEN json_extract_string(d.j, '$.html') END AS html
+    FROM reply_docs d LEFT JOIN reply_repeats r USING (request_url)
+)
+"""
+
+
+def _resolution_sql(links_view: str) -> str:
+    """Resolution, post URL, request key and HTML for the distinct urls of ``links_view``."""
+    return f""",
+walk AS (
+    WITH RECURSIVE w(url, cur, hops) AS (
+        SELECT DISTINCT url, url, 0 FROM {links_view}
+        UNION ALL
+        SELECT w.url, l.location, w.hops + 1 FROM w JOIN latest_fetch l ON l.url = w.cur
+        WHERE l.status IS NOT NULL AND l.location IS NOT NULL AND w.hops < 10
+    )
+    SELECT * FROM w
+),
+ends AS (
+    SELECT w.url, w.cur, w.hops, l.url IS NOT NULL AS found, l.status, l.location
+    FROM walk w LEFT JOIN latest_fetch l ON l.url = w.cur
+    QUALIFY row_number() OVER (PARTITION BY w.url ORDER BY w.hops DESC) = 1
+),
+resolved AS (
+    SELECT url,
+           CASE WHEN found AND status IS NOT NULL AND location IS NULL THEN cur END AS final_url,
+           CASE WHEN found AND status IS NOT NULL AND location IS NULL THEN CAST(hops AS INTEGER) END AS hops,
+           CASE WHEN NOT found THEN 'unfetched' WHEN status IS NULL THEN 'failed'
+                WHEN location IS NOT NULL THEN 'too_many_hops' END AS reason,
+           CASE WHEN NOT (found AND status IS NOT NULL AND location IS NULL) THEN cur END AS failed_at
+    FROM ends
+),
+requests AS (
+    SELECT url, substring(final_url, 1, greatest(length(final_url) - 8, 0)) AS post_url
+    FROM resolved WHERE final_url IS NOT NULL
+),
+keyed AS (
+    SELECT url, post_url,
+           'https://embed.example/oembed?url=' || post_url || '&hide_thread=true&maxwidth=400' AS request_url
+    FROM requests
+),
+embedded AS (
+    SELECT k.url, k.post_url, k.request_url, r.html, CASE WHEN r.request_url IS NULL THEN 'no_reply' ELSE r.issue END AS issue
+    FROM keyed k LEFT JOIN replies r USING (request_url)
+)
+"""
+
+
+_COUNTS_SQL = ", link_totals AS (SELECT url, count(*) AS mentions FROM mentions GROUP BY url)"
+_LINK_ENRICH_SQL = FEED_VIEWS_SQL + _COUNTS_SQL + LOOKUP_VIEWS_SQL + _resolution_sql("link_totals")
+_HIGHLIGHT_ENRICH_SQL = BOARD_VIEWS_SQL + LOOKUP_VIEWS_SQL + _resolution_sql("highlight_rows")
+
+RESOLVED_LINKS_SQL = _LINK_ENRICH_SQL + "SELECT url, final_url, hops FROM resolved"
+
+REDIRECT_FAILURES_SQL = _LINK_ENRICH_SQL + """
+SELECT r.url, t.mentions, r.reason, r.failed_at FROM resolved r JOIN link_totals t USING (url)
+WHERE r.final_url IS NULL
+"""
+
+EMBED_REQUESTS_SQL = _LINK_ENRICH_SQL + "SELECT url, post_url, request_url FROM keyed"
+
+LINK_EMBEDS_SQL = _LINK_ENRICH_SQL + """
+SELECT url, html, CASE WHEN html IS NULL THEN '{}' ELSE CAST(json_object('html', html) AS VARCHAR) END AS payload
+FROM embedded
+"""
+
+EMBED_REJECTS_SQL = _LINK_ENRICH_SQL + "SELECT url, request_url, issue AS reason FROM embedded WHERE html IS NULL"
+
+RESOLVED_POST_COUNTS_SQL = _LINK_ENRICH_SQL + """
+SELECT k.post_url, CAST(sum(t.mentions) AS BIGINT) AS mentions, count(*) AS links
+FROM keyed k JOIN link_totals t USING (url) GROUP BY k.post_url
+"""
+
+RESOLVED_TOP_POSTS_SQL = _LINK_ENRICH_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY mentions DESC, post_url) AS INTEGER) AS rank, post_url, mentions, links
+FROM (SELECT k.post_url, CAST(sum(t.mentions) AS BIGINT) AS mentions, count(*) AS links
+      FROM keyed k JOIN link_totals t USING (url) GROUP BY k.post_url)
+QUALIFY rank <= 10
+"""
+
+ALIAS_GROUPS_SQL = _LINK_ENRICH_SQL + """
+SELECT final_url, count(*) AS links, list_sort(list(url)) AS urls
+FROM resolved WHERE final_url IS NOT NULL GROUP BY final_url HAVING count(*) >= 2
+"""
+
+DISTINCT_EMBEDS_SQL = _HIGHLIGHT_ENRICH_SQL + """
+SELECT e.html, arg_min(h.url, (h.first_batch, h.first_rank)) AS url,
+       min(h.first_batch) AS first_batch,
+       arg_min(h.first_rank, (h.first_batch, h.first_rank)) AS first_rank
+FROM highlight_rows h JOIN embedded e USING (url) WHERE e.html IS NOT NULL GROUP BY e.html
+"""
+
+UNEMBEDDED_HIGHLIGHTS_SQL = _HIGHLIGHT_ENRICH_SQL + """
+SELECT h.url, h.first_batch, h.first_rank,
+       CASE WHEN r.final_url IS NULL THEN 'unresolved' ELSE 'no_html' END AS reason
+FROM highlight_rows h LEFT JOIN resolved r USING (url) LEFT JOIN embedded e USING (url)
+WHERE e.html IS NULL
+"""
+
+REFERENCE_SQL = {
+    "resolved_links": RESOLVED_LINKS_SQL,
+    "redirect_failures": REDIRECT_FAILURES_SQL,
+    "embed_requests": EMBED_REQUESTS_SQL,
+    "link_embeds": LINK_EMBEDS_SQL,
+    "embed_rejects": EMBED_REJECTS_SQL,
+    "resolved_post_counts": RESOLVED_POST_COUNTS_SQL,
+    "resolved_top_posts": RESOLVED_TOP_POSTS_SQL,
+    "alias_groups": ALIAS_GROUPS_SQL,
+    "distinct_embeds": DISTINCT_EMBEDS_SQL,
+    "unembedded_highlights": UNEMBEDDED_HIGHLIGHTS_SQL,
+}

@@ -23,7 +23,13 @@ from linkpulse.operators.links import (
 )
 from linkpulse.operators.ranking import top_k, top_k_per_group
 from linkpulse.operators.sketches import frequent_items
-from linkpulse.plans.feed import feed_mentions_of, feed_occurrences_of, leaderboard_history_of, parsed_feed
+from linkpulse.plans.feed import (
+    BOARD_VIEWS_SQL,
+    FEED_VIEWS_SQL,
+    feed_occurrences_of,
+    leaderboard_history_of,
+    parsed_feed,
+)
 from linkpulse.sources.tables import read_feed
 
 _US_PER_SECOND = 1_000_000
@@ -415,3 +421,205 @@ def forecast_hit_rate(forecast: DataFrame) -> DataFrame:
         F.count("actual_rank").alias("hits"),
         (F.count("actual_rank") / F.count(F.lit(1))).alias("hit_rate"),
     )
+
+
+# --- reference SQL (DuckDB, over tables registered under their names) -------
+
+_H = "time_bucket(INTERVAL 1 HOUR, received_at)"
+
+FEED_DEDUP_SQL = FEED_VIEWS_SQL + """
+SELECT post_id, arg_min(line_id, (received_at, line_id)) AS line_id, min(received_at) AS received_at,
+       count(*) AS deliveries
+FROM posts WHERE status = 'ok' AND post_id IS NOT NULL GROUP BY post_id
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT min(line_id) AS first_line_id, count(*) AS copies, min(received_at) AS first_received_at,
+       max(received_at) AS last_received_at
+FROM feed_lines GROUP BY value HAVING count(*) >= 2
+"""
+
+LATE_ARRIVALS_SQL = FEED_VIEWS_SQL + f"""
+SELECT {_H} AS hour, count(*) AS lines,
+       count(*) FILTER (WHERE epoch_us(received_at) - created_ms * 1000 > 600000000) AS late,
+       max(epoch_us(received_at) - created_ms * 1000) / 1e6 AS max_lag_seconds
+FROM posts WHERE status = 'ok' AND created_ms IS NOT NULL GROUP BY ALL
+"""
+
+HOURLY_FEED_HEALTH_SQL = FEED_VIEWS_SQL + f"""
+SELECT {_H} AS hour, count(*) AS lines,
+       count(*) FILTER (WHERE status = 'ok') AS ok,
+       count(*) FILTER (WHERE status = 'malformed') AS malformed,
+       count(*) FILTER (WHERE status = 'missing_field') AS missing_field,
+       count(*) FILTER (WHERE status = 'bad_type') AS bad_type
+FROM posts GROUP BY ALL
+"""
+
+LANGUAGE_MIX_SQL = FEED_VIEWS_SQL + """
+SELECT lang, count(*) AS lines, count(*) FILTER (WHERE is_repost) AS reposts
+FROM posts WHERE status = 'ok' GROUP BY lang
+"""
+
+REPOST_COUNTS_SQL = FEED_VIEWS_SQL + """
+SELECT original_id, count(*) AS reposts, count(DISTINCT user_id) AS reposters
+FROM posts WHERE status = 'ok' AND is_repost AND original_id IS NOT NULL GROUP BY original_id
+"""
+
+HOURLY_LINK_COUNTS_SQL = FEED_VIEWS_SQL + f"SELECT {_H} AS hour, url, count(*) AS mentions FROM mentions GROUP BY ALL"
+
+DAILY_TOP_LINKS_SQL = FEED_VIEWS_SQL + """
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY mentions DESC, url) AS INTEGER) AS rank, url, mentions
+FROM (SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, url, count(*) AS mentions FROM mentions GROUP BY ALL)
+QUALIFY rank <= 10
+"""
+
+LINK_LIFESPANS_SQL = FEED_VIEWS_SQL + """
+SELECT url, min(received_at) AS first_seen, max(received_at) AS last_seen, count(*) AS mentions
+FROM mentions GROUP BY url
+"""
+
+HOURLY_NEW_LINKS_SQL = FEED_VIEWS_SQL + f""",
+firsts AS (SELECT url, time_bucket(INTERVAL 1 HOUR, min(received_at)) AS hour FROM mentions GROUP BY url),
+new_links AS (SELECT hour, count(*) AS new_links FROM firsts GROUP BY hour),
+per_hour AS (SELECT {_H} AS hour, count(*) AS mentions FROM mentions GROUP BY ALL)
+SELECT n.hour, n.new_links, p.mentions FROM new_links n JOIN per_hour p USING (hour)
+"""
+
+RISING_LINKS_SQL = FEED_VIEWS_SQL + f""",
+hourly AS (SELECT {_H} AS hour, url, count(*) AS mentions FROM mentions GROUP BY ALL),
+grown AS (
+    SELECT h.hour, h.url, h.mentions, h.mentions - coalesce(p.mentions, 0) AS growth
+    FROM hourly h LEFT JOIN hourly p ON p.url = h.url AND p.hour = h.hour - INTERVAL 1 HOUR
+)
+SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY growth DESC, mentions DESC, url) AS INTEGER) AS rank,
+       url, mentions, growth
+FROM grown WHERE growth > 0
+QUALIFY rank <= 5
+"""
+
+LINK_BURSTS_SQL = FEED_VIEWS_SQL + """,
+marked AS (
+    SELECT url, received_at,
+           CASE WHEN lag(received_at) OVER (PARTITION BY url ORDER BY received_at) IS NULL
+                  OR received_at - lag(received_at) OVER (PARTITION BY url ORDER BY received_at) > INTERVAL 30 MINUTE
+                THEN 1 ELSE 0 END AS new_burst
+    FROM mentions
+),
+numbered AS (
+    SELECT *, sum(new_burst) OVER (PARTITION BY url ORDER BY received_at, new_burst DESC
+                                   ROWS UNBOUNDED PRECEDING) AS burst
+    FROM marked
+)
+SELECT url, min(received_at) AS burst_start, max(received_at) AS burst_end, count(*) AS mentions
+FROM numbered GROUP BY url, burst
+"""
+
+_PER_LINE_SQL = """,
+per_line AS (
+    SELECT m.url, m.line_id, count(*) AS n, any_value(m.post_id) AS post_id, any_value(m.user_id) AS user_id,
+           any_value(c.favorite_count) AS favorite_count, any_value(c.retweet_count) AS retweet_count
+    FROM mentions m JOIN counted c USING (line_id)
+    GROUP BY m.url, m.line_id
+)
+"""
+
+LINK_ENGAGEMENT_SQL = FEED_VIEWS_SQL + _PER_LINE_SQL + """
+SELECT url, CAST(sum(n) AS BIGINT) AS mentions, count(*) AS lines,
+       CAST(sum(coalesce(favorite_count, 0)) AS BIGINT) AS favorites,
+       CAST(sum(coalesce(retweet_count, 0)) AS BIGINT) AS reposts
+FROM per_line GROUP BY url
+"""
+
+DISTINCT_SHARERS_SQL = FEED_VIEWS_SQL + """
+SELECT url, count(DISTINCT user_id) AS sharers, count(*) AS mentions FROM mentions GROUP BY url
+"""
+
+POSTS_PER_LINK_SQL = FEED_VIEWS_SQL + """
+SELECT url, count(DISTINCT post_id) AS posts, count(DISTINCT line_id) AS lines, count(*) AS mentions
+FROM mentions GROUP BY url
+"""
+
+TOP_SHARERS_SQL = FEED_VIEWS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY mentions DESC, user_id) AS INTEGER) AS rank, user_id, mentions, lines
+FROM (SELECT user_id, count(*) AS mentions, count(DISTINCT line_id) AS lines
+      FROM mentions WHERE user_id IS NOT NULL GROUP BY user_id)
+QUALIFY rank <= 10
+"""
+
+_LEAGUE_SQL = """,
+keywords(keyword, pattern) AS (VALUES
+    ('nba', '[nN][bB][aA]'), ('mlb', '[mM][lL][bB]'), ('nfl', '[nN][fF][lL]'),
+    ('nhl', '[nN][hH][lL]'), ('mls', '[mM][lL][sS]'), ('sctop10', '[sS][cC][tT][oO][pP]10')),
+league_lines AS (
+    SELECT c.line_id, k.keyword FROM counted c, keywords k
+    WHERE regexp_matches(c.text, '(^|[^A-Za-z0-9_])' || k.pattern || '($|[^A-Za-z0-9_])')
+)
+"""
+
+LEAGUE_MENTIONS_SQL = FEED_VIEWS_SQL + _LEAGUE_SQL + """
+SELECT l.keyword, count(DISTINCT l.line_id) AS lines, count(m.url) AS mentions
+FROM league_lines l LEFT JOIN mentions m USING (line_id)
+GROUP BY l.keyword
+"""
+
+LEAGUE_TOP_LINKS_SQL = FEED_VIEWS_SQL + _LEAGUE_SQL + """
+SELECT keyword, CAST(row_number() OVER (PARTITION BY keyword ORDER BY mentions DESC, url) AS INTEGER) AS rank,
+       url, mentions
+FROM (SELECT l.keyword, m.url, count(*) AS mentions FROM league_lines l JOIN mentions m USING (line_id) GROUP BY ALL)
+QUALIFY rank <= 5
+"""
+
+LANGUAGE_TOP_LINKS_SQL = FEED_VIEWS_SQL + """,
+any_lang AS (
+    SELECT lang, list_filter(string_split_regex(line, '[ \\r\\n]'), lambda x: x <> '') AS toks
+    FROM ok_posts WHERE sports
+),
+occ AS (SELECT lang, unnest(toks) AS url FROM any_lang)
+SELECT lang, CAST(row_number() OVER (PARTITION BY lang ORDER BY mentions DESC, url) AS INTEGER) AS rank, url, mentions
+FROM (SELECT lang, url, count(*) AS mentions FROM occ WHERE strpos(url, 'https') > 0 GROUP BY ALL)
+QUALIFY rank <= 5
+"""
+
+HIGHLIGHT_TENURE_SQL = BOARD_VIEWS_SQL + """
+SELECT url, count(*) AS batches, min(rank) AS best_rank, min(batch_id) AS first_batch, max(batch_id) AS last_batch
+FROM boards GROUP BY url
+"""
+
+LEADERBOARD_CHANGES_SQL = BOARD_VIEWS_SQL + """,
+seq AS (SELECT batch_id, lag(batch_id) OVER (ORDER BY batch_id) AS prev_batch FROM batches),
+enters AS (
+    SELECT b.batch_id, b.url FROM boards b JOIN seq s USING (batch_id)
+    WHERE NOT EXISTS (SELECT 1 FROM boards p WHERE p.batch_id = s.prev_batch AND p.url = b.url)
+),
+leaves AS (
+    SELECT s.batch_id, p.url FROM seq s JOIN boards p ON p.batch_id = s.prev_batch
+    WHERE NOT EXISTS (SELECT 1 FROM boards b WHERE b.batch_id = s.batch_id AND b.url = p.url)
+)
+SELECT batch_id, url, 'enter' AS change FROM enters
+UNION ALL
+SELECT batch_id, url, 'leave' AS change FROM leaves
+"""
+
+REFERENCE_SQL = {
+    "feed_dedup": FEED_DEDUP_SQL,
+    "duplicate_deliveries": DUPLICATE_DELIVERIES_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
+    "hourly_feed_health": HOURLY_FEED_HEALTH_SQL,
+    "language_mix": LANGUAGE_MIX_SQL,
+    "repost_counts": REPOST_COUNTS_SQL,
+    "hourly_link_counts": HOURLY_LINK_COUNTS_SQL,
+    "daily_top_links": DAILY_TOP_LINKS_SQL,
+    "link_lifespans": LINK_LIFESPANS_SQL,
+    "hourly_new_links": HOURLY_NEW_LINKS_SQL,
+    "rising_links": RISING_LINKS_SQL,
+    "link_bursts": LINK_BURSTS_SQL,
+    "link_engagement": LINK_ENGAGEMENT_SQL,
+    "distinct_sharers": DISTINCT_SHARERS_SQL,
+    "posts_per_link": POSTS_PER_LINK_SQL,
+    "top_sharers": TOP_SHARERS_SQL,
+    "league_mentions": LEAGUE_MENTIONS_SQL,
+    "league_top_links": LEAGUE_TOP_LINKS_SQL,
+    "language_top_links": LANGUAGE_TOP_LINKS_SQL,
+    "highlight_tenure": HIGHLIGHT_TENURE_SQL,
+    "leaderboard_changes": LEADERBOARD_CHANGES_SQL,
+}

@@ -30,3 +30,30 @@ def relay_link_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def relay_top_links(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most mentioned links in the relayed lines."""
     return top_k(relay_link_counts(spark, base_dir), "mentions", "url", k).select("rank", "url", "mentions")
+
+
+# --- reference SQL (DuckDB, over tables registered under their names) -------
+
+RELAY_VIEWS_SQL = """
+WITH relay_tokens AS (
+    SELECT unnest(list_filter(string_split_regex(line, '[ \\r\\n]'), lambda x: x <> '')) AS token FROM relay_lines
+)
+"""
+
+LINE_TOKENS_SQL = RELAY_VIEWS_SQL + "SELECT token, count(*) AS occurrences FROM relay_tokens GROUP BY token"
+
+RELAY_LINK_COUNTS_SQL = RELAY_VIEWS_SQL + (
+    "SELECT token AS url, count(*) AS mentions FROM relay_tokens WHERE strpos(token, 'https') > 0 GROUP BY token"
+)
+
+RELAY_TOP_LINKS_SQL = RELAY_VIEWS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY mentions DESC, url) AS INTEGER) AS rank, url, mentions
+FROM (SELECT token AS url, count(*) AS mentions FROM relay_tokens WHERE strpos(token, 'https') > 0 GROUP BY token)
+QUALIFY rank <= 10
+"""
+
+REFERENCE_SQL = {
+    "line_tokens": LINE_TOKENS_SQL,
+    "relay_link_counts": RELAY_LINK_COUNTS_SQL,
+    "relay_top_links": RELAY_TOP_LINKS_SQL,
+}

@@ -27,7 +27,9 @@ def duckdb_frame(base_dir: str, sql: str) -> pd.DataFrame:
         path = os.path.join(base_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return pd.DataFrame.from_records(cur.fetchall(), columns=names)
 
 
 def _norm(value, column: str):
