@@ -79,17 +79,26 @@ def count_history(mentions: DataFrame, ts_col: str = "received_at") -> DataFrame
     return per_batch.select("batch_id", "url", F.sum("n").over(running).cast("bigint").alias("mentions"))
 
 
-def board_history(history: DataFrame, batches: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+def board_history(
+    history: DataFrame,
+    batches: DataFrame,
+    k: int = DEFAULT_K,
+    initial: DataFrame | None = None,
+    bounds: tuple[int, int] | None = None,
+) -> DataFrame:
     """``(batch_id, rank, url, mentions)``: the top ``k`` links by all-time total as of every batch.
 
     ``history`` is :func:`count_history` output and ``batches`` lists every
     batch to report (``batch_id``), including batches without any link, whose
     board repeats the previous one. Links idle in a batch keep their totals.
+    ``initial`` is the ``(url, mentions)`` board left by earlier batches, if any.
     """
     boards = prefix_top_k(
         history.select(F.col("batch_id").alias("step"), F.col("url").alias("key"), F.col("mentions").alias("value")),
         batches.select(F.col("batch_id").alias("step")),
         k,
+        initial=None if initial is None else initial.select(F.col("url").alias("key"), F.col("mentions").alias("value")),
+        bounds=bounds,
     )
     return boards.select(
         F.col("step").alias("batch_id"), "rank", F.col("key").alias("url"), F.col("value").alias("mentions")

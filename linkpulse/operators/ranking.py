@@ -172,19 +172,28 @@ def prefix_top_k(
     steps: DataFrame,
     k: int = DEFAULT_K,
     block: int = DEFAULT_BLOCK,
+    initial: DataFrame | None = None,
+    bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Top ``k`` keys as of every step listed in ``steps``.
 
     ``rows``: ``(step long, key string, value long)`` where a key's value never
     decreases with the step (a running total). ``steps``: ``(step long)``, the
-    steps to report, which may include steps without rows. Returns ``(step,
-    rank, key, value)`` with rank 1..k, ordered by value desc then key asc;
-    steps before the first row have no output.
+    steps to report, which may include steps without rows. ``initial``:
+    optional ``(key, value)`` board in force before the first step (the board
+    left by earlier input). ``bounds``: the smallest and largest step, when
+    the caller already knows them. Returns ``(step, rank, key, value)`` with
+    rank 1..k, ordered by value desc then key asc; steps before the first row
+    have no output.
     """
-    lo, hi = _bounds(steps)
+    lo, hi = bounds if bounds is not None else _bounds(steps)
     if lo is None:
         return rows.sparkSession.createDataFrame([], "step long, rank int, key string, value long")
-    return _prefix(rows, steps, k, block, inclusive=True, lo=int(lo), hi=int(hi))
+    lo, hi = int(lo), int(hi)
+    if initial is not None:
+        rows = rows.unionByName(initial.select(F.lit(lo - 1).cast("bigint").alias("step"), "key", "value"))
+        lo -= 1
+    return _prefix(rows, steps, k, block, inclusive=True, lo=lo, hi=hi)
 
 
 def sequence_number(df: DataFrame, order: Sequence[str], block: Column, name: str = "seq") -> DataFrame:

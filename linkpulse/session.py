@@ -39,3 +39,10 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; stateful jobs need a shared checkpoint folder")
     return value
+
+
+def job_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of job ``name`` under the shared checkpoint folder."""
+    import uuid
+
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/linkpulse/{name}/{uuid.uuid4().hex}"
