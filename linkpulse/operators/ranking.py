@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,43 +84,55 @@ _FOLD_SCHEMA = T.StructType(
 def _fold_block(k: int, inclusive: bool):
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         block = int(pdf["block"].iloc[0])
-        carry = pdf[pdf["kind"] == _KIND_CARRY]
+        kind = pdf["kind"].to_numpy()
+        steps = pdf["step"].to_numpy()
+        keys = pdf["key"].to_numpy()
+        values = pdf["value"].to_numpy()
+
         state: dict[str, int] = {}
-        for key, value in zip(carry["key"], carry["value"]):
+        for key, value in zip(keys[kind == _KIND_CARRY].tolist(), values[kind == _KIND_CARRY].tolist()):
             if value > state.get(key, -1):
-                state[key] = int(value)
-        rows = pdf[pdf["kind"] == _KIND_ROW]
-        by_step = {s: g for s, g in rows.groupby("step", sort=False)} if len(rows) else {}
-        marks = set(pdf.loc[pdf["kind"] == _KIND_MARK, "step"].tolist())
-        out_step, out_rank, out_key, out_value = [], [], [], []
-        board: list[tuple[str, int]] = sorted(state.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+                state[key] = value
+        board = sorted(state.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+
+        rows = kind == _KIND_ROW
+        order = np.argsort(steps[rows], kind="stable")
+        row_steps = steps[rows][order].tolist()
+        row_keys = keys[rows][order].tolist()
+        row_values = values[rows][order].tolist()
+        marks = set(steps[kind == _KIND_MARK].tolist())
+
+        out_step: list[int] = []
+        out_rank: list[int] = []
+        out_key: list[str] = []
+        out_value: list[int] = []
 
         def emit(step: int) -> None:
-            for r, (key, value) in enumerate(board, start=1):
-                out_step.append(step)
-                out_rank.append(r)
-                out_key.append(key)
-                out_value.append(value)
+            out_step.extend([step] * len(board))
+            out_rank.extend(range(1, len(board) + 1))
+            out_key.extend(kv[0] for kv in board)
+            out_value.extend(kv[1] for kv in board)
 
-        for step in sorted(marks | set(by_step)):
+        i, n = 0, len(row_steps)
+        for step in sorted(marks.union(row_steps)):
             if not inclusive and step in marks:
                 emit(step)
-            g = by_step.get(step)
-            if g is not None:
+            if i < n and row_steps[i] == step:
                 merged = dict(board)
-                for key, value in zip(g["key"], g["value"]):
-                    if value > merged.get(key, -1):
-                        merged[key] = int(value)
+                while i < n and row_steps[i] == step:
+                    if row_values[i] > merged.get(row_keys[i], -1):
+                        merged[row_keys[i]] = row_values[i]
+                    i += 1
                 board = sorted(merged.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
             if inclusive and step in marks:
                 emit(step)
         return pd.DataFrame(
             {
-                "block": pd.Series([block] * len(out_step), dtype="int64"),
-                "step": pd.Series(out_step, dtype="int64"),
-                "rank": pd.Series(out_rank, dtype="int32"),
+                "block": np.full(len(out_step), block, dtype="int64"),
+                "step": np.asarray(out_step, dtype="int64"),
+                "rank": np.asarray(out_rank, dtype="int32"),
                 "key": pd.Series(out_key, dtype="object"),
-                "value": pd.Series(out_value, dtype="int64"),
+                "value": np.asarray(out_value, dtype="int64"),
             }
         )
 

@@ -373,10 +373,11 @@ def approx_top_links(spark: SparkSession, base_dir: str, k: int = 10, counters:
 
 # --- forecasting -------------------------------------------------------------
 
-# Weight of the mentions L hours before the forecast hour, for L = 1..6:
-# each hour further back counts half as much.
-FORECAST_LOOKBACK_HOURS = 6
-FORECAST_DECAY = 0.5
+# Weight of the mentions L hours before the forecast hour, for L = 1..48:
+# each hour further back counts 0.9 times as much. Two days of decayed history
+# name next hour's leaders better than the last hour's board does.
+FORECAST_LOOKBACK_HOURS = 48
+FORECAST_DECAY = 0.9
 
 
 def hourly_forecast_of(hourly: DataFrame, k: int = 10, lookback: int = FORECAST_LOOKBACK_HOURS,

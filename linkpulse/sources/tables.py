@@ -28,14 +28,32 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` over the cluster when its scan yields fewer splits than cores.
+
+    A table landed as a few large files (or one row group) would otherwise be
+    parsed by a few tasks. Large inputs already have many splits and are left
+    alone, so no shuffle is added where the scan is parallel anyway. ``key``
+    should be unique so the spread is even; hashing keeps retries deterministic.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def read_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw post feed: ``line_id, received_at, value`` (one JSON post per line, dirt included)."""
-    return read_table(spark, base_dir, FEED_LINES).select("line_id", "received_at", "value")
+    return spread(read_table(spark, base_dir, FEED_LINES).select("line_id", "received_at", "value"), "line_id")
 
 
 def read_relay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text lines as relayed to the counter: ``seq, received_at, line``."""
-    return read_table(spark, base_dir, RELAY_LINES).select("seq", "received_at", "line")
+    return spread(read_table(spark, base_dir, RELAY_LINES).select("seq", "received_at", "line"), "seq")
 
 
 def read_redirects(spark: SparkSession, base_dir: str) -> DataFrame:
