@@ -1,9 +1,9 @@
 """Enrichment jobs: resolve counted links through the stored redirect log, key
 them for the embed service, and attach the stored embed HTML.
 
-The reference service fetched each URL live; here both lookups are tables
-(``redirects``, ``embed_replies``) reduced to one deciding row per key and
-joined, so enrichment is a handful of equi-joins instead of per-link calls.
+No URL is fetched: both lookups are stored logs (``redirects``,
+``embed_replies``) reduced to one deciding row per key and joined, so
+enrichment is a handful of equi-joins instead of one network call per link.
 """
 
 from __future__ import annotations
