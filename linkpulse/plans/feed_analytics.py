@@ -53,9 +53,15 @@ def feed_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw lines delivered more than once, byte for byte, with first/last arrival."""
+    """Raw lines delivered more than once, byte for byte, with first/last arrival.
+
+    Lines are grouped by their SHA-256 digest and length instead of the text
+    itself: nearly every line is distinct, so grouping on the text would
+    shuffle the whole feed, while the digest shuffles 40 bytes per line.
+    """
     feed = read_feed(spark, base_dir)
-    groups = feed.groupBy("value").agg(
+    digest = F.struct(F.unhex(F.sha2(F.col("value"), 256)).alias("sha"), F.octet_length("value").alias("len"))
+    groups = feed.groupBy(digest.alias("digest")).agg(
         F.min("line_id").alias("first_line_id"),
         _n().alias("copies"),
         F.min("received_at").alias("first_received_at"),
@@ -234,6 +240,36 @@ def top_sharers(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     return top_k(per_user, "mentions", "user_id", k).select("rank", "user_id", "mentions", "lines")
 
 
+def sharer_concentration(spark: SparkSession, base_dir: str, top: int = 5) -> DataFrame:
+    """Per link: how much of its mentions come from its ``top`` most active accounts.
+
+    A link pushed by a few prolific posters has a share near 1; one shared
+    widely has a small share. Mentions without an account id count in the
+    total but belong to no account. Counts are pre-summed per (link, account)
+    before ranking, so a hot link ranks one row per account.
+    """
+    occ = _occurrences(spark, base_dir, keep=("user_id",))
+    per_user = occ.groupBy("url", "user_id").agg(_n().alias("n"))
+    totals = per_user.groupBy("url").agg(F.sum("n").cast("bigint").alias("mentions"),
+                                         F.count("user_id").alias("sharers"))
+    leaders = top_k_per_group(per_user.where(F.col("user_id").isNotNull()), ["url"], "n", "user_id", top)
+    lead = leaders.groupBy("url").agg(F.sum("n").cast("bigint").alias("top_mentions"))
+    joined = totals.join(lead, "url", "left").withColumn("top_mentions", F.coalesce("top_mentions", F.lit(0)).cast("bigint"))
+    return joined.select(
+        "url", "mentions", "sharers", "top_mentions",
+        (F.col("top_mentions") / F.col("mentions")).alias("top_share"),
+    )
+
+
+def hourly_language_boards(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Top ``k`` links per feed language and UTC hour, any language kept (null language is one group)."""
+    posts = with_line(counted_posts(parsed_feed(spark, base_dir), languages=None))
+    occ = link_occurrences(posts, keep=("lang", "received_at"))
+    counts = occ.groupBy("lang", hour_of(F.col("received_at")).alias("hour"), "url").agg(_n().alias("mentions"))
+    ranked = top_k_per_group(counts, ["lang", "hour"], "mentions", "url", k)
+    return ranked.select("lang", "hour", "rank", "url", "mentions")
+
+
 # --- per league and per language --------------------------------------------
 
 
@@ -601,7 +637,35 @@ UNION ALL
 SELECT batch_id, url, 'leave' AS change FROM leaves
 """
 
+SHARER_CONCENTRATION_SQL = FEED_VIEWS_SQL + """,
+per_user AS (SELECT url, user_id, count(*) AS n FROM mentions GROUP BY ALL),
+totals AS (SELECT url, CAST(sum(n) AS BIGINT) AS mentions, count(user_id) AS sharers FROM per_user GROUP BY url),
+leaders AS (
+    SELECT url, CAST(sum(n) AS BIGINT) AS top_mentions FROM (
+        SELECT url, n FROM per_user WHERE user_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY url ORDER BY n DESC, user_id) <= 5)
+    GROUP BY url
+)
+SELECT t.url, t.mentions, t.sharers, CAST(coalesce(l.top_mentions, 0) AS BIGINT) AS top_mentions,
+       coalesce(l.top_mentions, 0) / t.mentions AS top_share
+FROM totals t LEFT JOIN leaders l USING (url)
+"""
+
+HOURLY_LANGUAGE_BOARDS_SQL = FEED_VIEWS_SQL + f""",
+any_lang AS (
+    SELECT lang, received_at, list_filter(string_split_regex(line, '[ \\r\\n]'), lambda x: x <> '') AS toks
+    FROM ok_posts WHERE sports
+),
+occ AS (SELECT lang, received_at, unnest(toks) AS url FROM any_lang)
+SELECT lang, hour, CAST(row_number() OVER (PARTITION BY lang, hour ORDER BY mentions DESC, url) AS INTEGER) AS rank,
+       url, mentions
+FROM (SELECT lang, {_H} AS hour, url, count(*) AS mentions FROM occ WHERE strpos(url, 'https') > 0 GROUP BY ALL)
+QUALIFY rank <= 10
+"""
+
 REFERENCE_SQL = {
+    "sharer_concentration": SHARER_CONCENTRATION_SQL,
+    "hourly_language_boards": HOURLY_LANGUAGE_BOARDS_SQL,
     "feed_dedup": FEED_DEDUP_SQL,
     "duplicate_deliveries": DUPLICATE_DELIVERIES_SQL,
     "late_arrivals": LATE_ARRIVALS_SQL,

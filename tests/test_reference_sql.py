@@ -41,6 +41,8 @@ JOBS = {
     "language_top_links": feed_analytics.language_top_links,
     "highlight_tenure": feed_analytics.highlight_tenure,
     "leaderboard_changes": feed_analytics.leaderboard_changes,
+    "sharer_concentration": feed_analytics.sharer_concentration,
+    "hourly_language_boards": feed_analytics.hourly_language_boards,
     "resolved_links": enrich.resolved_links,
     "redirect_failures": enrich.redirect_failures,
     "embed_requests": enrich.embed_requests,
