@@ -50,6 +50,8 @@ POST_COLUMNS = (
 )
 
 _WRAPPED = "_doc"
+# Largest epoch-millisecond value whose microseconds fit a 64-bit timestamp.
+MAX_EPOCH_MS = (2**63 - 1) // 1000
 
 
 def _get(path: str) -> Column:
@@ -122,8 +124,10 @@ def parse_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
         _as_string(photo_v).alias("photo_url"),
         _as_string(video_v).alias("video_url"),
     )
-    # Creation time is trusted only when timestamp_ms is a string of decimal digits.
-    created = F.when(F.col("_ts").rlike(r"\A[0-9]+\z"), F.expr("try_cast(_ts AS BIGINT)"))
+    # Creation time is trusted only when timestamp_ms is a string of decimal
+    # digits whose instant fits a timestamp (its microseconds fit 64 bits).
+    as_ms = F.expr("try_cast(_ts AS BIGINT)")
+    created = F.when(F.col("_ts").rlike(r"\A[0-9]+\z") & (as_ms <= F.lit(MAX_EPOCH_MS)), as_ms)
     cols = [F.col(c) for c in feed.columns] + [
         F.col("status"),
         F.col("post_id"),

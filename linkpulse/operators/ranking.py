@@ -17,9 +17,10 @@ from pyspark.sql import types as T
 
 DEFAULT_K = 10
 # Steps per block of the prefix top-k fold. A block is folded in one pandas
-# group, and the carry-in of each block is computed recursively over blocks of
-# blocks, so group sizes stay bounded by BLOCK * k rows however long the history.
-DEFAULT_BLOCK = 1024
+# group holding at most (k + 1) rows per step, whatever the data volume, and
+# the carry-in of each block is computed recursively over blocks of blocks.
+# 4096 five-second batches is about 5.7 hours; two levels cover 2.6 years.
+DEFAULT_BLOCK = 4096
 
 
 def top_k(df: DataFrame, value: str, key: str, k: int = DEFAULT_K, rank_col: str = "rank") -> DataFrame:

@@ -54,6 +54,7 @@ posts AS (
                 THEN TRY_CAST(json_extract_string(j, '$.user.id') AS BIGINT) END AS user_id,
            CASE WHEN json_type(j, '$.timestamp_ms') = 'VARCHAR'
                      AND regexp_full_match(json_extract_string(j, '$.timestamp_ms'), '[0-9]+')
+                     AND TRY_CAST(json_extract_string(j, '$.timestamp_ms') AS BIGINT) <= 9223372036854775
                 THEN TRY_CAST(json_extract_string(j, '$.timestamp_ms') AS BIGINT) END AS created_ms,
            CASE WHEN is_repost AND json_type(e, '$.id') IN ('BIGINT', 'UBIGINT')
                 THEN TRY_CAST(json_extract_string(e, '$.id') AS BIGINT) END AS original_id,

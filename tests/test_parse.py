@@ -106,3 +106,17 @@ def test_keyword_boundaries(spark):
 
 def test_cases_are_valid_json_where_expected():
     assert json.loads(CASES[0][0])["text"].startswith("nba")
+
+
+def test_creation_time_needs_a_representable_digit_string(spark):
+    # Made-up posts: timestamp_ms as digits, too many digits, not digits, a number.
+    values = [
+        '{"text":"t","favorite_count":1,"retweet_count":0,"timestamp_ms":"1772323860079"}',
+        '{"text":"t","favorite_count":1,"retweet_count":0,"timestamp_ms":"99999999999999999999"}',
+        '{"text":"t","favorite_count":1,"retweet_count":0,"timestamp_ms":"17723e3"}',
+        '{"text":"t","favorite_count":1,"retweet_count":0,"timestamp_ms":1772323860079}',
+        '{"text":"t","favorite_count":1,"retweet_count":0,"timestamp_ms":"1772323860079\\n"}',
+    ]
+    feed = spark.createDataFrame(list(enumerate(values)), "line_id long, value string")
+    got = {r.line_id: r.created_ms for r in parse_feed(feed).collect()}
+    assert got == {0: 1772323860079, 1: None, 2: None, 3: None, 4: None}
