@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC session time, adaptive execution with skew
-# splitting, and Arrow for the few pandas steps.
+# splitting, Arrow for the few pandas steps, and streaming state in RocksDB
+# (off-heap, spills to local disk, incremental changelog checkpoints) because
+# per-link totals and seen post ids never expire.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
