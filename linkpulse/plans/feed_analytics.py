@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkpulse.functions.posts import BAD_TYPE, MALFORMED, MISSING_FIELD, OK, parse_feed, usable_posts
-from linkpulse.functions.text import DEFAULT_KEYWORDS, link_tokens, matched_keywords, mentions_keyword
+from linkpulse.functions.text import DEFAULT_KEYWORDS, link_tokens, matched_keywords
 from linkpulse.functions.timecols import day_of, hour_of
 from linkpulse.operators.links import (
     counted_posts,
     feed_batches,
-    first_appearance,
     link_occurrences,
     mention_counts,
     with_line,
