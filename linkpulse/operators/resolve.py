@@ -75,11 +75,19 @@ def with_embed_html(replies: DataFrame, body_col: str = "body") -> DataFrame:
     return docs.select(*replies.columns, html.alias("html"), issue.alias("html_issue"))
 
 
-def follow_redirects(links: DataFrame, fetches: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
+def follow_redirects(
+    links: DataFrame,
+    fetches: DataFrame,
+    max_hops: int = MAX_HOPS,
+    settle_after: int = 3,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """Follow each link through the deciding fetches.
 
-    ``links``: ``(url)``, distinct. ``fetches``: :func:`latest_fetches` output.
-    Returns ``(url, final_url, hops, reason, failed_at)``: the final page and
+    ``links``: ``(url, *keep)``, one row per url. ``fetches``: :func:`latest_fetches`
+    output. Returns ``(url, *keep, final_url, hops, reason, failed_at)``: the
+    ``keep`` columns ride along, so callers need not join the links back. The
+    final page and
     redirects followed, or a NULL final page with ``reason`` ``unfetched`` (no
     fetch row), ``failed`` (null status) or ``too_many_hops`` (more than
     ``max_hops`` redirects, loops included) and the URL where following stopped.
@@ -88,19 +96,25 @@ def follow_redirects(links: DataFrame, fetches: DataFrame, max_hops: int = MAX_H
     lookup; the lookup side is the same subplan each time, so its exchange (or
     broadcast) is built once and reused. Links that already stopped stay in
     the chain keyed by their own (unique) link and never match again, so the
-    hash partitioning stays even however many links share a final page.
+    hash partitioning stays even however many links share a final page. After
+    ``settle_after`` lookups, when most links have reached their page, the
+    finished ones leave the chain once, so later hops shuffle only the links
+    still moving; the shared prefix is reused, not recomputed.
     """
     lookup = fetches.select(
         F.col("url").alias("_at"), F.col("status").alias("_status"), F.col("location").alias("_next"),
         F.lit(True).alias("_found"),
     )
+    keep = tuple(keep)
     state = links.select(
         "url",
+        *keep,
         F.col("url").alias("cur"),
         F.lit(0).alias("hops"),
         F.lit(None).cast("string").alias("outcome"),
         F.lit(None).cast("string").alias("stop"),
     )
+    settled = None
     for hop in range(max_hops + 1):
         moving = F.col("outcome").isNull()
         step = state.join(lookup, (F.col("cur") == F.col("_at")) & moving, "left")
@@ -115,14 +129,21 @@ def follow_redirects(links: DataFrame, fetches: DataFrame, max_hops: int = MAX_H
         stopped_now = moving & F.col("_o").isNotNull()
         state = step.select(
             "url",
+            *keep,
             F.when(F.col("_o").isNull(), F.col("_next")).otherwise(F.col("url")).alias("cur"),
             F.when(F.col("_o").isNull(), F.col("hops") + 1).otherwise(F.col("hops")).alias("hops"),
             F.col("_o").alias("outcome"),
             F.when(stopped_now, F.col("cur")).otherwise(F.col("stop")).alias("stop"),
         )
+        if hop + 1 == settle_after and hop < max_hops:
+            settled = state.where(F.col("outcome").isNotNull())
+            state = state.where(F.col("outcome").isNull())
+    if settled is not None:
+        state = settled.unionByName(state)
     final = F.col("outcome") == F.lit("final")
     return state.select(
         "url",
+        *keep,
         F.when(final, F.col("stop")).alias("final_url"),
         F.when(final, F.col("hops")).cast("int").alias("hops"),
         F.when(~final, F.col("outcome")).alias("reason"),

@@ -101,9 +101,10 @@ def highlight_listing(spark: SparkSession, base_dir: str) -> DataFrame:
 def highlight_embeds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct embed HTML of the remembered links, each credited to its earliest highlight."""
     hl = highlight_accumulation(spark, base_dir).select("url", "seen_order")
-    resolved = resolve_links(hl, read_redirects(spark, base_dir))
-    embeds = attach_embeds(key_requests(resolved), read_embed_replies(spark, base_dir))
-    with_html = hl.join(embeds.where(F.col("html").isNotNull()).select("url", "html"), "url")
+    resolved = resolve_links(hl, read_redirects(spark, base_dir), keep=("seen_order",))
+    embeds = attach_embeds(key_requests(resolved, keep=("seen_order",)), read_embed_replies(spark, base_dir),
+                           keep=("seen_order",))
+    with_html = embeds.where(F.col("html").isNotNull())
     best = with_html.groupBy("html").agg(F.min(F.struct("seen_order", "url")).alias("b"))
     return best.select("html", "b.url", "b.seen_order")
 

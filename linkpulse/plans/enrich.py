@@ -32,31 +32,34 @@ def _link_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return mention_counts(feed_occurrences_of(parsed, keep=()))
 
 
-def resolve_links(links: DataFrame, redirects: DataFrame) -> DataFrame:
-    """``(url, final_url, hops, reason, failed_at)`` for distinct ``links(url)``."""
-    return follow_redirects(links.select("url"), latest_fetches(redirects))
+def resolve_links(links: DataFrame, redirects: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(url, *keep, final_url, hops, reason, failed_at)`` for ``links(url, *keep)``, one row per url."""
+    return follow_redirects(links.select("url", *keep), latest_fetches(redirects), keep=keep)
 
 
-def key_requests(resolved: DataFrame) -> DataFrame:
-    """``(url, post_url, request_url)`` for every resolved link with a final page."""
-    ok = resolved.where(F.col("final_url").isNotNull())
-    post = post_url(F.col("final_url"))
-    return ok.select("url", post.alias("post_url"), embed_request_url(post).alias("request_url"))
+def key_requests(resolved: DataFrame, keep: tuple[str, ...] = (), unresolved: bool = False) -> DataFrame:
+    """``(url, *keep, post_url, request_url)`` for every resolved link.
+
+    With ``unresolved=True`` links without a final page stay, with null keys.
+    """
+    rows = resolved if unresolved else resolved.where(F.col("final_url").isNotNull())
+    post = F.when(F.col("final_url").isNotNull(), post_url(F.col("final_url")))
+    return rows.select("url", *keep, post.alias("post_url"), embed_request_url(post).alias("request_url"))
 
 
-def attach_embeds(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """``(url, post_url, request_url, html, html_issue)``: the deciding reply's HTML per request.
+def attach_embeds(requests: DataFrame, replies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(url, *keep, post_url, request_url, html, html_issue)``: the deciding reply's HTML per request.
 
     ``html_issue`` is ``no_reply`` when no reply exists for the request.
     """
     lookup = with_embed_html(latest_replies(replies)).select("request_url", "html", "html_issue", F.lit(True).alias("_r"))
     joined = requests.join(lookup, "request_url", "left")
     issue = F.when(F.col("_r").isNull(), F.lit("no_reply")).otherwise(F.col("html_issue"))
-    return joined.select("url", "post_url", "request_url", "html", issue.alias("html_issue"))
+    return joined.select("url", *keep, "post_url", "request_url", "html", issue.alias("html_issue"))
 
 
-def _resolved(spark: SparkSession, base_dir: str) -> DataFrame:
-    return resolve_links(_link_counts(spark, base_dir), read_redirects(spark, base_dir))
+def _resolved(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    return resolve_links(_link_counts(spark, base_dir), read_redirects(spark, base_dir), keep)
 
 
 def _embeds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,10 +73,8 @@ def resolved_links(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def redirect_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Why counted links cannot be resolved: unfetched, failed or too many hops, and where."""
-    counts = _link_counts(spark, base_dir)
-    resolved = resolve_links(counts, read_redirects(spark, base_dir))
-    failed = resolved.where(F.col("final_url").isNull())
-    return failed.join(counts, "url").select("url", "mentions", "reason", "failed_at")
+    failed = _resolved(spark, base_dir, keep=("mentions",)).where(F.col("final_url").isNull())
+    return failed.select("url", "mentions", "reason", "failed_at")
 
 
 def embed_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,11 +96,8 @@ def embed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def resolved_post_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mentions per post page, merging short links that lead to the same post."""
-    counts = _link_counts(spark, base_dir)
-    keyed = key_requests(resolve_links(counts, read_redirects(spark, base_dir)))
-    return keyed.join(counts, "url").groupBy("post_url").agg(
-        F.sum("mentions").cast("bigint").alias("mentions"), F.count(F.lit(1)).alias("links")
-    )
+    keyed = key_requests(_resolved(spark, base_dir, keep=("mentions",)), keep=("mentions",))
+    return keyed.groupBy("post_url").agg(F.sum("mentions").cast("bigint").alias("mentions"), F.count(F.lit(1)).alias("links"))
 
 
 def resolved_top_posts(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -118,32 +116,36 @@ def alias_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- highlights of the feed board, enriched ----------------------------------
 
+_FIRST = ("first_batch", "first_rank")
+
 
 def _highlights(spark: SparkSession, base_dir: str) -> DataFrame:
     feed = read_feed(spark, base_dir)
     return first_appearance(leaderboard_history_of(feed, parse_feed(feed)))
 
 
-def _highlight_embeds(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    hl = _highlights(spark, base_dir)
-    resolved = resolve_links(hl, read_redirects(spark, base_dir))
-    embeds = attach_embeds(key_requests(resolved), read_embed_replies(spark, base_dir))
-    return hl, resolved, embeds
+def enrich_links(links: DataFrame, redirects: DataFrame, replies: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Every link with its final page and embed HTML (nulls where it has none), ``keep`` columns carried."""
+    resolved = resolve_links(links, redirects, keep=keep)
+    keyed = key_requests(resolved, keep=keep + ("final_url",), unresolved=True)
+    return attach_embeds(keyed, replies, keep=keep + ("final_url",))
+
+
+def _highlight_embeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    return enrich_links(_highlights(spark, base_dir), read_redirects(spark, base_dir),
+                        read_embed_replies(spark, base_dir), _FIRST)
 
 
 def distinct_embeds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct embed HTML once, credited to the earliest highlight giving it."""
-    hl, _, embeds = _highlight_embeds(spark, base_dir)
-    with_html = hl.join(embeds.where(F.col("html").isNotNull()).select("url", "html"), "url")
+    with_html = _highlight_embeds(spark, base_dir).where(F.col("html").isNotNull())
     best = with_html.groupBy("html").agg(F.min(F.struct("first_batch", "first_rank", "url")).alias("b"))
     return best.select("html", "b.url", "b.first_batch", "b.first_rank")
 
 
 def unembedded_highlights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Highlights that cannot be shown: unresolved, or resolved without embed HTML."""
-    hl, resolved, embeds = _highlight_embeds(spark, base_dir)
-    joined = hl.join(resolved.select("url", "final_url"), "url", "left").join(embeds.select("url", "html"), "url", "left")
-    missing = joined.where(F.col("html").isNull())
+    missing = _highlight_embeds(spark, base_dir).where(F.col("html").isNull())
     reason = F.when(F.col("final_url").isNull(), F.lit("unresolved")).otherwise(F.lit("no_html"))
     return missing.select("url", "first_batch", "first_rank", reason.alias("reason"))
 

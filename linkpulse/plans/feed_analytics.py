@@ -142,25 +142,31 @@ def link_lifespans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hourly_new_links(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per hour: links mentioned for the first time, and all mentions in that hour."""
-    occ = _occurrences(spark, base_dir, keep=("received_at",))
-    firsts = occ.groupBy("url").agg(F.min("received_at").alias("first_seen"))
-    new = firsts.groupBy(hour_of(F.col("first_seen")).alias("hour")).agg(_n().alias("new_links"))
-    per_hour = occ.groupBy(hour_of(F.col("received_at")).alias("hour")).agg(_n().alias("mentions"))
-    return new.join(per_hour, "hour").select("hour", "new_links", "mentions")
+    """Per hour: links mentioned for the first time, and all mentions in that hour.
+
+    Both answers come from one (link, hour) aggregate: a link's first hour is
+    its smallest hour, and an hour's mentions are the sum over its links.
+    """
+    hourly = hourly_link_counts_of(_occurrences(spark, base_dir, keep=("received_at",)))
+    w = Window.partitionBy("url")
+    marked = hourly.withColumn("is_first", F.col("hour") == F.min("hour").over(w))
+    per_hour = marked.groupBy("hour").agg(
+        F.count(F.when(F.col("is_first"), True)).alias("new_links"), F.sum("mentions").cast("bigint").alias("mentions")
+    )
+    return per_hour.where(F.col("new_links") > 0).select("hour", "new_links", "mentions")
 
 
 def rising_links(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
-    """Per hour, the ``k`` links whose mentions grew most over the previous hour."""
+    """Per hour, the ``k`` links whose mentions grew most over the previous hour.
+
+    The previous hour's count comes from a window over the link's hourly
+    counts (at most one row per hour), not from a self-join.
+    """
     hourly = hourly_link_counts_of(_occurrences(spark, base_dir, keep=("received_at",)))
-    prev = hourly.select(
-        (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"), "url", F.col("mentions").alias("prev")
-    )
-    grown = (
-        hourly.join(prev, ["hour", "url"], "left")
-        .withColumn("growth", F.col("mentions") - F.coalesce(F.col("prev"), F.lit(0)))
-        .where(F.col("growth") > 0)
-    )
+    w = Window.partitionBy("url").orderBy("hour")
+    prev_hour = F.lag("hour").over(w)
+    prev = F.when(prev_hour == F.col("hour") - F.expr("INTERVAL 1 HOUR"), F.lag("mentions").over(w)).otherwise(F.lit(0))
+    grown = hourly.withColumn("growth", F.col("mentions") - prev).where(F.col("growth") > 0)
     ranked = top_k_per_group(grown, ["hour"], "growth", "url", k, extra_order=[F.col("mentions").desc()])
     return ranked.select("hour", "rank", "url", "mentions", F.col("growth").cast("bigint").alias("growth"))
 
@@ -249,15 +255,17 @@ def sharer_concentration(spark: SparkSession, base_dir: str, top: int = 5) -> Da
     """
     occ = _occurrences(spark, base_dir, keep=("user_id",))
     per_user = occ.groupBy("url", "user_id").agg(_n().alias("n"))
-    totals = per_user.groupBy("url").agg(F.sum("n").cast("bigint").alias("mentions"),
-                                         F.count("user_id").alias("sharers"))
-    leaders = top_k_per_group(per_user.where(F.col("user_id").isNotNull()), ["url"], "n", "user_id", top)
-    lead = leaders.groupBy("url").agg(F.sum("n").cast("bigint").alias("top_mentions"))
-    joined = totals.join(lead, "url", "left").withColumn("top_mentions", F.coalesce("top_mentions", F.lit(0)).cast("bigint"))
-    return joined.select(
-        "url", "mentions", "sharers", "top_mentions",
-        (F.col("top_mentions") / F.col("mentions")).alias("top_share"),
+    totals = per_user.groupBy("url").agg(F.sum("n").cast("bigint").alias("mentions"), F.count("user_id").alias("sharers"))
+    # Accounts first (the id-less row last), so the ``top`` kept rows are real
+    # accounts whenever the link has that many; the limit runs partially
+    # before the shuffle, so a hot link sends at most ``top`` rows per task.
+    order = Window.partitionBy("url").orderBy(F.col("user_id").isNull(), F.col("n").desc(), F.col("user_id"))
+    leaders = per_user.withColumn("r", F.row_number().over(order)).where(F.col("r") <= top)
+    lead = leaders.groupBy("url").agg(
+        F.coalesce(F.sum(F.when(F.col("user_id").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("top_mentions")
     )
+    out = totals.join(lead, "url")
+    return out.select("url", "mentions", "sharers", "top_mentions", (F.col("top_mentions") / F.col("mentions")).alias("top_share"))
 
 
 def hourly_language_boards(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -417,22 +425,37 @@ FORECAST_DECAY = 0.9
 
 def hourly_forecast_of(hourly: DataFrame, k: int = 10, lookback: int = FORECAST_LOOKBACK_HOURS,
                        decay: float = FORECAST_DECAY) -> DataFrame:
-    """``(hour, rank, url, score)``: predicted board for each hour after an observed hour.
+    """``(hour, rank, url, score, actual_rank)``: predicted board for each hour after an observed hour.
 
     The score of a link for hour h is an exponentially decayed sum of its
     mentions in the ``lookback`` hours before h. Every hourly count feeds a
-    fixed number of future hours, so the work is linear in the hourly counts.
+    fixed number of hours (lag 0 is the hour itself, kept to rank the actual
+    board), so the work is linear in the hourly counts and one aggregate
+    serves both the forecast and its check.
     """
-    lags = F.explode(F.sequence(F.lit(1), F.lit(lookback))).alias("lag")
+    lags = F.explode(F.sequence(F.lit(0), F.lit(lookback))).alias("lag")
     spread = hourly.select("hour", "url", "mentions", lags).select(
         (F.col("hour") + F.make_dt_interval(hours=F.col("lag"))).alias("hour"),
         "url",
-        (F.col("mentions") * F.pow(F.lit(decay), F.col("lag") - 1)).alias("w"),
+        F.when(F.col("lag") > 0, F.col("mentions") * F.pow(F.lit(decay), F.col("lag") - 1)).alias("w"),
+        F.when(F.col("lag") == 0, F.col("mentions")).alias("m"),
+        (F.col("lag") == 1).alias("follows"),
+    )
+    per_hour = spread.groupBy("hour", "url").agg(
+        F.sum("w").alias("score"), F.sum("m").alias("actual"), F.max("follows").alias("follows")
+    )
+    by_hour = Window.partitionBy("hour")
+    # An hour is forecast when it directly follows an observed hour.
+    target = F.max(F.col("follows").cast("int")).over(by_hour) == 1
+    forecast_rank = F.row_number().over(by_hour.orderBy(F.col("score").desc_nulls_last(), F.col("url")))
+    actual_rank = F.row_number().over(by_hour.orderBy(F.col("actual").desc_nulls_last(), F.col("url")))
+    ranked = per_hour.withColumn("target", target).withColumn("rank", forecast_rank.cast("int")).withColumn(
+        "actual_rank", F.when(F.col("actual").isNotNull(), actual_rank.cast("int"))
+    )
+    return ranked.where(F.col("target") & F.col("score").isNotNull() & (F.col("rank") <= k)).select(
+        "hour", "rank", "url", "score",
+        F.when(F.col("actual_rank") <= k, F.col("actual_rank")).alias("actual_rank"),
     )
-    # Forecast each hour that directly follows an observed hour.
-    targets = hourly.select((F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour")).distinct()
-    scores = spread.groupBy("hour", "url").agg(F.sum("w").alias("score")).join(targets, "hour")
-    return top_k_per_group(scores, ["hour"], "score", "url", k).select("hour", "rank", "url", "score")
 
 
 def trend_forecast(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -443,11 +466,7 @@ def trend_forecast(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame
     hour's mentions (null when it was not in that hour's top ``k``).
     """
     hourly = hourly_link_counts_of(_occurrences(spark, base_dir, keep=("received_at",)))
-    forecast = hourly_forecast_of(hourly, k)
-    actual = top_k_per_group(hourly, ["hour"], "mentions", "url", k, rank_col="actual_rank").select(
-        "hour", "url", "actual_rank"
-    )
-    return forecast.join(actual, ["hour", "url"], "left").select("hour", "rank", "url", "score", "actual_rank")
+    return hourly_forecast_of(hourly, k)
 
 
 def forecast_hit_rate(forecast: DataFrame) -> DataFrame:

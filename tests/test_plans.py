@@ -1,7 +1,12 @@
 """Physical plans: the feed is parsed once, no Python runs per row, nothing is crossed."""
 
+import re
+
+import pytest
+
 import helpers
 from linkpulse.plans import enrich, feed, feed_analytics
+from test_reference_sql import JOBS
 
 
 def plan(df):
@@ -33,3 +38,9 @@ def test_no_cross_products(spark):
 def test_top_k_does_not_sort_globally(spark):
     text = plan(feed.top_links(spark, helpers.data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in text
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - {"posts_table_load", "feed_to_lines", "link_totals_merge"}))
+def test_each_job_parses_the_feed_at_most_once(spark, name):
+    text = plan(JOBS[name](spark, helpers.data_dir("sf0.001")))
+    assert len(re.findall(r"parseJson\(concat\(\[, value", text)) <= 1
