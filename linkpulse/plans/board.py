@@ -13,6 +13,7 @@ from linkpulse.functions.timecols import day_of
 from linkpulse.operators.links import videos_payload
 from linkpulse.operators.ranking import sequence_number
 from linkpulse.plans.enrich import LOOKUP_VIEWS_SQL, _resolution_sql, attach_embeds, key_requests, resolve_links
+from linkpulse.session import job_dir
 from linkpulse.sources.tables import read_board_updates, read_embed_replies, read_redirects
 
 BOARD_COLUMNS = ("update_id", "received_at", "body")
@@ -82,8 +83,24 @@ def accumulate_highlights(updates: DataFrame) -> DataFrame:
     )
 
 
+def store_highlights(updates: DataFrame, table_dir: str) -> None:
+    """Persist the highlights of ``updates`` and set invalid payloads aside, replacing an earlier run."""
+    accumulate_highlights(updates).write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/highlights")
+    board_update_rejects_of(updates).write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/rejects")
+
+
+def read_stored_highlights(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{table_dir.rstrip('/')}/highlights")
+
+
 def highlight_accumulation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every link ever received in a leaderboard payload, in first-seen order."""
+    """Every link ever received in a leaderboard payload, in first-seen order, persisted and read back."""
+    out = job_dir(spark, "highlights")
+    store_highlights(read_board_updates(spark, base_dir), out)
+    return read_stored_highlights(spark, out)
+
+
+def _highlights(spark: SparkSession, base_dir: str) -> DataFrame:
     return accumulate_highlights(read_board_updates(spark, base_dir))
 
 
@@ -95,12 +112,12 @@ def listing_of(highlights: DataFrame) -> DataFrame:
 
 def highlight_listing(spark: SparkSession, base_dir: str) -> DataFrame:
     """All remembered links as one ``{"videos": [...]}`` document, in first-seen order."""
-    return listing_of(highlight_accumulation(spark, base_dir))
+    return listing_of(_highlights(spark, base_dir))
 
 
 def highlight_embeds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct embed HTML of the remembered links, each credited to its earliest highlight."""
-    hl = highlight_accumulation(spark, base_dir).select("url", "seen_order")
+    hl = _highlights(spark, base_dir).select("url", "seen_order")
     resolved = resolve_links(hl, read_redirects(spark, base_dir), keep=("seen_order",))
     embeds = attach_embeds(key_requests(resolved, keep=("seen_order",)), read_embed_replies(spark, base_dir),
                            keep=("seen_order",))

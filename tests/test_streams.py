@@ -138,3 +138,39 @@ def test_link_counts_do_not_depend_on_batching(spark, tmp_path, files):
     q.awaitTermination()
     got = {r.url: r.mentions for r in feed_streams.read_link_counts(spark, out).collect()}
     assert got == {link("a"): 2, link("b"): 2}
+
+
+def test_quarantine_stream_keeps_each_reject_once(spark, tmp_path):
+    feed_schema = "line_id bigint, received_at timestamp, value string"
+    # Made-up feed lines for the test: usable posts and broken ones.
+    batches = [
+        ['{"text":"nba https://s.example/a","favorite_count":1,"retweet_count":0,"lang":"en"}', '{"text":"nba'],
+        ["", '{"limit":{"track":1}}', '{"text":5,"favorite_count":1,"retweet_count":0}'],
+    ]
+    src = str(tmp_path / "feed")
+    os.makedirs(src)
+    line = 0
+    for i, values in enumerate(batches):
+        table = pa.table({
+            "line_id": pa.array(range(line, line + len(values)), pa.int64()),
+            "received_at": pa.array([(T0 + 5 * i) * 1_000_000] * len(values), pa.timestamp("us", tz="UTC")),
+            "value": pa.array(values, pa.string()),
+        })
+        line += len(values)
+        path = os.path.join(src, f"p{i}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    out, ckpt = str(tmp_path / "rejects"), str(tmp_path / "ckpt")
+    q = feed_streams.start_quarantine(read_stream(spark, src, feed_schema, 1), out, ckpt, trigger=ONCE)
+    q.awaitTermination()
+    got = sorted((r.line_id, r.reason) for r in feed_streams.read_quarantine(spark, out).collect())
+    assert got == [(1, "malformed"), (2, "malformed"), (3, "missing_field"), (4, "bad_type")]
+    # Writing an epoch again (a replay) replaces that epoch's slice.
+    from linkpulse.operators.parts import write_slice
+    from linkpulse.plans.feed import feed_rejects_of
+    from linkpulse.functions.posts import parse_feed
+
+    second = spark.read.schema(feed_schema).parquet(os.path.join(src, "p1.parquet"))
+    write_slice(feed_rejects_of(parse_feed(second)), out, "epoch", 1)
+    again = sorted((r.line_id, r.reason) for r in feed_streams.read_quarantine(spark, out).collect())
+    assert again == got
