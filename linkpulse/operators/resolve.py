@@ -151,13 +151,31 @@ def follow_redirects(
     )
 
 
-def post_url(final_url: Column, suffix_length: int = POST_SUFFIX_LENGTH) -> Column:
-    """The final page without its last ``suffix_length`` characters (code points); '' when shorter."""
+# Media suffixes a post page may end with; removed by the suffix-only trim.
+MEDIA_SUFFIXES = ("/video/1", "/photo/1")
+
+
+def post_url(final_url: Column, suffix_length: int = POST_SUFFIX_LENGTH, suffix_only: bool = False) -> Column:
+    """The post page of a final page.
+
+    By default the last ``suffix_length`` characters (code points) are cut
+    unconditionally ('' when shorter), which suits ``/video/1`` and
+    ``/photo/1``. With ``suffix_only=True`` only one of :data:`MEDIA_SUFFIXES`
+    is removed and other pages are left whole.
+    """
+    if suffix_only:
+        out = final_url
+        for suffix in reversed(MEDIA_SUFFIXES):
+            cut = F.left(final_url, F.length(final_url) - F.lit(len(suffix)))
+            out = F.when(final_url.endswith(suffix), cut).otherwise(out)
+        return out
     return F.left(final_url, F.greatest(F.length(final_url) - F.lit(suffix_length), F.lit(0)))
 
 
-def embed_request_url(post: Column, endpoint: str = EMBED_ENDPOINT, options: str = EMBED_OPTIONS) -> Column:
-    return F.concat(F.lit(f"{endpoint}?url="), post, F.lit(options))
+def embed_request_url(post: Column, endpoint: str = EMBED_ENDPOINT, options: str = EMBED_OPTIONS,
+                      encode: bool = False) -> Column:
+    """Embed lookup key: endpoint, ``?url=``, the post URL (URL-encoded when ``encode``), then options."""
+    return F.concat(F.lit(f"{endpoint}?url="), F.url_encode(post) if encode else post, F.lit(options))
 
 
 def embed_payload(html: Column) -> Column:

@@ -85,10 +85,14 @@ def link_history_stream(occurrences: DataFrame) -> DataFrame:
 class BoardSink:
     """``foreachBatch`` function that folds each micro-batch's history into boards."""
 
-    def __init__(self, out_dir: str, k: int = DEFAULT_K, publish: Publisher | None = None):
+    def __init__(self, out_dir: str, k: int = DEFAULT_K, publish: Publisher | None = None,
+                 on_publish_error: str = "log"):
+        if on_publish_error not in ("log", "raise"):
+            raise ValueError("on_publish_error must be 'log' or 'raise'")
         self.out_dir = out_dir.rstrip("/")
         self.k = k
         self.publish = publish
+        self.on_publish_error = on_publish_error
 
     def _path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
@@ -123,6 +127,8 @@ class BoardSink:
                     try:
                         self.publish(int(row["batch_id"]), row["payload"])
                     except Exception:
+                        if self.on_publish_error == "raise":
+                            raise
                         log.exception("publishing the board of batch %s failed; counting goes on", row["batch_id"])
             boards.unpersist()
         finally:
@@ -137,15 +143,20 @@ def start_board_stream(
     publish: Publisher | None = None,
     trigger: dict | None = None,
     query_name: str | None = None,
+    on_publish_error: str = "log",
 ) -> StreamingQuery:
     """Start the board stream over streaming ``(batch_id, url)`` occurrences.
 
     ``trigger`` defaults to ``{"processingTime": "5 seconds"}``; pass
-    ``{"availableNow": True}`` to replay a backlog and stop.
+    ``{"availableNow": True}`` to replay a backlog and stop. ``publish``
+    receives each batch's id and ``{"videos": [...]}`` payload; a failing call
+    is logged and counting goes on, or fails the micro-batch (to be retried
+    from the checkpoint) with ``on_publish_error="raise"``. Table writes
+    always fail the micro-batch on error.
     """
     writer = (
         link_history_stream(occurrences)
-        .writeStream.foreachBatch(BoardSink(out_dir, k, publish))
+        .writeStream.foreachBatch(BoardSink(out_dir, k, publish, on_publish_error))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
     )

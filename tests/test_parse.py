@@ -120,3 +120,24 @@ def test_creation_time_needs_a_representable_digit_string(spark):
     feed = spark.createDataFrame(list(enumerate(values)), "line_id long, value string")
     got = {r.line_id: r.created_ms for r in parse_feed(feed).collect()}
     assert got == {0: 1772323860079, 1: None, 2: None, 3: None, 4: None}
+
+
+def test_post_url_options(spark):
+    from pyspark.sql import functions as F
+
+    from linkpulse.operators.resolve import embed_request_url, post_url
+
+    pages = ["https://posts.example/a/status/1/video/1", "https://posts.example/a/status/2/photo/1",
+             "https://news.example/story", "short", "https://posts.example/é/status/3/video/1"]
+    df = spark.createDataFrame([(p,) for p in pages], "final string")
+    rows = df.select(
+        post_url(F.col("final")).alias("cut"),
+        post_url(F.col("final"), suffix_only=True).alias("suffix"),
+        embed_request_url(post_url(F.col("final")), encode=True).alias("encoded"),
+    ).collect()
+    assert [r.cut for r in rows] == ["https://posts.example/a/status/1", "https://posts.example/a/status/2",
+                                     "https://news.examp", "", "https://posts.example/é/status/3"]
+    assert [r.suffix for r in rows] == ["https://posts.example/a/status/1", "https://posts.example/a/status/2",
+                                        "https://news.example/story", "short", "https://posts.example/é/status/3"]
+    assert rows[0].encoded == ("https://embed.example/oembed?url=https%3A%2F%2Fposts.example%2Fa%2Fstatus%2F1"
+                               "&hide_thread=true&maxwidth=400")

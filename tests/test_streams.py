@@ -174,3 +174,16 @@ def test_quarantine_stream_keeps_each_reject_once(spark, tmp_path):
     write_slice(feed_rejects_of(parse_feed(second)), out, "epoch", 1)
     again = sorted((r.line_id, r.reason) for r in feed_streams.read_quarantine(spark, out).collect())
     assert again == got
+
+
+def test_raise_policy_fails_the_micro_batch(spark, tmp_path):
+    source, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    land(source, 0, BATCHES[0], 0)
+
+    def publish(batch, payload):
+        raise RuntimeError("made-up delivery failure for the test")
+
+    q = boards.start_board_stream(relay_occurrences(read_stream(spark, source, RELAY_SCHEMA, 1)), out, ckpt,
+                                  k=2, publish=publish, trigger=ONCE, on_publish_error="raise")
+    with pytest.raises(Exception):
+        q.awaitTermination()
