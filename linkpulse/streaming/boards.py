@@ -12,10 +12,11 @@ Plan of one micro-batch:
    expire; a restart resumes them from the checkpoint.
 3. ``foreachBatch`` turns that history into a board for every batch of the
    micro-batch with the exact prefix top-k, starting from the board the
-   previous micro-batch left, and writes boards, the carried board and new
-   highlights as slices named by the epoch. A replayed epoch overwrites its
-   own slices and compares highlights only with earlier epochs, so it adds,
-   drops or changes nothing.
+   previous micro-batch left, and writes boards, the carried board, new
+   highlights and the highlights seen so far as slices named by the epoch.
+   Each epoch reads only the previous epoch's small snapshots by path. A
+   replayed epoch overwrites its own slices and compares highlights only with
+   earlier epochs, so it adds, drops or changes nothing.
 
 A live job uses ``trigger(processingTime="5 seconds")``; a backlog is
 replayed with ``availableNow`` in micro-batches of any size, each holding
@@ -34,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from linkpulse.operators.links import board_history, board_payloads, first_appearance
-from linkpulse.operators.parts import read_slices, write_slice
+from linkpulse.operators.parts import read_slice, read_slices, write_slice
 from linkpulse.operators.ranking import DEFAULT_K
 from linkpulse.streaming.sources import BATCH_MARK
 
@@ -105,8 +106,7 @@ class BoardSink:
             bounds = marks.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
             if bounds["lo"] is None:
                 return
-            carried = read_slices(spark, self._path("carry"), CARRY_SCHEMA, "epoch")
-            carried = carried.where(F.col("epoch") == F.lit(epoch_id - 1)).drop("epoch")
+            carried = read_slice(spark, self._path("carry"), CARRY_SCHEMA, "epoch", epoch_id - 1)
             rows = history.where(F.col("url") != F.lit(BATCH_MARK)).select("batch_id", "url", "mentions")
             boards = board_history(
                 rows, marks, self.k, initial=carried, bounds=(int(bounds["lo"]), int(bounds["hi"]))
@@ -115,11 +115,14 @@ class BoardSink:
             last = boards.where(F.col("batch_id") == F.lit(int(bounds["hi"]))).select("url", "mentions")
             write_slice(last, self._path("carry"), "epoch", epoch_id)
 
-            earlier = read_slices(spark, self._path("highlights"), HIGHLIGHT_SCHEMA, "epoch").where(
-                F.col("epoch") < F.lit(epoch_id)
-            )
-            new = first_appearance(boards).join(earlier.select("url"), "url", "left_anti")
+            # ``seen`` holds every highlight up to an epoch; only the previous
+            # epoch's snapshot is read, so the work per micro-batch does not
+            # grow with the number of epochs.
+            earlier = read_slice(spark, self._path("seen"), HIGHLIGHT_SCHEMA, "epoch", epoch_id - 1)
+            new = first_appearance(boards).join(earlier.select("url"), "url", "left_anti").persist()
             write_slice(new, self._path("highlights"), "epoch", epoch_id)
+            write_slice(earlier.unionByName(new), self._path("seen"), "epoch", epoch_id)
+            new.unpersist()
 
             if self.publish is not None:
                 payloads = board_payloads(boards, marks).orderBy("batch_id")

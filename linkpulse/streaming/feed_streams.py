@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from linkpulse.functions.posts import OK, parse_feed
 from linkpulse.operators.links import counted_posts, link_occurrences, with_line
-from linkpulse.operators.parts import latest_per_key, read_slices, write_slice
+from linkpulse.operators.parts import latest_per_key, read_slice, read_slices, write_slice
 from linkpulse.operators.ranking import sequence_number
 from linkpulse.functions.timecols import day_of
 from linkpulse.plans.board import board_update_rejects_of, received_links
@@ -175,9 +175,8 @@ class HighlightSink:
         updates = updates.persist()
         try:
             write_slice(board_update_rejects_of(updates), f"{self.out_dir}/rejects", "epoch", epoch_id)
-            earlier = read_slices(spark, f"{self.out_dir}/highlights", HIGHLIGHT_SCHEMA, "epoch").where(
-                F.col("epoch") < F.lit(epoch_id)
-            )
+            # Every highlight up to the previous epoch, read by path (no listing).
+            earlier = read_slice(spark, f"{self.out_dir}/seen", "url string, seen_order bigint", "epoch", epoch_id - 1)
             offset = earlier.agg(F.coalesce(F.max("seen_order"), F.lit(0)).alias("o")).first()["o"]
             links = received_links(updates)
             first = links.groupBy("url").agg(F.min(F.struct("received_at", "update_id", "position")).alias("f"))
@@ -194,7 +193,10 @@ class HighlightSink:
                 "url", "first_update_id", "first_received_at", "first_position",
                 (F.col("local") + F.lit(int(offset))).cast("bigint").alias("seen_order"),
             )
+            out = out.persist()
             write_slice(out, f"{self.out_dir}/highlights", "epoch", epoch_id)
+            write_slice(earlier.unionByName(out.select("url", "seen_order")), f"{self.out_dir}/seen", "epoch", epoch_id)
+            out.unpersist()
         finally:
             updates.unpersist()
 
