@@ -104,9 +104,13 @@ class BoardSink:
         try:
             marks = history.select("batch_id").distinct()
             bounds = marks.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
+            carried = read_slice(spark, self._path("carry"), CARRY_SCHEMA, "epoch", epoch_id - 1)
             if bounds["lo"] is None:
+                # No input in this micro-batch: hand the snapshots on unchanged.
+                write_slice(carried, self._path("carry"), "epoch", epoch_id)
+                seen = read_slice(spark, self._path("seen"), HIGHLIGHT_SCHEMA, "epoch", epoch_id - 1)
+                write_slice(seen, self._path("seen"), "epoch", epoch_id)
                 return
-            carried = read_slice(spark, self._path("carry"), CARRY_SCHEMA, "epoch", epoch_id - 1)
             rows = history.where(F.col("url") != F.lit(BATCH_MARK)).select("batch_id", "url", "mentions")
             boards = board_history(
                 rows, marks, self.k, initial=carried, bounds=(int(bounds["lo"]), int(bounds["hi"]))

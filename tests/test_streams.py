@@ -187,3 +187,13 @@ def test_raise_policy_fails_the_micro_batch(spark, tmp_path):
                                   k=2, publish=publish, trigger=ONCE, on_publish_error="raise")
     with pytest.raises(Exception):
         q.awaitTermination()
+
+
+def test_empty_micro_batch_keeps_the_board(spark, tmp_path):
+    source, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    land(source, 0, BATCHES[0], 0)
+    land(source, 1, [], 5)
+    land(source, 2, BATCHES[1], 5)
+    run(spark, source, out, ckpt)
+    got = boards_by_batch(boards.read_boards(spark, out))
+    assert got == {0: EXPECTED[0], 1: EXPECTED[1]}
