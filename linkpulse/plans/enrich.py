@@ -8,10 +8,11 @@ enrichment is a handful of equi-joins instead of one network call per link.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkpulse.operators.links import first_appearance, mention_counts
+from linkpulse.functions.timecols import batch_id
+from linkpulse.operators.links import board_history, feed_batches, first_appearance, mention_counts
 from linkpulse.operators.ranking import top_k
 from linkpulse.operators.resolve import (
     embed_payload,
@@ -114,6 +115,28 @@ def alias_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return groups.where(F.col("links") >= 2)
 
 
+def resolved_leaderboard_history(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Top ``k`` post pages by all-time mentions as of every 5-second batch, short links merged.
+
+    Mentions are counted per (batch, link) once. Every URL of the redirect
+    log is mapped to its post page (a link missing from the log cannot
+    resolve anyway), so the feed is read and parsed once. The counts are
+    summed per (batch, page) and the pages ranked as of every batch like the
+    link board.
+    """
+    feed = read_feed(spark, base_dir)
+    occ = feed_occurrences_of(parse_feed(feed), keep=("received_at",))
+    per_batch = occ.groupBy(batch_id(F.col("received_at")).alias("batch_id"), "url").agg(F.count(F.lit(1)).alias("n"))
+    redirects = read_redirects(spark, base_dir)
+    logged = redirects.select("url").distinct()
+    pages = key_requests(resolve_links(logged, redirects)).select("url", "post_url")
+    per_page = per_batch.join(pages, "url").groupBy("batch_id", "post_url").agg(F.sum("n").alias("n"))
+    running = Window.partitionBy("post_url").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    history = per_page.select("batch_id", F.col("post_url").alias("url"), F.sum("n").over(running).cast("bigint").alias("mentions"))
+    boards = board_history(history, feed_batches(feed), k)
+    return boards.select("batch_id", "rank", F.col("url").alias("post_url"), "mentions")
+
+
 # --- highlights of the feed board, enriched ----------------------------------
 
 _FIRST = ("first_batch", "first_rank")
@@ -279,7 +302,29 @@ FROM highlight_rows h LEFT JOIN resolved r USING (url) LEFT JOIN embedded e USIN
 WHERE e.html IS NULL
 """
 
+RESOLVED_LEADERBOARD_HISTORY_SQL = _LINK_ENRICH_SQL + """,
+page_batches AS (
+    SELECT m.batch_id, k.post_url, count(*) AS n FROM mentions m JOIN keyed k USING (url) GROUP BY ALL
+),
+page_history AS (
+    SELECT batch_id, post_url,
+           CAST(sum(n) OVER (PARTITION BY post_url ORDER BY batch_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS mentions
+    FROM page_batches
+),
+all_batches AS (SELECT DISTINCT epoch_us(received_at) // 5000000 AS batch_id FROM feed_lines),
+page_grid AS (SELECT b.batch_id, p.post_url FROM all_batches b, (SELECT DISTINCT post_url FROM page_history) p),
+page_totals AS (
+    SELECT g.batch_id, g.post_url, h.mentions
+    FROM page_grid g ASOF JOIN page_history h ON g.post_url = h.post_url AND g.batch_id >= h.batch_id
+)
+SELECT batch_id, CAST(row_number() OVER (PARTITION BY batch_id ORDER BY mentions DESC, post_url) AS INTEGER) AS rank,
+       post_url, mentions
+FROM page_totals
+QUALIFY rank <= 10
+"""
+
 REFERENCE_SQL = {
+    "resolved_leaderboard_history": RESOLVED_LEADERBOARD_HISTORY_SQL,
     "resolved_links": RESOLVED_LINKS_SQL,
     "redirect_failures": REDIRECT_FAILURES_SQL,
     "embed_requests": EMBED_REQUESTS_SQL,

@@ -44,6 +44,7 @@ JOBS = {
     "sharer_concentration": feed_analytics.sharer_concentration,
     "hourly_language_boards": feed_analytics.hourly_language_boards,
     "resolved_links": enrich.resolved_links,
+    "resolved_leaderboard_history": enrich.resolved_leaderboard_history,
     "redirect_failures": enrich.redirect_failures,
     "embed_requests": enrich.embed_requests,
     "link_embeds": enrich.link_embeds,
