@@ -82,13 +82,20 @@ def parse_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit(",0]")))
     base = feed.select("*", F.inline(F.array(F.struct(wrapped.alias(_WRAPPED)))))
 
-    whole = (
+    whole_expr = (
         F.col(_WRAPPED).isNotNull()
         & (F.expr(f"try_variant_get({_WRAPPED}, '$[1]', 'int')") == 0)
         & _get("$[2]").isNull()
     )
     rs = _get("$[0].retweeted_status")
-    is_repost = F.coalesce(whole & F.schema_of_variant(rs).like("OBJECT<_%>"), F.lit(False))
+    # Decided once per row in its own projection, then referenced by every field.
+    base = base.select(
+        "*",
+        whole_expr.alias("_whole"),
+        F.coalesce(whole_expr & F.schema_of_variant(rs).like("OBJECT<_%>"), F.lit(False)).alias("_repost"),
+    )
+    whole = F.col("_whole")
+    is_repost = F.col("_repost")
 
     def eff(path: str) -> Column:
         """Variant of the effective post at ``path`` (a ``.field`` suffix)."""
