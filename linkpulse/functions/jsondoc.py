@@ -25,15 +25,15 @@ def with_document(df: DataFrame, text_col: str, doc_col: str) -> DataFrame:
 
 def at(doc_col: str, path: str) -> Column:
     """Variant at ``path`` (relative to the document, starting with ``.`` or ``[``); NULL when missing."""
-    return F.expr(f"try_variant_get({doc_col}, '$[0]{path}')")
+    return F.try_variant_get(F.col(doc_col), f"$[0]{path}", "variant")
 
 
 def is_whole(doc_col: str) -> Column:
     """True when the text was exactly one JSON value."""
     return (
         F.col(doc_col).isNotNull()
-        & F.coalesce(F.expr(f"try_variant_get({doc_col}, '$[1]', 'int')") == 0, F.lit(False))
-        & F.expr(f"try_variant_get({doc_col}, '$[2]')").isNull()
+        & F.coalesce(F.try_variant_get(F.col(doc_col), "$[1]", "int") == 0, F.lit(False))
+        & F.try_variant_get(F.col(doc_col), "$[2]", "variant").isNull()
     )
 
 

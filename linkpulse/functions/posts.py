@@ -56,7 +56,7 @@ MAX_EPOCH_MS = (2**63 - 1) // 1000
 
 def _get(path: str) -> Column:
     """Variant at ``path`` of the wrapped document; SQL NULL when the path is missing."""
-    return F.expr(f"try_variant_get({_WRAPPED}, '{path}')")
+    return F.try_variant_get(F.col(_WRAPPED), path, "variant")
 
 
 def _as_string(v: Column) -> Column:
@@ -84,7 +84,7 @@ def parse_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
 
     whole_expr = (
         F.col(_WRAPPED).isNotNull()
-        & (F.expr(f"try_variant_get({_WRAPPED}, '$[1]', 'int')") == 0)
+        & (F.try_variant_get(F.col(_WRAPPED), "$[1]", "int") == 0)
         & _get("$[2]").isNull()
     )
     rs = _get("$[0].retweeted_status")
