@@ -93,7 +93,8 @@ def start_windowed_counts(
 
 def read_windowed_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     log = read_slices(spark, out_dir, "window_start timestamp, window_end timestamp, url string, mentions bigint", "epoch")
-    return latest_per_key(log, ["window_start", "url"], "epoch").drop("epoch")
+    latest = latest_per_key(log, ["window_start", "url"], "epoch")
+    return latest.select("window_start", "window_end", "url", "mentions")
 
 
 # --- first delivery of each post -----------------------------------------------
