@@ -101,6 +101,7 @@ class BoardSink:
     def __call__(self, history: DataFrame, epoch_id: int) -> None:
         spark = history.sparkSession
         history = history.persist()
+        cached: list[DataFrame] = [history]
         try:
             marks = history.select("batch_id").distinct()
             bounds = marks.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
@@ -115,6 +116,7 @@ class BoardSink:
             boards = board_history(
                 rows, marks, self.k, initial=carried, bounds=(int(bounds["lo"]), int(bounds["hi"]))
             ).persist()
+            cached.append(boards)
             write_slice(boards, self._path("boards"), "epoch", epoch_id)
             last = boards.where(F.col("batch_id") == F.lit(int(bounds["hi"]))).select("url", "mentions")
             write_slice(last, self._path("carry"), "epoch", epoch_id)
@@ -124,9 +126,9 @@ class BoardSink:
             # grow with the number of epochs.
             earlier = read_slice(spark, self._path("seen"), HIGHLIGHT_SCHEMA, "epoch", epoch_id - 1)
             new = first_appearance(boards).join(earlier.select("url"), "url", "left_anti").persist()
+            cached.append(new)
             write_slice(new, self._path("highlights"), "epoch", epoch_id)
             write_slice(earlier.unionByName(new), self._path("seen"), "epoch", epoch_id)
-            new.unpersist()
 
             if self.publish is not None:
                 payloads = board_payloads(boards, marks).orderBy("batch_id")
@@ -137,9 +139,9 @@ class BoardSink:
                         if self.on_publish_error == "raise":
                             raise
                         log.exception("publishing the board of batch %s failed; counting goes on", row["batch_id"])
-            boards.unpersist()
         finally:
-            history.unpersist()
+            for frame in cached:
+                frame.unpersist()
 
 
 def start_board_stream(

@@ -174,6 +174,7 @@ class HighlightSink:
     def __call__(self, updates: DataFrame, epoch_id: int) -> None:
         spark = updates.sparkSession
         updates = updates.persist()
+        out = None
         try:
             write_slice(board_update_rejects_of(updates), f"{self.out_dir}/rejects", "epoch", epoch_id)
             # Every highlight up to the previous epoch, read by path (no listing).
@@ -197,8 +198,9 @@ class HighlightSink:
             out = out.persist()
             write_slice(out, f"{self.out_dir}/highlights", "epoch", epoch_id)
             write_slice(earlier.unionByName(out.select("url", "seen_order")), f"{self.out_dir}/seen", "epoch", epoch_id)
-            out.unpersist()
         finally:
+            if out is not None:
+                out.unpersist()
             updates.unpersist()
 
 
