@@ -4,7 +4,7 @@ A window is a fixed number of consecutive words. Its minimiser is the least
 hashed group of a few words inside it, so equal windows have equal minimisers.
 Consecutive windows mostly share theirs and travel together as one string to
 the minimiser's bucket, where sorting the windows counts them. A minimiser
-that occurs once in the corpus cannot belong to a repeated window, so only
+that stands at one place in the corpus cannot belong to a repeated window, so only
 strings of repeated minimisers travel at all.
 """
 
@@ -23,14 +23,14 @@ from linkpulse.llm.staging import staged
 from linkpulse.llm.words import gather, split_words, text_slices, window_hashes, word_hashes
 
 GROUP_WORDS = 8
-BUCKET_ROWS = 1000
+BUCKET_ROWS = 20_000   # strings sorted together, about 100 MB of windows; more are counted by hash
 
 
 def minimiser_runs(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id, start, n, minimiser``: runs of ``n`` windows from word ``start`` on that share one minimiser.
+    """``doc_id, start, n, minimiser, places``: runs of ``n`` windows from word ``start`` on that share one minimiser.
 
-    Equal groups of words at two places are two minimisers, and the leftmost
-    counts, so two equal windows are never in one run.
+    ``places`` counts where in the run the minimiser stands. Two equal windows
+    have it at two places, be they in one run or in two.
     """
     group = min(GROUP_WORDS, window)
 
@@ -47,14 +47,17 @@ def minimiser_runs(docs: DataFrame, window: int) -> DataFrame:
             at = gather(words.first[:-1], size)
             doc = np.repeat(np.arange(rows.num_rows), size)
             least = least[at]
-            first = run_starts(least)
+            first = run_starts(value[least], doc)
+            moved = np.zeros(len(at), np.int32)
+            moved[run_starts(least)] = 1
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id").take(pa.array(doc[first])), pa.array((at - words.first[doc])[first].astype(np.int32)),
-                 pa.array(np.diff(np.append(first, len(at))).astype(np.int32)), pa.array(value[least[first]].view(np.int64))],
-                ["doc_id", "start", "n", "minimiser"])
+                 pa.array(np.diff(np.append(first, len(at))).astype(np.int32)), pa.array(value[least[first]].view(np.int64)),
+                 pa.array(np.diff(np.append(0, np.cumsum(moved))[np.append(first, len(at))]).astype(np.int32))],
+                ["doc_id", "start", "n", "minimiser", "places"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(split, f"doc_id {key}, start int, n int, minimiser bigint")
+    return docs.select("doc_id", "text").mapInArrow(split, f"doc_id {key}, start int, n int, minimiser bigint, places int")
 
 
 def _bucketed(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame:
@@ -140,7 +143,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     runs = staged(minimiser_runs(docs, window), "minimiser_runs")
-    times = runs.groupBy("minimiser").agg(F.count("*").alias("times")).where("times > 1")
+    times = runs.groupBy("minimiser").agg(F.sum("places").alias("places"), F.count("*").alias("times")).where("places > 1").drop("places")
     run = F.struct("start", "n", "minimiser")
     common = F.col("times") > BUCKET_ROWS
     lists = staged(runs.join(times, "minimiser").groupBy("doc_id").agg(
