@@ -23,7 +23,7 @@ from linkpulse.llm.runs import run_starts
 from linkpulse.llm.staging import hashed_sample
 from linkpulse.llm.words import MARKS, Words, gather, mix, split_words, text_slices, word_hashes
 
-SAMPLE_DOCUMENTS = 1500   # toxic ones, and twice as many others
+SAMPLE_DOCUMENTS = 800   # toxic ones, and twice as many others
 BEGINNINGS = (4, 5)       # bytes
 RARE_IN_CLEAN = 0.02      # documents without the label may hold a toxic word this often, compared with those with it
 LEAST_SETTINGS = 4        # different words before a toxic one; copies of a document add none
