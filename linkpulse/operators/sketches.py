@@ -2,7 +2,8 @@
 
 Each task folds its rows, one Arrow batch at a time, into at most
 ``counters`` (key, count) pairs; the per-task summaries are then merged with
-one more reduction. Misra-Gries summaries are mergeable: every estimate is an
+one more reduction. The most frequent keys stay even if nothing is left of
+their counts, so evenly spread keys still fill the summary. Misra-Gries summaries are mergeable: every estimate is an
 underestimate by at most ``N / (counters + 1)`` for ``N`` rows in total, and
 any key with more than that many occurrences is kept.
 """
@@ -17,12 +18,11 @@ from pyspark.sql import functions as F
 
 
 def _reduce(counts: pd.Series, counters: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (counters+1)-th largest count and drop the rest."""
+    """Misra-Gries reduction: keep the largest counts, less the (counters+1)-th largest one."""
     if len(counts) <= counters:
         return counts
-    cut = counts.nlargest(counters + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
+    largest = counts.nlargest(counters + 1)
+    return largest.iloc[:-1] - largest.iloc[-1]
 
 
 def _summarize(key: str, counters: int):
@@ -50,9 +50,11 @@ def frequent_items(df: DataFrame, key: str, counters: int = 2000) -> DataFrame:
     # at the (counters+1)-th largest count keeps the same error bound.
     ranked = merged.orderBy(F.col("count").desc(), F.col("key")).limit(counters + 1)
     whole = Window.partitionBy()
+    place = F.row_number().over(Window.orderBy(F.col("count").desc(), F.col("key")))
     cut = F.when(F.count(F.lit(1)).over(whole) > counters, F.min("count").over(whole)).otherwise(F.lit(0))
     return (
         ranked.withColumn("cut", cut)
-        .where(F.col("count") > F.col("cut"))
+        .withColumn("place", place)
+        .where(F.col("place") <= counters)
         .select("key", (F.col("count") - F.col("cut")).alias("estimate"))
     )

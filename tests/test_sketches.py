@@ -4,6 +4,8 @@ import math
 import random
 
 import helpers
+from pyspark.sql import functions as F
+
 from linkpulse.operators.sketches import frequent_items
 from linkpulse.plans import feed_analytics
 from linkpulse.plans.feed import FEED_VIEWS_SQL
@@ -33,6 +35,13 @@ def test_frequent_items_error_bound(spark):
             assert k in got
 
 
+def test_evenly_spread_keys_still_give_items(spark):
+    df = spark.range(5000).select(F.col("id").cast("string").alias("key"))
+    got = frequent_items(df, "key", 100).collect()
+    assert len(got) == 100
+    assert all(0 <= r.estimate <= 1 for r in got)
+
+
 def test_approx_top_links(spark):
     got = {r.url: r.estimate for r in feed_analytics.approx_top_links(spark, helpers.data_dir(BASE)).collect()}
     counts = exact("SELECT url, count(*) AS m FROM mentions GROUP BY url")
