@@ -98,7 +98,9 @@ def collect_lines(
         F.when(ok, compose_line(F.col("text"), F.col("video_url"))).alias("line"),
         F.when(~ok, F.col("value")).alias("value"),
     )
-    _write_days(rows, table_dir)
+    # A row without a status for every day of the feed, so that a day of which nothing is kept is replaced too.
+    days = feed.select(day_of(F.col("received_at")).alias("day")).distinct()
+    _write_days(rows.unionByName(days, allowMissingColumns=True), table_dir)
 
 
 def read_lines_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -115,7 +117,7 @@ def feed_to_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- all-time link totals merged day by day ---------------------------------
 
-TOTALS_SCHEMA = "url string, mentions bigint, last_day date"
+TOTALS_SCHEMA = "url string, mentions bigint"
 
 
 def daily_link_counts(occurrences: DataFrame) -> DataFrame:
@@ -124,32 +126,21 @@ def daily_link_counts(occurrences: DataFrame) -> DataFrame:
 
 
 def merge_day(spark: SparkSession, day_counts: DataFrame, totals_dir: str, day) -> bool:
-    """Upsert one day's ``(url, mentions)`` into the totals table; False when the day was merged already.
+    """Add one day's ``(url, mentions)`` to the totals table; False when the day was merged already.
 
-    Each merge writes a new version named by the day it ends with, so merging
-    a day again (or an earlier day) leaves the table unchanged.
+    Days can be merged in any order. Each is a slice of its own, so a merge
+    writes that day's links only, and merging a day again changes nothing.
     """
-    versions = slice_values(spark, totals_dir, "through", "date")
-    if versions and day <= versions[-1]:
+    if day in slice_values(spark, totals_dir, "day", "date"):
         return False
-    totals = read_slices(spark, totals_dir, TOTALS_SCHEMA, "through", "date")
-    current = totals.where(F.col("through") == F.lit(versions[-1])).drop("through") if versions else totals.drop("through")
-    today = day_counts.select("url", F.col("mentions").alias("add"), F.lit(day).cast("date").alias("today"))
-    merged = current.join(today, "url", "full_outer").select(
-        "url",
-        (F.coalesce("mentions", F.lit(0)) + F.coalesce("add", F.lit(0))).cast("bigint").alias("mentions"),
-        F.greatest("last_day", "today").alias("last_day"),
-    )
-    write_slice(merged, totals_dir, "through", day)
+    write_slice(day_counts.select("url", "mentions"), totals_dir, "day", day)
     return True
 
 
 def read_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
-    versions = slice_values(spark, totals_dir, "through", "date")
-    totals = read_slices(spark, totals_dir, TOTALS_SCHEMA, "through", "date")
-    if not versions:
-        return totals.drop("through")
-    return totals.where(F.col("through") == F.lit(versions[-1])).drop("through")
+    """``(url, mentions, last_day)`` over all merged days."""
+    return read_slices(spark, totals_dir, TOTALS_SCHEMA, "day", "date").groupBy("url").agg(
+        F.sum("mentions").alias("mentions"), F.max("day").alias("last_day"))
 
 
 def link_totals_merge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -169,8 +160,13 @@ FETCH_SCHEMA = "url string, fetched_at timestamp, status int, location string"
 REPLY_SCHEMA = "request_url string, fetched_at timestamp, status int, body string"
 
 
+def _next(versions: list[int], wanted: int) -> int:
+    """``wanted``, or the number after the latest version if that is greater: readers take the latest one."""
+    return max([wanted, *(v + 1 for v in versions[-1:])])
+
+
 def merge_fetches(spark: SparkSession, log_slice: DataFrame, lookup_dir: str, version: int) -> None:
-    """Upsert a slice of the redirect log into the lookup; the result is version ``version``.
+    """Upsert a slice of the redirect log into the lookup; the result is version ``version``, or a later one if that exists.
 
     The deciding row is an order-independent choice, so slices can be merged
     in any order and any number of times.
@@ -179,16 +175,16 @@ def merge_fetches(spark: SparkSession, log_slice: DataFrame, lookup_dir: str, ve
     base = read_slices(spark, lookup_dir, FETCH_SCHEMA, "version")
     current = base.where(F.col("version") == F.lit(versions[-1])).drop("version") if versions else base.drop("version")
     merged = latest_fetches(current.unionByName(log_slice.select("url", "fetched_at", "status", "location")))
-    write_slice(merged, lookup_dir, "version", version)
+    write_slice(merged, lookup_dir, "version", _next(versions, version))
 
 
 def merge_replies(spark: SparkSession, log_slice: DataFrame, lookup_dir: str, version: int) -> None:
-    """Upsert a slice of the embed log into the lookup; the result is version ``version``."""
+    """Upsert a slice of the embed log into the lookup; the result is version ``version``, or a later one if that exists."""
     versions = slice_values(spark, lookup_dir, "version")
     base = read_slices(spark, lookup_dir, REPLY_SCHEMA, "version")
     current = base.where(F.col("version") == F.lit(versions[-1])).drop("version") if versions else base.drop("version")
     merged = latest_replies(current.unionByName(log_slice.select("request_url", "fetched_at", "status", "body")))
-    write_slice(merged, lookup_dir, "version", version)
+    write_slice(merged, lookup_dir, "version", _next(versions, version))
 
 
 def read_lookup(spark: SparkSession, lookup_dir: str, schema: str) -> DataFrame:

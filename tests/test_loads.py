@@ -39,6 +39,37 @@ def test_re_merging_a_day_is_a_no_op(spark, tmp_path):
     assert rows(loads.read_totals(spark, out)) == before == [("a", 4, d2), ("b", 1, d1)]
 
 
+def test_days_merge_in_any_order(spark, tmp_path):
+    import datetime as dt
+
+    out = str(tmp_path / "totals")
+    counts = spark.createDataFrame([("a", 1)], "url string, mentions long")
+    days = [dt.date(2026, 3, d) for d in (1, 3, 2)]
+    assert all(loads.merge_day(spark, counts, out, d) for d in days)
+    assert rows(loads.read_totals(spark, out)) == [("a", 3, days[1])]
+
+
+def test_slice_merged_under_an_earlier_version_is_read(spark, tmp_path):
+    out = str(tmp_path / "fetches")
+    schema = "url string, fetched_at timestamp, status int, location string"
+    at = F.timestamp_seconds(F.lit(0))
+    one, two = (spark.range(1).select(F.lit(u).alias("url"), at.alias("fetched_at"), F.lit(200).alias("status"),
+                                      F.lit(None).cast("string").alias("location")) for u in ("a", "b"))
+    assert one.schema.simpleString() == spark.createDataFrame([], schema).schema.simpleString()
+    loads.merge_fetches(spark, one, out, 5)
+    loads.merge_fetches(spark, two, out, 2)
+    assert [r.url for r in loads.read_fetch_lookup(spark, out).orderBy("url").collect()] == ["a", "b"]
+
+
+def test_a_day_without_lines_is_replaced(spark, tmp_path):
+    out = str(tmp_path / "lines")
+    feed = read_feed(spark, helpers.data_dir(BASE))
+    loads.collect_lines(feed, out)
+    assert loads.read_lines_table(spark, out).count()
+    loads.collect_lines(feed, out, keywords=("nosuchleague",))
+    assert not loads.read_lines_table(spark, out).count()
+
+
 def test_lookup_merge_order_does_not_matter(spark, tmp_path):
     log = read_redirects(spark, helpers.data_dir(BASE))
     parts = [log.where(F.pmod(F.hash("url", "fetched_at"), F.lit(3)) == i) for i in range(3)]
