@@ -1,9 +1,10 @@
 """Strict JSON documents as VARIANT columns.
 
 ``try_parse_json`` rejects repeated keys but stops after the first JSON value
-and ignores whatever follows it. Parsing ``[text,0]`` instead and demanding an
-array of exactly two elements ending in 0 rejects trailing content and blank
-text with the same single parse. Paths into the document then start at
+and ignores whatever follows it. Parsing ``[text,hash]`` instead, with a hash of
+the text, and demanding an array of exactly two elements ending in that hash
+rejects trailing content and blank text with the same single parse. A text
+cannot close the array early and supply its own hash. Paths into the document then start at
 ``$[0]``.
 """
 
@@ -13,14 +14,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def wrapped(text: Column) -> Column:
+    """The VARIANT of ``[text,hash]``; NULL when it does not parse at all."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def holds_one_value(doc: Column, text: Column) -> Column:
+    """True when ``doc`` is :func:`wrapped` of a ``text`` that is exactly one JSON value."""
+    return (
+        doc.isNotNull()
+        & F.coalesce(F.try_variant_get(doc, "$[1]", "bigint") == F.xxhash64(text), F.lit(False))
+        & F.try_variant_get(doc, "$[2]", "variant").isNull()
+    )
+
+
 def with_document(df: DataFrame, text_col: str, doc_col: str) -> DataFrame:
     """Add ``doc_col``: the wrapped VARIANT of ``text_col`` (NULL when it does not parse at all).
 
     The parse is emitted through a generator so Catalyst keeps a single
     parse per row instead of inlining it into each later use.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text_col), F.lit(",0]")))
-    return df.select("*", F.inline(F.array(F.struct(wrapped.alias(doc_col)))))
+    return df.select("*", F.inline(F.array(F.struct(wrapped(F.col(text_col)).alias(doc_col)))))
 
 
 def at(doc_col: str, path: str) -> Column:
@@ -28,13 +42,9 @@ def at(doc_col: str, path: str) -> Column:
     return F.try_variant_get(F.col(doc_col), f"$[0]{path}", "variant")
 
 
-def is_whole(doc_col: str) -> Column:
-    """True when the text was exactly one JSON value."""
-    return (
-        F.col(doc_col).isNotNull()
-        & F.coalesce(F.try_variant_get(F.col(doc_col), "$[1]", "int") == 0, F.lit(False))
-        & F.try_variant_get(F.col(doc_col), "$[2]", "variant").isNull()
-    )
+def is_whole(doc_col: str, text_col: str) -> Column:
+    """True when the text in ``text_col`` was exactly one JSON value."""
+    return holds_one_value(F.col(doc_col), F.col(text_col))
 
 
 def kind(v: Column) -> Column:

@@ -27,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkpulse.functions.jsondoc import is_whole, with_document
+
 OK = "ok"
 MALFORMED = "malformed"
 MISSING_FIELD = "missing_field"
@@ -76,17 +78,8 @@ def parse_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
     are filled for every row where they can be read, whatever the status;
     callers keep ``status == 'ok'`` for usable posts.
     """
-    # Wrapping the line as ``[line,0]`` and demanding exactly two elements
-    # rejects trailing content after the first JSON value, which the variant
-    # parser would otherwise ignore, and blank lines.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit(",0]")))
-    base = feed.select("*", F.inline(F.array(F.struct(wrapped.alias(_WRAPPED)))))
-
-    whole_expr = (
-        F.col(_WRAPPED).isNotNull()
-        & (F.try_variant_get(F.col(_WRAPPED), "$[1]", "int") == 0)
-        & _get("$[2]").isNull()
-    )
+    base = with_document(feed, value_col, _WRAPPED)
+    whole_expr = is_whole(_WRAPPED, value_col)
     rs = _get("$[0].retweeted_status")
     # Decided once per row in its own projection, then referenced by every field.
     base = base.select(

@@ -62,7 +62,7 @@ def with_embed_html(replies: DataFrame, body_col: str = "body") -> DataFrame:
     ``not_json``, ``not_object`` or ``no_html``.
     """
     docs = with_document(replies, body_col, "_body")
-    whole = is_whole("_body")
+    whole = is_whole("_body", body_col)
     top = at("_body", "")
     html_v = at("_body", ".html")
     html = F.when(whole & is_object(top), as_string(html_v))

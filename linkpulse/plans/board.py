@@ -30,7 +30,7 @@ def checked_updates(updates: DataFrame) -> DataFrame:
     top = at("_d", "")
     vids = at("_d", ".videos")
     reason = (
-        F.when(~is_whole("_d"), F.lit("malformed"))
+        F.when(~is_whole("_d", "body"), F.lit("malformed"))
         .when(~is_object(top), F.lit("not_object"))
         .when(vids.isNull() | (kind(vids) == F.lit("VOID")), F.lit("no_videos"))
         .when(~is_array(vids), F.lit("bad_videos"))

@@ -38,6 +38,7 @@ CASES = [
     ('{"text":"nba', "malformed", []),
     ("", "malformed", []),
     ("   \r", "malformed", []),
+    ('{"text":"nba","favorite_count":1,"retweet_count":0},0]', "malformed", []),
     ('{"text":"a","text":"b","favorite_count":1,"retweet_count":0}', "malformed", []),
     ('{"text":"a","favorite_count":1,"retweet_count":0,"user":{"id":1,"id":2}}', "malformed", []),
     ('{"text":"a https://s.example/g","favorite_count":1,"retweet_count":0} trailing', "malformed", []),
