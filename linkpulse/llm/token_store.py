@@ -43,13 +43,15 @@ def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int = 0, sample: i
     Empty bytes if there is too little to learn from; frames then stand alone.
     """
     texts = [r.text for r in hashed_sample(docs.select("doc_id", "text"), F.col("doc_id"), sample).select("text").collect()]
-    coder = encoder(tokenizer)
-    ids, starts = coder.encode(pa.array(texts, pa.string()), end_id)
-    samples = [ids[a:b].tobytes() for a, b in zip(starts, starts[1:])]
+    coder, samples = encoder(tokenizer), []
+    for rows in text_slices(iter([pa.record_batch({"text": pa.array(texts, pa.string())})])):
+        ids, starts = coder.encode(rows.column("text"), end_id)
+        samples += [ids[a:b].tobytes() for a, b in zip(starts, starts[1:])]
+    width = np.dtype(coder.dtype).itemsize
     try:
-        return zstandard.train_dictionary(size, samples, k=200, d=8).as_bytes(), ids.itemsize
+        return zstandard.train_dictionary(size, samples, k=200, d=8).as_bytes(), width
     except zstandard.ZstdError:
-        return b"", ids.itemsize
+        return b"", width
 
 
 def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, level: int = 3,

@@ -17,7 +17,7 @@ import pyarrow as pa
 
 from linkpulse.llm.words import BLANKS, Words, _byte_table, gather, raw_texts, word_hashes
 
-KNOWN_CUTS = 3_000_000
+KNOWN_CUTS = 1_000_000
 
 
 def read_tokenizer(path: str | None = None) -> str:

@@ -107,9 +107,11 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) ->
     some = hashed_sample(key.where("toxic = 1"), F.col("doc_id"), sample).union(
         hashed_sample(key.where("toxic = 0"), F.col("doc_id"), 2 * sample))
     rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("text", "toxic").distinct().toArrow()
-    texts, toxic = rows.column("text").combine_chunks(), rows.column("toxic").to_numpy() == 1
-    words = split_words(texts, MARKS, lower=True)
-    features, doc = word_features(words), words.rows()
+    toxic = rows.column("toxic").to_numpy() == 1
+    parts = [split_words(part.column("text"), MARKS, lower=True) for part in text_slices(iter(rows.to_batches()))]
+    features = np.concatenate([np.zeros((0, len(BEGINNINGS) + 1), np.uint64), *map(word_features, parts)])
+    size = np.concatenate([np.zeros(0, np.int64), *(np.diff(words.first) for words in parts)])
+    doc = np.repeat(np.arange(len(size)), size)
     able = np.isin(features, _toxic_features(features, doc, toxic)).any(axis=1) if len(doc) else np.zeros(0, bool)
     marked = toxic[doc] & able
     names = np.unique(features[marked])
@@ -117,7 +119,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) ->
     field = Field(names, np.zeros(n + 1), -4.0, np.zeros((2, 2)))
     if not n:
         return field._replace(bias=-30.0)
-    cut = np.unique(np.concatenate([words.first, np.arange(0, len(doc), SEGMENT_WORDS)]))
+    cut = np.unique(np.concatenate([[0], np.cumsum(size), np.arange(0, len(doc), SEGMENT_WORDS)]))
     size = np.diff(cut)
     number = np.arange(len(size))
     features = _places(names, features)
