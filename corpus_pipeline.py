@@ -39,8 +39,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replace personal data by its kind in brackets."""
-    text = redact(F.col("row.text"), F.col("spans"))
-    masked = find_personal_data(docs).select("row", F.when(F.size("spans") > 0, text).otherwise(F.col("row.text")).alias("masked"))
+    masked = redact(find_personal_data(docs))
     new = {"text": F.col("masked"), "n_chars": F.when(F.col("row.text").isNotNull(), F.length("masked")).cast("bigint")}
     return masked.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 

@@ -12,13 +12,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkpulse.llm.staging import broadcast_if_small, staged
-from linkpulse.llm.words import text_slices
+from linkpulse.llm.words import rows_with_text, text_slices
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
@@ -30,7 +29,9 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-OTHER = re.compile(r"[^\s]*(?:[0-9][^\s0-9]?){6}[^\s]*|[^\s@]+@[^\s@]+")
+# An @ between other characters, or six digits with at most one sign between each two.
+HINT = re.compile(r"[0-9@](?:(?<=[^\s@]@)(?=[^\s@])|(?<=[0-9])(?:[^\s0-9]?[0-9]){5})")
+REST_OF_WORD = re.compile(r"\S*")
 SPAN = "struct<start:int,kind:int,end:int>"
 
 
@@ -70,11 +71,21 @@ def _form(value: str) -> str:
     return re.sub(r"[A-Za-z0-9]+", lambda m: "9" if m[0].isdigit() else "a" if m[0].isalpha() else "x", value)[:40]
 
 
+def _hinted_words(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of words with an @ or six digits, closing marks left out; each word is read once."""
+    done = 0
+    while hint := HINT.search(text, done):
+        start = hint.start()
+        while start > done and not text[start - 1].isspace():
+            start -= 1
+        done = REST_OF_WORD.match(text, hint.end()).end()
+        yield start, start + len(text[start:done].rstrip(".,;:!?)\"'"))
+
+
 def _mentions(text: str, known: list[tuple[int, int, int]]) -> Iterator[dict]:
-    """Known identifiers, and other strings with an @ or six digits, with the patterns that introduce them."""
+    """Known identifiers, and other words that could be one, with the patterns that introduce them."""
     others, at = [], 0
-    for m in OTHER.finditer(text):
-        start, end = m.start(), m.start() + len(m[0].rstrip(".,;:!?)\"'"))
+    for start, end in _hinted_words(text):
         while at < len(known) and known[at][2] <= start:
             at += 1
         if at == len(known) or known[at][0] >= end:
@@ -121,7 +132,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     counts as empty.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+        for rows in text_slices(rows_with_text(batches)):
             fixed, mentions = [], []
             for text in rows.column("text").to_pylist():
                 known = fixed_forms(text or "")
@@ -134,8 +145,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     span = pa.list_(pa.struct([(n, pa.int32()) for n in ("start", "kind", "end")]))
     mention = pa.list_(pa.struct([*[(n, pa.int32()) for n in ("start", "kind", "end")], ("value", pa.string()),
                                   ("patterns", pa.list_(pa.string()))]))
-    given = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    kind = {n: given.schema[n].dataType.simpleString() for n in ("doc_id", "row")}
+    given = docs.select(F.struct("*").alias("row"))
+    kind = {"doc_id": docs.schema["doc_id"].dataType.simpleString(), "row": given.schema["row"].dataType.simpleString()}
     scanned = staged(given.mapInArrow(
         scan, f"doc_id {kind['doc_id']}, fixed array<{SPAN}>, mentions array<struct<start:int,kind:int,end:int,value:string,"
               f"patterns:array<string>>>, row {kind['row']}"), "personal_data")
@@ -148,17 +159,29 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         "doc_id", "fixed", F.array_sort(F.concat("fixed", F.coalesce("more", F.array().cast(f"array<{SPAN}>")))).alias("spans"), "row")
 
 
-def _masked(text: pd.Series, spans: pd.Series) -> pd.Series:
-    def one(text: str | None, spans: list) -> str | None:
-        parts, at = [], 0
-        for s in spans:
-            if s["start"] >= at:
-                parts += [text[at:s["start"]], f"[{KINDS[s['kind']]}]"]
-            at = max(at, s["end"])
-        return "".join([*parts, text[at:]]) if len(spans) else text
-    return pd.Series([one(t, s) for t, s in zip(text, spans)], dtype=object)
+def _masked(text: str | None, spans: list[dict]) -> str | None:
+    if not spans or text is None:
+        return text
+    parts, at = [], 0
+    for s in spans:
+        if s["start"] >= at:
+            parts += [text[at:s["start"]], f"[{KINDS[s['kind']]}]"]
+        at = max(at, s["end"])
+    return "".join([*parts, text[at:]])
 
 
-def redact(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in brackets; of overlapping spans, the first names the kind."""
-    return F.pandas_udf(_masked, "string")(text, spans)
+def redact(found: DataFrame) -> DataFrame:
+    """``row, masked`` for each row of :func:`find_personal_data`.
+
+    ``masked`` is the text with every span replaced by its kind in brackets; of
+    overlapping spans, the first names the kind. A null text stays null.
+    """
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (pa.RecordBatch.from_arrays([b.column("row").field("text"), b.column("spans"), b.column("row")],
+                                            ["text", "spans", "row"]) for b in batches)
+        for rows in text_slices(texts):
+            masked = map(_masked, rows.column("text").to_pylist(), rows.column("spans").to_pylist())
+            yield pa.RecordBatch.from_arrays([rows.column("row"), pa.array(masked, pa.string())], ["row", "masked"])
+
+    row = found.schema["row"].dataType.simpleString()
+    return found.select("row", "spans").mapInArrow(mask, f"row {row}, masked string")

@@ -30,7 +30,7 @@ from linkpulse.llm.words import gather, text_slices
 # Hence the group around the three positions that may differ has its counterpart among the other five.
 POSITIONS = [g for g in combinations(range(8), 4) if g[0] ^ g[1] ^ g[2] ^ g[3] == 0]
 LIST_ROWS = 1000
-PAIRS_AT_ONCE = 1 << 21
+PAIRS_AT_ONCE = 1 << 19
 
 
 def simhash(text: str | None, shingle: int) -> int:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from linkpulse.llm.runs import run_starts
 from linkpulse.llm.staging import hashed_sample
-from linkpulse.llm.words import MARKS, Words, gather, mix, split_words, text_slices, word_hashes
+from linkpulse.llm.words import MARKS, Words, gather, mix, rows_with_text, split_words, text_slices, word_hashes
 
 SAMPLE_DOCUMENTS = 800   # toxic ones, and twice as many others
 BEGINNINGS = (4, 5)       # bytes
@@ -155,7 +155,7 @@ def tag(docs: DataFrame, field: Field) -> DataFrame:
     0. Repeated rows are scored as often as they occur.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+        for rows in text_slices(rows_with_text(batches)):
             words = split_words(rows.column("text"), MARKS, lower=True)
             emit = np.exp(np.clip(field.features[_places(field.names, word_features(words))].sum(axis=1) + field.bias, -30, 30))
             ahead, back = _odds(emit, words.first, field.steps)
@@ -178,8 +178,8 @@ def tag(docs: DataFrame, field: Field) -> DataFrame:
                 [rows.column("doc_id"), pa.array(best), pa.ListArray.from_arrays(pa.array(cuts), spans), rows.column("row")],
                 ["doc_id", "score", "spans", "row"])
 
-    given = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    given = docs.select(F.struct("*").alias("row"))
     return given.mapInArrow(score, T.StructType([
-        given.schema["doc_id"], T.StructField("score", T.DoubleType()),
+        docs.schema["doc_id"], T.StructField("score", T.DoubleType()),
         T.StructField("spans", T.ArrayType(T.StructType([T.StructField(c, T.LongType()) for c in ("start", "end")]))),
         given.schema["row"]]))

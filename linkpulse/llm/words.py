@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 # Bytes that end a word: the six ASCII white space characters.
 BLANKS = bytes([0x20, *range(0x09, 0x0E)])
@@ -54,6 +54,14 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             to = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(at, to - at)
             at = to
+    pa.default_memory_pool().release_unused()  # the Python worker lives on after its task
+
+
+def rows_with_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id`` and ``text`` beside the struct ``row`` that holds them, without a copy."""
+    for batch in batches:
+        row = batch.column("row")
+        yield pa.RecordBatch.from_arrays([row.field("doc_id"), row.field("text"), row], ["doc_id", "text", "row"])
 
 
 def raw_texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -5,11 +5,12 @@ import re
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from linkpulse.llm import language, toxicity, url_filter
 from linkpulse.llm.inner_products import top_inner_products
 from linkpulse.llm.packing import pack, sequences
-from linkpulse.llm.personal_data import KINDS, find_personal_data, fixed_forms, luhn, redact
+from linkpulse.llm.personal_data import KINDS, _hinted_words, find_personal_data, fixed_forms, luhn, redact
 from linkpulse.llm.token_store import read_token_store, write_token_store
 from linkpulse.llm.tokens import encoder
 
@@ -76,7 +77,9 @@ def test_contexts_reveal_identifiers(documents):
     # Made-up numbers: the last one lacks a digit, so only its context tells what it is.
     texts = [f"please call me on +1 202 555 01{i:02d} today" for i in range(20)] + ["please call me on 555019999 today", None, "no data"]
     known = [f"x on +12025550{i:03d} y" for i in range(9)] + ["x on 12025550999 y"]
-    rows = find_personal_data(documents(texts + known)).select("doc_id", "spans", redact("row.text", "spans").alias("text"))
+    found = find_personal_data(documents(texts + known))
+    masked = redact(found).select("row.doc_id", F.col("masked").alias("text"))
+    rows = found.select("doc_id", "spans").join(masked, "doc_id")
     got = {r.doc_id: r for r in rows.collect()}
     assert got[0].text == "please call me on [phone] today" and KINDS[got[0].spans[0]["kind"]] == "phone"
     assert got[21].text is None and got[22].text == "no data"
@@ -123,3 +126,9 @@ def test_addresses(spark):
     assert [got[i].rule for i in range(8)] == ["example.com/en/", "www.example.com/en/", "net/fr/", None, None, None, "com/", None]
     assert (got[0].host, got[0].path, got[3].host, got[5].path) == ("a.example.com", "/en/x", "", "")
     assert got[7].verdict == "block"
+
+
+def test_words_that_could_be_identifiers_are_read_once():
+    # made-up text; a word of two million letters must not take quadratic time
+    text = "x" * 2_000_000 + " call a@b.c, (12-34-56) or 12345 @user 1@"
+    assert [text[a:b] for a, b in _hinted_words(text)] == ["a@b.c", "(12-34-56"]
