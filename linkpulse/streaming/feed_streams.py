@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -19,11 +19,12 @@ from linkpulse.functions.posts import OK, parse_feed
 from linkpulse.operators.links import counted_posts, link_occurrences, with_line
 from linkpulse.operators.parts import latest_per_key, read_slice, read_slices, write_slice
 from linkpulse.operators.ranking import sequence_number
-from linkpulse.functions.timecols import day_of
+from linkpulse.functions.timecols import batch_id, day_of
 from linkpulse.plans.board import board_update_rejects_of, received_links
 from linkpulse.plans.feed import feed_rejects_of
 
 LIVE = {"processingTime": "5 seconds"}
+LATEST_SCHEMA = "batch_id bigint, latest_ms bigint"
 
 
 def _start(df: DataFrame, sink, checkpoint_dir: str, trigger: dict | None, output_mode: str = "append") -> StreamingQuery:
@@ -66,35 +67,68 @@ def read_link_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- event-time windows with a watermark -------------------------------------
 
 
+class WindowSink:
+    """``foreachBatch`` function that counts mentions per window and leaves out what came too late.
+
+    The watermark of an arrival interval is the latest event time of all
+    earlier intervals minus ``delay_ms``, whatever micro-batch they came in. The
+    last interval's latest event time and that of all before it are
+    handed from epoch to epoch, so an interval may be split between two.
+    """
+
+    def __init__(self, out_dir: str, window_ms: int, delay_ms: int):
+        self.out_dir = out_dir.rstrip("/")
+        self.window_ms = window_ms
+        self.delay_ms = delay_ms
+
+    def __call__(self, occurrences: DataFrame, epoch_id: int) -> None:
+        spark = occurrences.sparkSession
+        start = F.col("created_ms") - F.pmod("created_ms", F.lit(self.window_ms))
+        counts = occurrences.groupBy("batch_id", start.alias("start_ms"), "url").agg(
+            F.count("*").alias("n"), F.max("created_ms").alias("latest_ms")).persist()
+        try:
+            carried = read_slice(spark, f"{self.out_dir}/latest", LATEST_SCHEMA, "epoch", epoch_id - 1)
+            latest = counts.select("batch_id", "latest_ms").union(carried).groupBy("batch_id").agg(
+                F.max("latest_ms").alias("latest_ms"))
+            earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)  # one row per interval
+            marks = latest.select("batch_id", (F.max("latest_ms").over(earlier) - self.delay_ms).alias("watermark"))
+            end = F.col("start_ms") + self.window_ms
+            kept = counts.join(marks, "batch_id").where(F.col("watermark").isNull() | (end > F.col("watermark")))
+            write_slice(kept.groupBy(F.timestamp_millis("start_ms").alias("window_start"),
+                                     F.timestamp_millis(end).alias("window_end"), "url").agg(F.sum("n").alias("mentions")),
+                        f"{self.out_dir}/counts", "epoch", epoch_id)
+            newest = latest.agg(F.max("batch_id")).first()[0]
+            carry = latest.groupBy((F.col("batch_id") == F.lit(newest)).alias("newest")).agg(
+                F.max("batch_id").alias("batch_id"), F.max("latest_ms").alias("latest_ms")).drop("newest")
+            write_slice(carry, f"{self.out_dir}/latest", "epoch", epoch_id)
+        finally:
+            counts.unpersist()
+
+
 def start_windowed_counts(
     feed: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
     window_minutes: int = 10,
-    watermark: str = "1 hour",
+    delay_minutes: int = 60,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Mentions per link and event-time window, dropping occurrences that arrive too late.
 
-    Event time is the post's ``timestamp_ms``. A micro-batch's watermark is the
-    largest event time of all earlier micro-batches minus ``watermark``;
-    occurrences whose window ended at or before it are dropped, and the state
-    of windows behind the watermark is evicted.
+    Event time is the post's ``timestamp_ms``. An occurrence is dropped if its
+    window ended at or before the watermark of the 5-second interval it arrived in
+    (:class:`WindowSink`). The result does not depend on how the input is cut into micro-batches.
     """
     parsed = parse_feed(feed).where(F.col("created_ms").isNotNull())
-    occ = link_occurrences(with_line(counted_posts(parsed)), keep=("created_ms",))
-    timed = occ.select(F.timestamp_millis("created_ms").alias("event_time"), "url").withWatermark("event_time", watermark)
-    counts = timed.groupBy(F.window("event_time", f"{window_minutes} minutes"), "url").agg(F.count(F.lit(1)).alias("mentions"))
-    flat = counts.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "url", "mentions"
-    )
-    return _start(flat, _slice_writer(out_dir), checkpoint_dir, trigger, "update")
+    occ = link_occurrences(with_line(counted_posts(parsed)), keep=("received_at", "created_ms"))
+    timed = occ.select(batch_id(F.col("received_at")).alias("batch_id"), "created_ms", "url")
+    return _start(timed, WindowSink(out_dir, window_minutes * 60_000, delay_minutes * 60_000), checkpoint_dir, trigger)
 
 
 def read_windowed_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = read_slices(spark, out_dir, "window_start timestamp, window_end timestamp, url string, mentions bigint", "epoch")
-    latest = latest_per_key(log, ["window_start", "url"], "epoch")
-    return latest.select("window_start", "window_end", "url", "mentions")
+    schema = "window_start timestamp, window_end timestamp, url string, mentions bigint"
+    parts = read_slices(spark, f"{out_dir.rstrip('/')}/counts", schema, "epoch")
+    return parts.groupBy("window_start", "window_end", "url").agg(F.sum("mentions").alias("mentions"))
 
 
 # --- first delivery of each post -----------------------------------------------

@@ -197,3 +197,20 @@ def test_empty_micro_batch_keeps_the_board(spark, tmp_path):
     run(spark, source, out, ckpt)
     got = boards_by_batch(boards.read_boards(spark, out))
     assert got == {0: EXPECTED[0], 1: EXPECTED[1]}
+
+
+@pytest.mark.parametrize("cuts", [[0, 5], [0, 1, 2, 3, 4, 5], [0, 3, 5]])  # the last one splits an interval
+def test_late_posts_are_dropped_however_the_input_is_cut(spark, tmp_path, cuts):
+    # Made-up posts: seconds of arrival, minutes of creation, and a link each.
+    posts = [(0, 0, "a"), (5, 90, "a"), (10, 0, "b"), (10, 200, "c"), (15, 95, "b")]
+    rows = [(i, T0 + s, '{"text":"nba %s","favorite_count":1,"retweet_count":0,"lang":"en","timestamp_ms":"%d"}'
+             % (link(x), (T0 + 60 * m) * 1000)) for i, (s, m, x) in enumerate(posts)]
+    feed = spark.createDataFrame(rows, "line_id long, t long, value string").selectExpr(
+        "line_id", "timestamp_seconds(t) AS received_at", "value")
+    source, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for a, b in zip(cuts, cuts[1:]):
+        feed.where(f"line_id >= {a} and line_id < {b}").write.mode("append").parquet(source)
+        stream = read_stream(spark, source, "line_id bigint, received_at timestamp, value string")
+        feed_streams.start_windowed_counts(stream, out, ckpt, trigger=ONCE).awaitTermination()
+    got = {(int(r.window_start.timestamp()) - T0, r.url, r.mentions) for r in feed_streams.read_windowed_counts(spark, out).collect()}
+    assert got == {(0, link("a"), 1), (5400, link("a"), 1), (12000, link("c"), 1)}
