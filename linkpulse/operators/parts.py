@@ -60,13 +60,8 @@ def latest_per_key(log: DataFrame, keys: list[str], order: str) -> DataFrame:
     return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in others])
 
 
-def read_slice(spark: SparkSession, table_dir: str, schema: T.StructType | str, column: str, value) -> DataFrame:
-    """One slice read by its path (no listing of the other slices); empty when it does not exist."""
-    if isinstance(schema, str):
-        schema = spark.createDataFrame([], schema).schema
-    try:
-        return spark.read.schema(schema).parquet(slice_path(table_dir, column, value))
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+def read_epoch(spark: SparkSession, table_dir: str, schema: T.StructType | str, epoch: int) -> DataFrame:
+    """The slice of one epoch, read by its path; empty before the first epoch, an error if it is missing later."""
+    if epoch < 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(slice_path(table_dir, "epoch", epoch))

@@ -10,17 +10,20 @@ Plan of one micro-batch:
    total kept in the checkpointed state store and emits the running total
    after each batch that mentions the link (the count history). Totals never
    expire; a restart resumes them from the checkpoint.
-3. ``foreachBatch`` turns that history into a board for every batch of the
-   micro-batch with the exact prefix top-k, starting from the board the
-   previous micro-batch left, and writes boards, the carried board, new
-   highlights and the highlights seen so far as slices named by the epoch.
-   Each epoch reads only the previous epoch's small snapshots by path. A
-   replayed epoch overwrites its own slices and compares highlights only with
-   earlier epochs, so it adds, drops or changes nothing.
+3. ``foreachBatch`` turns that history into a board for every finished
+   interval with the exact prefix top-k. The newest interval may still get
+   lines, so it is held back until a later one arrives or the input ends
+   (:func:`finish_boards`). Each interval's board is thus final, written once
+   and published once, however its lines are spread over micro-batches.
+4. What is held back and the last board are kept in two slots that take turns.
+   Boards and highlights are slices named by their first interval, which a
+   replayed micro-batch replaces with the same content.
+
+Lines that arrive after their interval was published count from the oldest
+unpublished interval on.
 
 A live job uses ``trigger(processingTime="5 seconds")``; a backlog is
-replayed with ``availableNow`` in micro-batches of any size, each holding
-several 5-second batches, with the same result.
+replayed with ``availableNow`` in micro-batches of any size, with the same result.
 """
 
 from __future__ import annotations
@@ -29,13 +32,13 @@ import logging
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from linkpulse.operators.links import board_history, board_payloads, first_appearance
-from linkpulse.operators.parts import read_slice, read_slices, write_slice
+from linkpulse.operators.parts import read_slices, write_slice
 from linkpulse.operators.ranking import DEFAULT_K
 from linkpulse.streaming.sources import BATCH_MARK
 
@@ -44,7 +47,8 @@ log = logging.getLogger(__name__)
 Publisher = Callable[[int, str], None]
 
 BOARD_SCHEMA = "batch_id bigint, rank int, url string, mentions bigint"
-CARRY_SCHEMA = "url string, mentions bigint"
+STATE_SCHEMA = "epoch bigint, published bigint, batch_id bigint, url string, mentions bigint"
+HISTORY_SCHEMA = "batch_id bigint, url string, mentions bigint"
 HIGHLIGHT_SCHEMA = "url string, first_batch bigint, first_rank int"
 
 
@@ -95,54 +99,80 @@ class BoardSink:
         self.publish = publish
         self.on_publish_error = on_publish_error
 
-    def _path(self, name: str) -> str:
-        return f"{self.out_dir}/{name}"
-
     def __call__(self, history: DataFrame, epoch_id: int) -> None:
-        spark = history.sparkSession
-        history = history.persist()
-        cached: list[DataFrame] = [history]
+        published, held = self._recall(history.sparkSession, epoch_id - 1)
+        self._fold(held.unionByName(history.select(held.columns)), published, epoch_id, ended=False)
+
+    def finish(self, spark: SparkSession) -> None:
+        """Publish the interval still held back, now that the stream has ended."""
+        epoch = self._states(spark).agg(F.max("epoch")).first()[0]
+        if epoch is not None:
+            published, held = self._recall(spark, epoch)
+            self._fold(held, published, epoch, ended=True)
+
+    def _states(self, spark: SparkSession) -> DataFrame:
+        return read_slices(spark, f"{self.out_dir}/state", STATE_SCHEMA, "slot", "string")
+
+    def _recall(self, spark: SparkSession, epoch: int) -> tuple[int, DataFrame]:
+        """The last published interval and the history rows kept after ``epoch``."""
+        if epoch < 0:
+            return -1, spark.createDataFrame([], HISTORY_SCHEMA)
+        states = self._states(spark)
+        head = states.where(F.col("url").isNull() & (F.col("epoch") == epoch)).orderBy(F.desc("slot")).first()
+        if head is None:
+            raise RuntimeError(f"{self.out_dir}/state holds nothing of epoch {epoch}; the boards cannot go on from there")
+        return head["published"], states.where(F.col("url").isNotNull() & (F.col("slot") == head["slot"])).select(
+            "batch_id", "url", "mentions")
+
+    def _fold(self, rows: DataFrame, published: int, epoch: int, ended: bool) -> None:
+        """Publish all finished intervals of ``rows`` and keep the rest for the next epoch."""
+        spark = rows.sparkSession
+        rows = rows.persist()
+        cached = [rows]
         try:
-            marks = history.select("batch_id").distinct()
-            bounds = marks.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
-            carried = read_slice(spark, self._path("carry"), CARRY_SCHEMA, "epoch", epoch_id - 1)
-            if bounds["lo"] is None:
-                # No input in this micro-batch: hand the snapshots on unchanged.
-                write_slice(carried, self._path("carry"), "epoch", epoch_id)
-                seen = read_slice(spark, self._path("seen"), HIGHLIGHT_SCHEMA, "epoch", epoch_id - 1)
-                write_slice(seen, self._path("seen"), "epoch", epoch_id)
-                return
-            rows = history.where(F.col("url") != F.lit(BATCH_MARK)).select("batch_id", "url", "mentions")
-            boards = board_history(
-                rows, marks, self.k, initial=carried, bounds=(int(bounds["lo"]), int(bounds["hi"]))
-            ).persist()
-            cached.append(boards)
-            write_slice(boards, self._path("boards"), "epoch", epoch_id)
-            last = boards.where(F.col("batch_id") == F.lit(int(bounds["hi"]))).select("url", "mentions")
-            write_slice(last, self._path("carry"), "epoch", epoch_id)
-
-            # ``seen`` holds every highlight up to an epoch; only the previous
-            # epoch's snapshot is read, so the work per micro-batch does not
-            # grow with the number of epochs.
-            earlier = read_slice(spark, self._path("seen"), HIGHLIGHT_SCHEMA, "epoch", epoch_id - 1)
-            new = first_appearance(boards).join(earlier.select("url"), "url", "left_anti").persist()
-            cached.append(new)
-            write_slice(new, self._path("highlights"), "epoch", epoch_id)
-            write_slice(earlier.unionByName(new), self._path("seen"), "epoch", epoch_id)
-
-            if self.publish is not None:
-                payloads = board_payloads(boards, marks).orderBy("batch_id")
-                for row in payloads.toLocalIterator():
-                    try:
-                        self.publish(int(row["batch_id"]), row["payload"])
-                    except Exception:
-                        if self.on_publish_error == "raise":
-                            raise
-                        log.exception("publishing the board of batch %s failed; counting goes on", row["batch_id"])
+            first, last = rows.where(F.col("batch_id") > published).agg(F.min("batch_id"), F.max("batch_id")).first()
+            if first is not None:
+                # Totals only grow, so the greatest one of an interval is its last.
+                rows = rows.groupBy(F.greatest("batch_id", F.lit(first)).alias("batch_id"), "url").agg(
+                    F.max("mentions").alias("mentions")).persist()
+                cached.append(rows)
+                done = rows if ended else rows.where(F.col("batch_id") < last)
+                newest = done.agg(F.max("batch_id")).first()[0]
+                if newest is not None:
+                    boards = self._publish(done, first, newest)
+                    cached.append(boards)
+                    published = newest
+                    rows = rows.where(F.col("batch_id") > newest).unionByName(
+                        boards.where(F.col("batch_id") == newest).select("batch_id", "url", "mentions"))
+            head = spark.createDataFrame([(None, None, None)], HISTORY_SCHEMA)
+            write_slice(head.unionByName(rows).select(F.lit(epoch).cast("bigint").alias("epoch"),
+                                                      F.lit(published).cast("bigint").alias("published"), "*"),
+                        f"{self.out_dir}/state", "slot", "ended" if ended else epoch % 2)
         finally:
             for frame in cached:
                 frame.unpersist()
 
+    def _publish(self, rows: DataFrame, first: int, last: int) -> DataFrame:
+        """Write and publish the boards of the intervals from ``first`` to ``last``; returns them persisted."""
+        marks = rows.select("batch_id").distinct()
+        boards = board_history(rows.where(F.col("url") != BATCH_MARK), marks, self.k, bounds=(first, last)).persist()
+        write_slice(boards, f"{self.out_dir}/boards", "since", first)
+        earlier = read_slices(rows.sparkSession, f"{self.out_dir}/highlights", HIGHLIGHT_SCHEMA, "since").where(
+            F.col("since") < first)
+        new = first_appearance(boards).join(earlier.select("url"), "url", "left_anti").persist()
+        if not new.isEmpty():
+            write_slice(new, f"{self.out_dir}/highlights", "since", first)
+        new.unpersist()
+        if self.publish is not None:
+            for row in board_payloads(boards, marks).orderBy("batch_id").toLocalIterator():
+                try:
+                    self.publish(int(row["batch_id"]), row["payload"])
+                except Exception:
+                    if self.on_publish_error == "raise":
+                        raise
+                    log.exception("publishing the board of batch %s failed; counting goes on", row["batch_id"])
+        return boards
+
 
 def start_board_stream(
     occurrences: DataFrame,
@@ -157,7 +187,8 @@ def start_board_stream(
     """Start the board stream over streaming ``(batch_id, url)`` occurrences.
 
     ``trigger`` defaults to ``{"processingTime": "5 seconds"}``; pass
-    ``{"availableNow": True}`` to replay a backlog and stop. ``publish``
+    ``{"availableNow": True}`` to replay a backlog and stop, then call
+    :func:`finish_boards` if no more input will come. ``publish``
     receives each batch's id and ``{"videos": [...]}`` payload; a failing call
     is logged and counting goes on, or fails the micro-batch (to be retried
     from the checkpoint) with ``on_publish_error="raise"``. Table writes
@@ -174,18 +205,21 @@ def start_board_stream(
     return writer.start()
 
 
-def read_boards(spark, out_dir: str) -> DataFrame:
-    """Every batch's board written by the stream: ``batch_id, rank, url, mentions``.
+def finish_boards(spark: SparkSession, out_dir: str, k: int = DEFAULT_K, publish: Publisher | None = None,
+                  on_publish_error: str = "log") -> None:
+    """Publish the newest interval, which a board stream holds back, after the stream has stopped for want of input.
 
-    When input of one batch arrived in two micro-batches, the board written
-    by the later one (which saw all of it) is kept.
+    A stream that later starts again from its checkpoint goes on from there.
     """
-    boards = read_slices(spark, f"{out_dir.rstrip('/')}/boards", BOARD_SCHEMA, "epoch")
-    last = boards.groupBy("batch_id").agg(F.max("epoch").alias("epoch"))
-    return boards.join(last, ["batch_id", "epoch"]).drop("epoch")
+    BoardSink(out_dir, k, publish, on_publish_error).finish(spark)
+
+
+def read_boards(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every published interval's board: ``batch_id, rank, url, mentions``."""
+    return read_slices(spark, f"{out_dir.rstrip('/')}/boards", BOARD_SCHEMA, "since").drop("since")
 
 
-def read_highlights(spark, out_dir: str) -> DataFrame:
+def read_highlights(spark: SparkSession, out_dir: str) -> DataFrame:
     """The persisted highlights, in first-seen order: ``url, first_batch, first_rank``."""
-    hl = read_slices(spark, f"{out_dir.rstrip('/')}/highlights", HIGHLIGHT_SCHEMA, "epoch").drop("epoch")
+    hl = read_slices(spark, f"{out_dir.rstrip('/')}/highlights", HIGHLIGHT_SCHEMA, "since").drop("since")
     return hl.orderBy("first_batch", "first_rank")

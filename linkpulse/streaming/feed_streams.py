@@ -7,17 +7,13 @@ back as the latest row per key.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from linkpulse.functions.posts import OK, parse_feed
 from linkpulse.operators.links import counted_posts, link_occurrences, with_line
-from linkpulse.operators.parts import latest_per_key, read_slice, read_slices, write_slice
+from linkpulse.operators.parts import latest_per_key, read_epoch, read_slices, write_slice
 from linkpulse.operators.ranking import sequence_number
 from linkpulse.functions.timecols import batch_id, day_of
 from linkpulse.plans.board import board_update_rejects_of, received_links
@@ -87,7 +83,7 @@ class WindowSink:
         counts = occurrences.groupBy("batch_id", start.alias("start_ms"), "url").agg(
             F.count("*").alias("n"), F.max("created_ms").alias("latest_ms")).persist()
         try:
-            carried = read_slice(spark, f"{self.out_dir}/latest", LATEST_SCHEMA, "epoch", epoch_id - 1)
+            carried = read_epoch(spark, f"{self.out_dir}/latest", LATEST_SCHEMA, epoch_id - 1)
             latest = counts.select("batch_id", "latest_ms").union(carried).groupBy("batch_id").agg(
                 F.max("latest_ms").alias("latest_ms"))
             earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)  # one row per interval
@@ -134,34 +130,22 @@ def read_windowed_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- first delivery of each post -----------------------------------------------
 
 
-def _first_delivery(key, pdfs: Iterator[pd.DataFrame], state):
-    rows = pd.concat([p for p in pdfs if len(p)])
-    if state.exists or rows.empty:
-        return
-    first = rows.sort_values(["received_at", "line_id"], kind="mergesort").iloc[:1]
-    state.update((True,))
-    yield first[["post_id", "line_id", "received_at"]]
-
-
 def start_dedup(feed: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Pass on only the first delivery of each post id, however long ago the id was seen.
+    """Keep the first delivery of each post id (arrival time, then line id), however long ago it was.
 
-    Seen ids live in the checkpointed state store (one boolean per id); within
-    a micro-batch the earliest delivery (arrival time, then line id) wins.
+    The first delivery of every id lives in the checkpointed state store. A
+    repeated delivery writes the first one again, which the reader merges.
     """
     posts = parse_feed(feed).where((F.col("status") == F.lit(OK)) & F.col("post_id").isNotNull())
-    firsts = posts.select("post_id", "line_id", "received_at").groupBy("post_id").applyInPandasWithState(
-        _first_delivery,
-        outputStructType="post_id bigint, line_id bigint, received_at timestamp",
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return _start(firsts, _slice_writer(out_dir), checkpoint_dir, trigger)
+    firsts = posts.groupBy("post_id").agg(F.min(F.struct("received_at", "line_id")).alias("first"))
+    return _start(firsts.select("post_id", "first.line_id", "first.received_at"), _slice_writer(out_dir), checkpoint_dir,
+                  trigger, "update")
 
 
 def read_first_deliveries(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_slices(spark, out_dir, "post_id bigint, line_id bigint, received_at timestamp", "epoch").drop("epoch")
+    log = read_slices(spark, out_dir, "post_id bigint, line_id bigint, received_at timestamp", "epoch")
+    firsts = log.groupBy("post_id").agg(F.min(F.struct("received_at", "line_id")).alias("first"))
+    return firsts.select("post_id", "first.line_id", "first.received_at")
 
 
 # --- parse status and quarantine ----------------------------------------------
@@ -212,7 +196,7 @@ class HighlightSink:
         try:
             write_slice(board_update_rejects_of(updates), f"{self.out_dir}/rejects", "epoch", epoch_id)
             # Every highlight up to the previous epoch, read by path (no listing).
-            earlier = read_slice(spark, f"{self.out_dir}/seen", "url string, seen_order bigint", "epoch", epoch_id - 1)
+            earlier = read_epoch(spark, f"{self.out_dir}/seen", "url string, seen_order bigint", epoch_id - 1)
             offset = earlier.agg(F.coalesce(F.max("seen_order"), F.lit(0)).alias("o")).first()["o"]
             links = received_links(updates)
             first = links.groupBy("url").agg(F.min(F.struct("received_at", "update_id", "position")).alias("f"))

@@ -63,24 +63,58 @@ def boards_by_batch(df):
 
 def test_board_stream_with_restart_and_publish(spark, tmp_path):
     source, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
-    delivered = {}
+    delivered = []
 
     def publish(batch, payload):
         if batch - T0 // 5 == 1:
             raise RuntimeError("made-up delivery failure for the test")
-        delivered[batch - T0 // 5] = payload
+        delivered.append((batch - T0 // 5, payload))
 
     for i, lines in enumerate(BATCHES[:3]):
         land(source, i, lines, 5 * i)
     run(spark, source, out, ckpt, publish)
     land(source, 3, BATCHES[3], 15)
     run(spark, source, out, ckpt, publish)
+    assert [b for b, _ in delivered] == [0, 2]  # the newest interval may still get lines
+    boards.finish_boards(spark, out, k=2, publish=publish)
+    boards.finish_boards(spark, out, k=2, publish=publish)  # has nothing left to do
 
     assert boards_by_batch(boards.read_boards(spark, out)) == EXPECTED
     hl = [(r.url, r.first_batch - T0 // 5, r.first_rank) for r in boards.read_highlights(spark, out).collect()]
     assert hl == [(link("a"), 0, 1), (link("b"), 0, 2), (link("c"), 1, 1)]
-    assert sorted(delivered) == [0, 2, 3]
-    assert delivered[3] == '{"videos":["https://s.example/b","https://s.example/c"]}'
+    assert [b for b, _ in delivered] == [0, 2, 3]
+    assert delivered[-1][1] == '{"videos":["https://s.example/b","https://s.example/c"]}'
+
+
+def test_interval_in_two_files_gives_one_board(spark, tmp_path):
+    source, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    delivered = []
+
+    def publish(batch, payload):
+        delivered.append(batch - T0 // 5)
+
+    # Made-up lines: halfway through the first interval, x and y lead; they are on no full board.
+    land(source, 0, [f"{link('x')} {link('y')}"], 0)
+    run(spark, source, out, ckpt, publish)
+    land(source, 1, [" ".join(map(link, "aabb"))], 4)
+    land(source, 2, [link("c")], 5)
+    run(spark, source, out, ckpt, publish)
+    boards.finish_boards(spark, out, k=2, publish=publish)
+    land(source, 3, [" ".join(map(link, "ccc"))], 6)  # late: its interval has been published
+    run(spark, source, out, ckpt, publish)
+    land(source, 4, [link("a")], 10)
+    run(spark, source, out, ckpt, publish)
+    boards.finish_boards(spark, out, k=2, publish=publish)
+    assert delivered == [0, 1, 2]
+    assert boards_by_batch(boards.read_boards(spark, out)) == {
+        0: [(link("a"), 2), (link("b"), 2)], 1: [(link("a"), 2), (link("b"), 2)], 2: [(link("c"), 4), (link("a"), 3)]}
+    assert [r.url for r in boards.read_highlights(spark, out).collect()] == [link("a"), link("b"), link("c")]
+
+
+def test_missing_state_is_an_error(spark, tmp_path):
+    history = spark.createDataFrame([(1, link("a"), 1)], "batch_id long, url string, mentions long")
+    with pytest.raises(RuntimeError, match="epoch 4"):
+        BoardSink(str(tmp_path / "out"))(history, 5)
 
 
 def test_replayed_epoch_changes_nothing(spark, tmp_path):
@@ -88,6 +122,7 @@ def test_replayed_epoch_changes_nothing(spark, tmp_path):
     for i, lines in enumerate(BATCHES):
         land(source, i, lines, 5 * i)
     run(spark, source, out, ckpt)
+    boards.finish_boards(spark, out, k=2)
     before_boards = sorted(map(tuple, boards.read_boards(spark, out).collect()))
     before_hl = sorted(map(tuple, boards.read_highlights(spark, out).collect()))
 
@@ -98,6 +133,7 @@ def test_replayed_epoch_changes_nothing(spark, tmp_path):
         [(b3, link("b"), 3), (b3, link("d"), 1), (b3, "", None)], "batch_id long, url string, mentions long"
     )
     BoardSink(out, k=2)(history, 3)
+    boards.finish_boards(spark, out, k=2)
     assert sorted(map(tuple, boards.read_boards(spark, out).collect())) == before_boards
     assert sorted(map(tuple, boards.read_highlights(spark, out).collect())) == before_hl
 
@@ -179,6 +215,7 @@ def test_quarantine_stream_keeps_each_reject_once(spark, tmp_path):
 def test_raise_policy_fails_the_micro_batch(spark, tmp_path):
     source, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     land(source, 0, BATCHES[0], 0)
+    land(source, 1, BATCHES[1], 5)
 
     def publish(batch, payload):
         raise RuntimeError("made-up delivery failure for the test")
@@ -195,6 +232,7 @@ def test_empty_micro_batch_keeps_the_board(spark, tmp_path):
     land(source, 1, [], 5)
     land(source, 2, BATCHES[1], 5)
     run(spark, source, out, ckpt)
+    boards.finish_boards(spark, out, k=2)
     got = boards_by_batch(boards.read_boards(spark, out))
     assert got == {0: EXPECTED[0], 1: EXPECTED[1]}
 
