@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,17 @@ from linkpulse.functions.timecols import batch_id
 from linkpulse.operators.ranking import DEFAULT_K, prefix_top_k
 
 
+class Tracked(NamedTuple):
+    """Which posts and links count: feed languages (None for all), keywords, and what a link contains."""
+
+    languages: Iterable[str] | None = DEFAULT_LANGUAGES
+    keywords: Iterable[str] = DEFAULT_KEYWORDS
+    marker: str = LINK_MARKER
+
+
+DEFAULT_TRACKED = Tracked()
+
+
 def counted_posts(
     parsed: DataFrame,
     languages: Iterable[str] | None = DEFAULT_LANGUAGES,

@@ -93,9 +93,9 @@ def read_stored_highlights(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir.rstrip('/')}/highlights")
 
 
-def highlight_accumulation(spark: SparkSession, base_dir: str) -> DataFrame:
+def highlight_accumulation(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Every link ever received in a leaderboard payload, in first-seen order, persisted and read back."""
-    out = job_dir(spark, "highlights")
+    out = table_dir or job_dir(spark, "highlights")
     store_highlights(read_board_updates(spark, base_dir), out)
     return read_stored_highlights(spark, out)
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from linkpulse.functions.posts import OK, parse_feed, usable_posts
 from linkpulse.functions.text import DEFAULT_KEYWORDS, DEFAULT_LANGUAGES, in_languages, mentions_keyword
 from linkpulse.operators.links import (
+    DEFAULT_TRACKED,
+    Tracked,
     board_history,
     board_payloads,
     count_history,
@@ -28,6 +30,7 @@ from linkpulse.operators.links import (
     with_line,
 )
 from linkpulse.operators.ranking import DEFAULT_K, top_k
+from linkpulse.session import job_dir
 from linkpulse.sources.tables import read_feed
 
 
@@ -53,9 +56,14 @@ def feed_rejects_of(parsed: DataFrame) -> DataFrame:
     )
 
 
-def feed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quarantined feed lines: every line that is not a usable post, raw value and reason."""
-    return feed_rejects_of(parsed_feed(spark, base_dir))
+def feed_rejects(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Write every line that is not a usable post (raw value and reason) to a quarantine table, and read it back.
+
+    ``table_dir`` names the table to replace; by default each run writes a new one.
+    """
+    out = table_dir or job_dir(spark, "quarantine")
+    feed_rejects_of(parsed_feed(spark, base_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def posts_unwrapped(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,9 +103,11 @@ def feed_mentions_of(parsed: DataFrame, keep: Iterable[str] = ("line_id", "recei
     return link_mentions(counted_posts(parsed), keep=keep)
 
 
-def feed_occurrences_of(parsed: DataFrame, keep: Iterable[str] = ("line_id", "received_at")) -> DataFrame:
+def feed_occurrences_of(parsed: DataFrame, keep: Iterable[str] = ("line_id", "received_at"),
+                        tracked: Tracked = DEFAULT_TRACKED) -> DataFrame:
     """Counted link occurrences without positions (cheaper when only counts are needed)."""
-    return link_occurrences(with_line(counted_posts(parsed)), keep=keep)
+    posts = counted_posts(parsed, tracked.languages, tracked.keywords)
+    return link_occurrences(with_line(posts), keep=keep, marker=tracked.marker)
 
 
 def link_mentions_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,29 +115,30 @@ def link_mentions_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_mentions_of(parsed_feed(spark, base_dir))
 
 
-def link_counts(spark: SparkSession, base_dir: str, table_name: str | None = "link_counts") -> DataFrame:
+def link_counts(spark: SparkSession, base_dir: str, table_name: str | None = "link_counts",
+                tracked: Tracked = DEFAULT_TRACKED) -> DataFrame:
     """Mentions per link; also registered as a temporary SQL view ``table_name``."""
-    counts = mention_counts(feed_occurrences_of(parsed_feed(spark, base_dir), keep=()))
+    counts = mention_counts(feed_occurrences_of(parsed_feed(spark, base_dir), (), tracked))
     if table_name:
         counts.createOrReplaceTempView(table_name)
     return counts
 
 
-def top_links_of(parsed: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    counts = mention_counts(feed_occurrences_of(parsed, keep=()))
+def top_links_of(parsed: DataFrame, k: int = DEFAULT_K, tracked: Tracked = DEFAULT_TRACKED) -> DataFrame:
+    counts = mention_counts(feed_occurrences_of(parsed, (), tracked))
     return top_k(counts, "mentions", "url", k).select("rank", "url", "mentions")
 
 
-def top_links(spark: SparkSession, base_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """The ``k`` links mentioned most in English sports posts over the whole feed."""
-    return top_links_of(parsed_feed(spark, base_dir), k)
+def top_links(spark: SparkSession, base_dir: str, k: int = DEFAULT_K, tracked: Tracked = DEFAULT_TRACKED) -> DataFrame:
+    """The ``k`` links mentioned most over the whole feed, by default in English sports posts."""
+    return top_links_of(parsed_feed(spark, base_dir), k, tracked)
 
 
 # --- history over 5-second batches ------------------------------------------
 
 
-def count_history_of(parsed: DataFrame) -> DataFrame:
-    return count_history(feed_occurrences_of(parsed, keep=("received_at",)))
+def count_history_of(parsed: DataFrame, tracked: Tracked = DEFAULT_TRACKED) -> DataFrame:
+    return count_history(feed_occurrences_of(parsed, ("received_at",), tracked))
 
 
 def count_history_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,25 +146,28 @@ def count_history_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return count_history_of(parsed_feed(spark, base_dir))
 
 
-def leaderboard_history_of(feed: DataFrame, parsed: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    return board_history(count_history_of(parsed), feed_batches(feed), k)
+def leaderboard_history_of(feed: DataFrame, parsed: DataFrame, k: int = DEFAULT_K,
+                           tracked: Tracked = DEFAULT_TRACKED) -> DataFrame:
+    return board_history(count_history_of(parsed, tracked), feed_batches(feed), k)
 
 
-def leaderboard_history(spark: SparkSession, base_dir: str, k: int = DEFAULT_K) -> DataFrame:
+def leaderboard_history(spark: SparkSession, base_dir: str, k: int = DEFAULT_K,
+                        tracked: Tracked = DEFAULT_TRACKED) -> DataFrame:
     """Top ``k`` links by all-time total as of every 5-second batch with feed input."""
     feed = read_feed(spark, base_dir)
-    return leaderboard_history_of(feed, parse_feed(feed), k)
+    return leaderboard_history_of(feed, parse_feed(feed), k, tracked)
 
 
-def highlights(spark: SparkSession, base_dir: str, k: int = DEFAULT_K) -> DataFrame:
+def highlights(spark: SparkSession, base_dir: str, k: int = DEFAULT_K, tracked: Tracked = DEFAULT_TRACKED) -> DataFrame:
     """Every link that was ever on a board, with the batch and rank where it first appeared."""
-    return first_appearance(leaderboard_history(spark, base_dir, k))
+    return first_appearance(leaderboard_history(spark, base_dir, k, tracked))
 
 
-def leaderboard_payloads(spark: SparkSession, base_dir: str, k: int = DEFAULT_K) -> DataFrame:
+def leaderboard_payloads(spark: SparkSession, base_dir: str, k: int = DEFAULT_K,
+                         tracked: Tracked = DEFAULT_TRACKED) -> DataFrame:
     """Each batch's board as the ``{"videos": [...]}`` document the counter publishes."""
     feed = read_feed(spark, base_dir)
-    boards = leaderboard_history_of(feed, parse_feed(feed), k)
+    boards = leaderboard_history_of(feed, parse_feed(feed), k, tracked)
     return board_payloads(boards, feed_batches(feed))
 
 

@@ -70,9 +70,9 @@ def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     return t.where(F.col("status") != F.lit(OK)).select("line_id", "received_at", F.col("status").alias("reason"), "value")
 
 
-def posts_table_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def posts_table_load(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Load the feed into a day-partitioned posts table (with quarantine) and read the posts back."""
-    out = job_dir(spark, "posts")
+    out = table_dir or job_dir(spark, "posts")
     load_posts(read_feed(spark, base_dir), out)
     return read_posts_table(spark, out)
 
@@ -108,9 +108,9 @@ def read_lines_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return t.where(F.col("status") == F.lit(OK)).select("line_id", "received_at", "line")
 
 
-def feed_to_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+def feed_to_lines(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Collector job: text lines for the counter from English sports posts; bad lines quarantined."""
-    out = job_dir(spark, "lines")
+    out = table_dir or job_dir(spark, "lines")
     collect_lines(read_feed(spark, base_dir), out)
     return read_lines_table(spark, out)
 
@@ -143,9 +143,9 @@ def read_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
         F.sum("mentions").alias("mentions"), F.max("day").alias("last_day"))
 
 
-def link_totals_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+def link_totals_merge(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge each day's link counts, in date order, into a persisted all-time totals table."""
-    out = job_dir(spark, "totals")
+    out = table_dir or job_dir(spark, "totals")
     daily = daily_link_counts(feed_occurrences_of(parse_feed(read_feed(spark, base_dir)), keep=("received_at",)))
     daily = daily.checkpoint()
     days = [r["day"] for r in daily.select("day").distinct().orderBy("day").collect()]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linkpulse.functions.posts import parse_feed
 from linkpulse.functions.timecols import batch_id
-from linkpulse.operators.links import counted_posts, link_occurrences, with_line
+from linkpulse.operators.links import DEFAULT_TRACKED, Tracked, counted_posts, link_occurrences, with_line
 
 FEED_SCHEMA = "line_id bigint, received_at timestamp, value string"
 RELAY_SCHEMA = "seq bigint, received_at timestamp, line string"
@@ -30,11 +30,11 @@ def read_stream(spark: SparkSession, source_dir: str, schema: str, max_files_per
     return reader.parquet(source_dir)
 
 
-def feed_occurrences(feed: DataFrame) -> DataFrame:
+def feed_occurrences(feed: DataFrame, tracked: Tracked = DEFAULT_TRACKED) -> DataFrame:
     """``(batch_id, url)`` for every counted link occurrence of a feed, plus one
     ``BATCH_MARK`` row per input row so that batches without links are seen."""
-    parsed = parse_feed(feed)
-    occ = link_occurrences(with_line(counted_posts(parsed)), keep=("received_at",))
+    posts = counted_posts(parse_feed(feed), tracked.languages, tracked.keywords)
+    occ = link_occurrences(with_line(posts), keep=("received_at",), marker=tracked.marker)
     links = occ.select(batch_id(F.col("received_at")).alias("batch_id"), "url")
     marks = feed.select(batch_id(F.col("received_at")).alias("batch_id"), F.lit(BATCH_MARK).alias("url"))
     return links.unionByName(marks)

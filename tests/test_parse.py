@@ -5,7 +5,8 @@ import json
 import pytest
 
 from linkpulse.functions.posts import parse_feed
-from linkpulse.operators.links import link_mentions
+from linkpulse.operators.links import Tracked, link_mentions
+from linkpulse.plans.feed import feed_rejects, top_links_of
 
 # Made-up feed lines for the test, one per case: reposts, missing and null
 # fields, media variants, separators, case, non-ASCII and broken JSON.
@@ -142,3 +143,24 @@ def test_post_url_options(spark):
                                         "https://news.example/story", "short", "https://posts.example/é/status/3"]
     assert rows[0].encoded == ("https://embed.example/oembed?url=https%3A%2F%2Fposts.example%2Fa%2Fstatus%2F1"
                                "&hide_thread=true&maxwidth=400")
+
+
+def test_counts_follow_the_chosen_languages_keywords_and_marker(spark):
+    # Made-up posts for the test.
+    posts = [("en", "nba https://s.example/a"), ("es", "golf https://s.example/b https://t.example/c"), ("en", "golf https://s.example/d")]
+    feed = spark.createDataFrame(
+        [(i, '{"text":"%s","favorite_count":1,"retweet_count":0,"lang":"%s"}' % (t, x)) for i, (x, t) in enumerate(posts)],
+        "line_id long, value string").selectExpr("line_id", "timestamp_seconds(0) AS received_at", "value")
+    chosen = Tracked(languages=["es"], keywords=["golf"], marker="s.example")
+    assert [r.url for r in top_links_of(parse_feed(feed), tracked=chosen).collect()] == ["https://s.example/b"]
+    assert [r.url for r in top_links_of(parse_feed(feed)).collect()] == ["https://s.example/a"]
+
+
+def test_rejects_are_kept_in_the_given_folder(spark, tmp_path):
+    # Made-up feed lines for the test.
+    base, table = str(tmp_path), str(tmp_path / "quarantine")
+    feed = spark.createDataFrame([(1, '{"text":'), (2, '{"text":"a","favorite_count":1,"retweet_count":0}')], "line_id long, value string")
+    feed.selectExpr("line_id", "timestamp_seconds(0) AS received_at", "value").write.parquet(f"{base}/feed_lines.parquet")
+    for _ in range(2):  # a second run replaces the first one's rows
+        assert [(r.line_id, r.reason) for r in feed_rejects(spark, base, table).collect()] == [(1, "malformed")]
+    assert spark.read.parquet(table).count() == 1
