@@ -1,10 +1,12 @@
 """Personal data in texts: fixed forms, and more found from the words before them.
 
 E-mail addresses, IP addresses, card numbers and phone numbers have forms that
-expressions recognise. These are the seeds. The words before a seed, with the
-form of what follows, are a pattern; patterns whose instances are nearly all
-known identifiers are trusted, and what else they introduce is taken for an
-identifier too, which in turn supports further patterns.
+expressions recognise. These are the seeds. The words before a seed are a
+pattern. Whatever else could be an identifier of some kind, by a loose check of
+its signs and digits, is a candidate. Patterns that introduce nearly only known
+identifiers among all that could be of a kind are trusted, and the candidates
+they introduce are taken for identifiers too, which in turn supports further
+patterns.
 """
 
 from __future__ import annotations
@@ -31,7 +33,16 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # An @ between other characters, or six digits with at most one sign between each two.
 HINT = re.compile(r"[0-9@](?:(?<=[^\s@]@)(?=[^\s@])|(?<=[0-9])(?:[^\s0-9]?[0-9]){5})")
+OPENING = "(<[\"'"
 REST_OF_WORD = re.compile(r"\S*")
+# What could be of a kind, however it is written. A number may span several words; single digits after a blank are not part of it.
+LOOSE = {
+    1: re.compile(r"[0-9](?<!\w[0-9])[0-9]*(?:\.[0-9]+){3}(?![\w.]*\w)"),
+    2: re.compile(r"[0-9](?<!\w[0-9])(?:[ -]?[0-9]){11,18}(?!\w)"),
+    3: re.compile(r"[0-9](?<!\w[0-9])(?:(?:[./-]|[ ()]{1,2}(?=[0-9]{2}))?[0-9]){6,14}(?!\w)"),
+}
+COLONS = re.compile(r":[0-9A-Fa-f]{0,4}:")
+LONG_ADDRESS = re.compile(r"(?<![\w:])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])")
 SPAN = "struct<start:int,kind:int,end:int>"
 
 
@@ -66,11 +77,6 @@ def fixed_forms(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _form(value: str) -> str:
-    """Form of an identifier: runs of digits and letters shortened to one sign each."""
-    return re.sub(r"[A-Za-z0-9]+", lambda m: "9" if m[0].isdigit() else "a" if m[0].isalpha() else "x", value)[:40]
-
-
 def _hinted_words(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of words with an @ or six digits, closing marks left out; each word is read once."""
     done = 0
@@ -82,43 +88,58 @@ def _hinted_words(text: str) -> Iterator[tuple[int, int]]:
         yield start, start + len(text[start:done].rstrip(".,;:!?)\"'"))
 
 
+def _loose_forms(text: str) -> Iterator[list[tuple[int, int, int]]]:
+    """``start, kind, end`` of all that could be an identifier, in order within each list."""
+    if "@" in text:
+        words = ((b - len(text[a:b].lstrip(OPENING)), a + len(text[a:b].rstrip(">]"))) for a, b in _hinted_words(text))
+        yield [(a, 0, b) for a, b in words if "@" in text[a:b]]
+    for kind, form in LOOSE.items():
+        found = []
+        for m in form.finditer(text):
+            start = m.start()
+            while kind == 3 and start and text[start - 1] in "+(" and m.start() - start < 2:
+                start -= 1
+            found.append((start, kind, m.end()))
+        yield found
+    if COLONS.search(text):
+        yield [(m.start(), 1, m.end()) for m in LONG_ADDRESS.finditer(text)
+               if len(m[0]) > 2 and ("::" in m[0] or m[0].count(":") == 7)]
+
+
 def _mentions(text: str, known: list[tuple[int, int, int]]) -> Iterator[dict]:
-    """Known identifiers, and other words that could be one, with the patterns that introduce them."""
-    others, at = [], 0
-    for start, end in _hinted_words(text):
-        while at < len(known) and known[at][2] <= start:
-            at += 1
-        if at == len(known) or known[at][0] >= end:
-            others.append((start, -1, end))
-    for start, kind, end in [*known, *others]:
-        before = text[max(0, start - 60):start].lower().split()[-2:]
-        form = _form(text[start:end])
-        yield {"start": start, "kind": kind, "end": end, "value": text[start:end][:100],
-               "patterns": [f"{' '.join(before[-n:])} {form}" for n in (1, 2) if len(before) >= n]}
+    """Known identifiers, and what else could be one, with the words that introduce them."""
+    others = []
+    for found in _loose_forms(text):
+        at = 0
+        for start, kind, end in found:
+            while at < len(known) and known[at][2] <= start:
+                at += 1
+            if at == len(known) or known[at][0] >= end:
+                others.append((start, kind, end))
+    for i, (start, kind, end) in enumerate([*known, *others]):
+        before = text[max(0, start - 60):start].rstrip(OPENING).lower().split()[-2:]
+        yield {"start": start, "kind": kind, "end": end, "known": i < len(known), "value": text[start:end][:100],
+               "patterns": [" ".join(before[-n:]) for n in (1, 2) if len(before) >= n]}
 
 
 def trusted_patterns(mentions: DataFrame) -> DataFrame:
-    """``pattern, kind`` of the patterns that introduce known identifiers of one kind nearly always.
+    """``pattern, kind``: words that introduce known identifiers nearly always, among all that could be of this kind.
 
     Patterns and values form a graph; trust passes along it for a few rounds.
     Each value counts once for a pattern, however often it is repeated.
     """
-    links = staged(mentions.select(F.explode("patterns").alias("pattern"), "value", "kind").groupBy("pattern", "value")
-                   .agg(F.max("kind").alias("kind")), "pattern_values")
+    links = staged(mentions.select(F.explode("patterns").alias("pattern"), "kind", "value", "known")
+                   .groupBy("pattern", "kind", "value").agg(F.max("known").alias("known")), "pattern_values")
     for _ in range(ROUNDS):
-        kinds = links.groupBy("pattern", "kind").agg(F.count("*").alias("n"))
-        totals = kinds.groupBy("pattern").agg(F.sum("n").alias("total"), F.max(
-            F.when(F.col("kind") >= 0, F.struct("n", "kind"))).alias("best"))
-        trusted = totals.where((F.col("best.n") >= LEAST_KNOWN) & (F.col("best.n") >= TRUSTED * F.col("total"))).select(
-            "pattern", F.col("best.kind").alias("trusted"))
+        counts = links.groupBy("pattern", "kind").agg(F.count_if("known").alias("n"), F.count("*").alias("total"))
+        trusted = counts.where((F.col("n") >= LEAST_KNOWN) & (F.col("n") >= TRUSTED * F.col("total"))).select("pattern", "kind")
         trusted = broadcast_if_small(trusted, "trusted_patterns")
-        found = links.where("kind < 0").join(trusted, "pattern").groupBy("value").agg(F.max("trusted").alias("found"))
-        found = broadcast_if_small(found, "found_values")
+        found = links.where("not known").join(trusted, ["pattern", "kind"]).select("kind", "value").distinct()
+        found = broadcast_if_small(found.withColumn("found", F.lit(True)), "found_values")
         if found.isEmpty():
             break
-        links = staged(links.join(found, "value", "left").select(
-            "pattern", "value", F.when(F.col("kind") < 0, F.coalesce("found", "kind")).otherwise(F.col("kind")).alias("kind")),
-            "pattern_values")
+        links = staged(links.join(found, ["kind", "value"], "left").select(
+            "pattern", "kind", "value", (F.col("known") | F.coalesce("found", F.lit(False))).alias("known")), "pattern_values")
     return trusted
 
 
@@ -143,16 +164,17 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                 ["doc_id", "fixed", "mentions", "row"])
 
     span = pa.list_(pa.struct([(n, pa.int32()) for n in ("start", "kind", "end")]))
-    mention = pa.list_(pa.struct([*[(n, pa.int32()) for n in ("start", "kind", "end")], ("value", pa.string()),
-                                  ("patterns", pa.list_(pa.string()))]))
+    mention = pa.list_(pa.struct([*[(n, pa.int32()) for n in ("start", "kind", "end")], ("known", pa.bool_()),
+                                  ("value", pa.string()), ("patterns", pa.list_(pa.string()))]))
     given = docs.select(F.struct("*").alias("row"))
     kind = {"doc_id": docs.schema["doc_id"].dataType.simpleString(), "row": given.schema["row"].dataType.simpleString()}
     scanned = staged(given.mapInArrow(
-        scan, f"doc_id {kind['doc_id']}, fixed array<{SPAN}>, mentions array<struct<start:int,kind:int,end:int,value:string,"
-              f"patterns:array<string>>>, row {kind['row']}"), "personal_data")
+        scan, f"doc_id {kind['doc_id']}, fixed array<{SPAN}>, mentions array<struct<start:int,kind:int,end:int,known:boolean,"
+              f"value:string,patterns:array<string>>>, row {kind['row']}"), "personal_data")
     mentions = scanned.select("doc_id", F.inline("mentions"))
-    unknown = mentions.where("kind < 0").select("doc_id", "start", "end", F.explode("patterns").alias("pattern"))
-    more = unknown.join(trusted_patterns(mentions), "pattern").groupBy("doc_id", "start", "end").agg(F.max("trusted").alias("kind"))
+    unknown = mentions.where("not known").select("doc_id", "start", "kind", "end", F.explode("patterns").alias("pattern"))
+    more = unknown.join(trusted_patterns(mentions), ["pattern", "kind"]).groupBy("doc_id", "start").agg(
+        F.max(F.struct("end", "kind")).alias("longest")).select("doc_id", "start", "longest.*")
     more = broadcast_if_small(more.groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "kind", "end")).alias("more")), "found_spans")
     return scanned.join(more, "doc_id", "left").select(

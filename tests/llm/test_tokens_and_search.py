@@ -83,6 +83,20 @@ def test_contexts_reveal_identifiers(documents):
     got = {r.doc_id: r for r in rows.collect()}
     assert got[0].text == "please call me on [phone] today" and KINDS[got[0].spans[0]["kind"]] == "phone"
     assert got[21].text is None and got[22].text == "no data"
+    assert got[20].text == "please call me on [phone] today" and got[32].text == "x on [phone] y"
+
+
+def test_contexts_reveal_other_forms(documents):
+    # Made-up contact data: the last text of each kind is written in a way that only its context explains.
+    texts = [f"please call me on +44 20 7946 09{i:02d} today" for i in range(20)] + ["please call me on (020) 7946 0958 today"]
+    texts += [f"mail to user{i}@example.com now" for i in range(20)] + ["mail to <root@localhost> now"]
+    texts += [f"server at 192.0.2.{i} is up" for i in range(20)] + ["server at 2001:db8::17 is up"]
+    texts += ["ordered 020 7946 0958 pieces", "see note@home or 12:30:45"]
+    masked = redact(find_personal_data(documents(texts))).select("row.doc_id", "masked")
+    got = dict(map(tuple, masked.collect()))
+    assert [got[i] for i in (20, 41, 62)] == [
+        "please call me on [phone] today", "mail to <[email]> now", "server at [ip] is up"]
+    assert [got[i] for i in (63, 64)] == texts[63:]
 
 
 def test_toxic_words_are_learned(spark, documents):
