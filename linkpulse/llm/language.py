@@ -93,7 +93,7 @@ def train(docs: DataFrame, sample: int = SAMPLE_TEXTS, clusters: int = CLUSTERS)
         return pd.DataFrame({"lang": texts["lang"].iloc[0], "centre": [c.astype("<f4").tobytes() for c in centres],
                              "reach": [float(cosine[own == i, i].min()) if (own == i).any() else 1.0 for i in range(len(centres))]})
 
-    total = known.groupBy("lang").agg(F.count("*").alias("n"))
+    total = known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n"))  # copies add no text to learn from
     some = known.join(F.broadcast(total), "lang").where(  # one row per language
         F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.lit(sample) / F.col("n") * (1 << 40)).select("text", "lang").distinct()
     rows = some.groupBy("lang").applyInPandas(cluster, "lang string, centre binary, reach double").orderBy("lang", "reach").collect()

@@ -131,6 +131,16 @@ def test_languages(spark):
     assert (got[90].lang, got[90].score, got[91].nearest) == ("und", 0, "und")
 
 
+def test_copies_leave_a_language_its_texts(spark):
+    rnd = random.Random(8)
+    words = {"aa": ["the", "with", "thing"], "bb": ["und", "sicher", "zwar"]}
+    rows = [(i, " ".join(rnd.choices(words[k], k=12)), k) for i, k in enumerate(["aa", "bb"] * 20)]
+    docs = spark.createDataFrame(rows + [(i, "with the thing", "aa") for i in range(40, 8000)], "doc_id long, text string, lang string")
+    centres = language.train(docs, sample=20)
+    assert set(centres.langs) == {"aa", "bb"}
+    assert centres.langs.count("aa") == language.CLUSTERS
+
+
 def test_addresses(spark):
     assert url_filter.likeliest_split("freebets", {"free": 9, "bets": 5, "freeb": 1}, 100) == ["free", "bets"]
     urls = ["http://A.example.com/en/x?q", "https://www.example.com/en/", "ftp://b.net/fr/1", "nothing", None, "http://com", "x://com/", "http://b.org/fr/1"]
