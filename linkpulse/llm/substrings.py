@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkpulse.llm.runs import run_starts, whole_runs
-from linkpulse.llm.staging import staged
+from linkpulse.llm.staging import broadcast_if_small, staged
 from linkpulse.llm.words import gather, split_words, text_slices, window_hashes, word_hashes
 
 GROUP_WORDS = 8
-BUCKET_ROWS = 20_000   # strings sorted together, about 100 MB of windows; more are counted by hash
+BUCKET_ROWS = 280_000   # windows sorted together, about 100 MB; more are counted by hash
 
 
 def minimiser_runs(docs: DataFrame, window: int) -> DataFrame:
@@ -126,6 +126,7 @@ def _counted(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame:
     each = docs.join(runs, "doc_id", "left").select("doc_id", "text", "common").mapInArrow(
         windows, f"minimiser bigint, hash bigint, doc_id {key}, start int")
     repeated = each.groupBy("minimiser", "hash").agg(F.count("*").alias("times")).where("times > 1")
+    repeated = broadcast_if_small(repeated.drop("times"), "repeated_windows")  # one window may make up most rows
     return each.join(repeated, ["minimiser", "hash"]).select("doc_id", "start", (F.col("start") + window).alias("end"))
 
 
@@ -143,9 +144,9 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     runs = staged(minimiser_runs(docs, window), "minimiser_runs")
-    times = runs.groupBy("minimiser").agg(F.sum("places").alias("places"), F.count("*").alias("times")).where("places > 1").drop("places")
+    times = runs.groupBy("minimiser").agg(F.sum("places").alias("places"), F.sum("n").alias("windows")).where("places > 1").drop("places")
     run = F.struct("start", "n", "minimiser")
-    common = F.col("times") > BUCKET_ROWS
+    common = F.col("windows") > BUCKET_ROWS
     lists = staged(runs.join(times, "minimiser").groupBy("doc_id").agg(
         F.collect_set(F.when(~common, run)).alias("runs"), F.collect_set(F.when(common, run)).alias("common")), "repeated_runs")
     none = F.size("runs") == 0, F.size("common") == 0

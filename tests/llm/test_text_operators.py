@@ -78,6 +78,18 @@ def test_repeated_passages(spark, documents, monkeypatch, bucket):
         assert got[i].text == " ".join(w for j, w in enumerate(own) if j not in gone)
 
 
+def test_buckets_are_limited_by_their_windows(documents, monkeypatch):
+    # Made-up texts of one repeated word: few strings, but hundreds of windows in each.
+    sorted_runs, bucketed = [], substrings._bucketed
+    monkeypatch.setattr(substrings, "BUCKET_ROWS", 100)
+    monkeypatch.setattr(substrings, "_bucketed", lambda docs, runs, window: sorted_runs.append(runs) or bucketed(docs, runs, window))
+    shared = prose(random.Random(7), 12)
+    got = {r.doc_id: r for r in remove_repeats(documents(["no " * 300, "no " * 200 + "end", shared, shared]), window=10).collect()}
+    assert [(got[i].n_words, got[i].n_removed) for i in range(4)] == [(300, 300), (201, 200), (12, 12), (12, 12)]
+    windows = sorted_runs[0].selectExpr("inline(runs)").groupBy("minimiser").sum("n").collect()
+    assert windows and max(r[1] for r in windows) <= 100
+
+
 def fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:
