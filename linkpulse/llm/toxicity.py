@@ -1,8 +1,8 @@
 """Toxic spans and document scores by a linear-chain conditional random field.
 
 Documents are labelled as a whole, so token labels come first: words and word
-beginnings that occur in several settings in toxic documents, but hardly in
-others, mark toxic tokens. The field then learns from these labelled tokens, with weights
+beginnings that occur in more toxic documents than chance explains, but hardly
+in others, mark toxic tokens. The field then learns from these labelled tokens, with weights
 for words, their beginnings and the step from one label to the next. Forward and
 backward passes give each word's probability of being toxic; a document
 scores as high as its worst word.
@@ -26,8 +26,7 @@ from linkpulse.llm.words import MARKS, Words, gather, mix, rows_with_text, split
 SAMPLE_DOCUMENTS = 800   # toxic ones, and twice as many others
 BEGINNINGS = (4, 5)       # bytes
 RARE_IN_CLEAN = 0.02      # documents without the label may hold a toxic word this often, compared with those with it
-LEAST_SETTINGS = 4        # different words before a toxic one; copies of a document add none
-SETTINGS_SHARE = 0.03     # and this many for each toxic document of the sample
+CHANCE = 0.05             # that any harmless word of the sample passes for a toxic one
 SEGMENT_WORDS = 50
 ROUNDS = 40
 
@@ -82,26 +81,39 @@ def _odds(emit: np.ndarray, first: np.ndarray, steps: np.ndarray) -> tuple[np.nd
 
 
 def _toxic_features(features: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Features that follow several different words in toxic documents and are absent from nearly all clean ones."""
+    """Features that are in significantly many toxic documents and absent from nearly all clean ones.
+
+    Toxic documents with the same words on both sides of a feature count once
+    for it, so near copies add little. The test bounds the binomial tail, and
+    allows for the number of features frequent enough to pass it at all.
+    """
     names, index = np.unique(features, return_inverse=True)
     index = index.reshape(features.shape)
     n = len(names)
     pairs = np.unique(doc[:, None] * n + index)
     bad = toxic[pairs // n]
-    clean = np.bincount(pairs[~bad] % n, minlength=n) / max(1, (~toxic).sum())
-    share = np.bincount(pairs[bad] % n, minlength=n) / max(1, toxic.sum())
+    expected = bad.mean()
+    if expected in (0, 1):
+        return names[:0]
+    clean, found = np.bincount(pairs[~bad] % n, minlength=n), np.bincount(pairs[bad] % n, minlength=n)
+    rare = clean / max(1, (~toxic).sum()) <= RARE_IN_CLEAN * found / max(1, toxic.sum())
     rows = np.flatnonzero(toxic[doc])
-    before = mix(features[rows - 1, :1]) ^ names[index[rows]]
-    _, first = np.unique(before, return_index=True)
-    settings = np.bincount(index[rows].ravel()[first], minlength=n)
-    return names[(settings >= max(LEAST_SETTINGS, SETTINGS_SHARE * toxic.sum())) & (clean <= RARE_IN_CLEAN * share)]
+    around = mix(features[rows - 1, :1] + mix(features[(rows + 1) % len(doc), :1])) ^ names[index[rows]]
+    _, first = np.unique(around, return_index=True)
+    found = np.minimum(found, np.bincount(index[rows].ravel()[first], minlength=n))
+    total = np.maximum(found + clean, 1)
+    share = np.clip(found / total, 1e-12, 1 - 1e-12)
+    surprise = total * (share * np.log(share / expected) + (1 - share) * np.log((1 - share) / (1 - expected)))
+    most = -np.log(expected) * np.sort(total)[::-1]
+    tests = max(1, np.count_nonzero(most >= np.log(np.arange(1, n + 1) / CHANCE)))
+    return names[rare & (share > expected) & (surprise >= np.log(tests / CHANCE))]
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Field:
     """Learn from about ``sample`` toxic documents and twice as many others, picked by hashed ``doc_id``.
 
     ``labels`` needs ``doc_id`` and ``toxic`` (1 or 0; other values are left
-    out). Without a toxic document, nothing is toxic.
+    out). Without a toxic document, or without another one, nothing is toxic.
     """
     key = labels.select("doc_id", "toxic")
     some = hashed_sample(key.where("toxic = 1"), F.col("doc_id"), sample).union(

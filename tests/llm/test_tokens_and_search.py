@@ -121,6 +121,21 @@ def test_toxic_words_are_learned(spark, documents):
     assert toxicity.tag(docs, none).where("score >= 0.5").count() == 0
 
 
+def test_rare_toxic_words_are_learned(spark, documents):
+    # Made-up insults in made-up prose: one of them is rare and always follows the same word.
+    rnd = random.Random(7)
+    texts = []
+    for i in range(1800):
+        words = rnd.choices(["you", *(f"w{j}" for j in range(60))], k=20)
+        if i < 600:
+            words[rnd.randrange(20)] = "you blarg" if i % 30 == 0 else "grunk"
+        texts.append(" ".join(words))
+    labels = spark.createDataFrame([(i, int(i < 600)) for i in range(1800)], "doc_id long, toxic int")
+    field = toxicity.train(documents(texts), labels)
+    new = documents(["w1 w2 you blarg w3", "w1 w2 grunk", "w4 you w5"])
+    assert [r.score >= 0.5 for r in toxicity.tag(new, field).orderBy("doc_id").collect()] == [True, True, False]
+
+
 def test_languages(spark):
     rnd = random.Random(8)
     words = {"aa": ["the", "with", "thing"], "bb": ["und", "sicher", "zwar"]}
