@@ -13,7 +13,7 @@ from linkpulse.llm import toxicity
 from linkpulse.llm.contamination import contamination
 from linkpulse.llm.packing import pack
 from linkpulse.llm.personal_data import find_personal_data, redact
-from linkpulse.llm.simhash import near_duplicates
+from linkpulse.llm.simhash import first_of_near_duplicates
 from linkpulse.llm.staging import broadcast_if_small, staged
 from linkpulse.llm.tokens import read_tokenizer
 from linkpulse.sources.tables import read_table
@@ -26,15 +26,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    first = near_duplicates(docs).where("doc_id = component").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near duplicates: the one with the smallest id, or any if none has an id."""
+    return first_of_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more repeats benchmark passages."""
-    found = contamination(docs, read_table(spark, base_dir, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(broadcast_if_small(found, "contaminated"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents of which a twentieth or more repeats benchmark passages.
+
+    Each text is judged by itself, under its hash, since ids may be missing or shared.
+    """
+    key = F.xxhash64("text")
+    found = contamination(docs.select(key.alias("doc_id"), "text"), read_table(spark, base_dir, "benchmark")) \
+        .where("contaminated").select(F.col("doc_id").alias("text_key"))
+    return docs.join(broadcast_if_small(found, "contaminated"), key == F.col("text_key"), "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -146,8 +146,8 @@ def trusted_patterns(mentions: DataFrame) -> DataFrame:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id, fixed, spans, row`` of every whole text.
 
-    ``docs`` needs ``doc_id``, unique to each text, and ``text``; ``row`` has all
-    columns as given. ``fixed`` lists what has one of the fixed forms, ``spans`` that
+    ``docs`` needs ``doc_id``, which may be null or shared, and ``text``; ``row`` has
+    all columns as given. ``fixed`` lists what has one of the fixed forms, ``spans`` that
     and what trusted patterns add: ``start``, ``kind`` (its place in ``KINDS``) and ``end``
     in code points, by start. Forms of different kinds may overlap. A null text
     counts as empty.
@@ -170,14 +170,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     kind = {"doc_id": docs.schema["doc_id"].dataType.simpleString(), "row": given.schema["row"].dataType.simpleString()}
     scanned = staged(given.mapInArrow(
         scan, f"doc_id {kind['doc_id']}, fixed array<{SPAN}>, mentions array<struct<start:int,kind:int,end:int,known:boolean,"
-              f"value:string,patterns:array<string>>>, row {kind['row']}"), "personal_data")
-    mentions = scanned.select("doc_id", F.inline("mentions"))
-    unknown = mentions.where("not known").select("doc_id", "start", "kind", "end", F.explode("patterns").alias("pattern"))
-    more = unknown.join(trusted_patterns(mentions), ["pattern", "kind"]).groupBy("doc_id", "start").agg(
-        F.max(F.struct("end", "kind")).alias("longest")).select("doc_id", "start", "longest.*")
-    more = broadcast_if_small(more.groupBy("doc_id").agg(
+              f"value:string,patterns:array<string>>>, row {kind['row']}")
+        .withColumn("line", F.monotonically_increasing_id()), "personal_data")
+    mentions = scanned.select("line", F.inline("mentions"))
+    unknown = mentions.where("not known").select("line", "start", "kind", "end", F.explode("patterns").alias("pattern"))
+    more = unknown.join(trusted_patterns(mentions), ["pattern", "kind"]).groupBy("line", "start").agg(
+        F.max(F.struct("end", "kind")).alias("longest")).select("line", "start", "longest.*")
+    more = broadcast_if_small(more.groupBy("line").agg(
         F.collect_list(F.struct("start", "kind", "end")).alias("more")), "found_spans")
-    return scanned.join(more, "doc_id", "left").select(
+    return scanned.join(more, "line", "left").select(
         "doc_id", "fixed", F.array_sort(F.concat("fixed", F.coalesce("more", F.array().cast(f"array<{SPAN}>")))).alias("spans"), "row")
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from linkpulse.llm.components import connected_components
 from linkpulse.llm.runs import run_starts, whole_runs
 from linkpulse.llm.staging import staged
-from linkpulse.llm.words import gather, text_slices
+from linkpulse.llm.words import gather, rows_with_text, text_slices
 
 # Every three of the eight positions lie in exactly one group, and the positions outside a group are a group too.
 # Hence the group around the three positions that may differ has its counterpart among the other five.
@@ -48,16 +48,19 @@ def simhash(text: str | None, shingle: int) -> int:
     return int(np.packbits(2 * ones > len(last)).view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id, fingerprint`` (64 bits as a bigint) of every whole text."""
+def fingerprints(docs: DataFrame, shingle: int = 3, whole: bool = False) -> DataFrame:
+    """``doc_id, fingerprint`` (64 bits as a bigint) of every whole text; if ``whole``, also ``row`` with all columns as given."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+        for rows in text_slices(rows_with_text(batches) if whole else batches):
             values = [simhash(t, shingle) for t in rows.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(values, pa.int64())],
-                                             ["doc_id", "fingerprint"])
+            columns = {"doc_id": rows.column("doc_id"), "fingerprint": pa.array(values, pa.int64())}
+            if whole:
+                columns["row"] = rows.column("row")
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(compute, f"doc_id {key}, fingerprint bigint")
+    given = docs.select(F.struct("*").alias("row")) if whole else docs.select("doc_id", "text")
+    row = f", row {given.schema['row'].dataType.simpleString()}" if whole else ""
+    return given.mapInArrow(compute, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fingerprint bigint{row}")
 
 
 def _linked(nodes: DataFrame, bits: int) -> DataFrame:
@@ -128,3 +131,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFra
     reached = connected_components(_linked(nodes, bits))
     groups = nodes.join(reached, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component"))
     return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component")
+
+
+def first_of_near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFrame:
+    """One row, with all columns as given, of each group that :func:`near_duplicates` would form.
+
+    It is the one with the smallest ``doc_id``. Rows may share a ``doc_id`` or
+    have none; those without one come last, and of equal ones any single row stays.
+    """
+    marked = staged(fingerprints(docs, shingle, whole=True).withColumn("line", F.monotonically_increasing_id()), "simhash_rows")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line")
+    nodes = marked.groupBy("fingerprint").agg(F.min("line").alias("node"), F.min(order).alias("first"))
+    reached = connected_components(_linked(nodes.select("node", "fingerprint"), bits))
+    first = nodes.join(reached, "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first"))
+    return marked.join(first.select("first.line"), "line", "left_semi").select("row.*")
