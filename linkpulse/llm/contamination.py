@@ -80,16 +80,21 @@ def candidates(index: DataFrame, terms: DataFrame, window: int, slack: int = 0)
     """``doc_id, item, place`` where the rarest terms of some window of an item line up.
 
     ``place`` is the position in the document at which the item's first word
-    would be. With ``slack``, terms may be up to that many words off.
+    would be. With ``slack``, terms may be up to that many words off, words that no
+    document has are passed over, and one term more is looked up, of which any
+    one may be missing.
     """
+    most = RAREST + (slack > 0)
+    there = F.filter("w", lambda t: t["df"] > 0)
+    enough = F.size(there) >= (F.least(F.size("w"), F.lit(RAREST)) if slack else F.size("w"))
     counts = index.where("term is not null").groupBy("term").agg(F.sum(F.size("positions")).alias("df"))
     ahead = Window.partitionBy("item").orderBy("i").rowsBetween(0, window - 1)
     rarest = broadcast_if_small(
         terms.join(counts, "term", "left").withColumn("w", F.collect_list(F.struct(F.coalesce("df", F.lit(0)).alias("df"),
                                                                                    "i", "term")).over(ahead))
-        .where((F.size("w") == F.least("n", F.lit(window))) & (F.array_min("w")["df"] > 0))
-        .select("item", F.slice(F.array_sort("w"), 1, RAREST).alias("w")).distinct()
-        .select("item", F.xxhash64("w").alias("lists"), F.size("w").alias("needed"), F.inline("w"))
+        .where((F.size("w") == F.least("n", F.lit(window))) & enough)
+        .select("item", F.slice(F.array_sort(there), 1, most).alias("w")).distinct()
+        .select("item", F.xxhash64("w").alias("lists"), F.least(F.size("w"), F.lit(RAREST)).alias("needed"), F.inline("w"))
         .select("item", "lists", "needed", "i", "term"), "rarest_terms")
     found = index.join(rarest, "term").select("doc_id", "item", "lists", "needed", "i", F.explode("positions").alias("p"))
     place = F.col("p") - F.col("i")
@@ -100,7 +105,7 @@ def candidates(index: DataFrame, terms: DataFrame, window: int, slack: int = 0)
         found = found.withColumn("near", F.explode(F.array(box, box + 1)))
     return found.groupBy("doc_id", "item", "lists", "needed", "near").agg(
         F.count_distinct("i").alias("lines"), F.min(place).alias("place")) \
-        .where("lines = needed").select("doc_id", "item", "place").distinct()
+        .where("lines >= needed").select("doc_id", "item", "place").distinct()
 
 
 def phrase_hits(index: DataFrame, terms: DataFrame, window: int) -> DataFrame:
@@ -118,8 +123,8 @@ def phrase_hits(index: DataFrame, terms: DataFrame, window: int) -> DataFrame:
 def near_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13, slack: int = 3) -> DataFrame:
     """``doc_id, item_id, position``: places where the rarest terms of a window stand close together.
 
-    Each of a window's rarest terms is at most ``slack`` words off its place, so
-    passages with a few words put in, left out or changed are found as well.
+    All but one of a window's rarest terms are at most ``slack`` words off their places,
+    so passages with a few words put in, left out or changed are found as well.
     """
     terms = staged(benchmark_terms(benchmark), "benchmark_terms")
     found = candidates(build_index(docs, terms), terms, window, slack)

@@ -63,6 +63,14 @@ def test_passages_with_a_word_put_in_are_near(spark, documents):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, "7"), (1, "7")}
 
 
+@pytest.mark.parametrize("elsewhere", ["unrelated words", "zeta alone"])
+def test_passages_with_a_changed_word_are_near(spark, documents, elsewhere):
+    item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu"
+    found = near_matches(documents([item.replace("zeta", "other"), elsewhere, "alpha nu kappa"]),
+                         spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, "7")}
+
+
 @pytest.mark.parametrize("bucket", [20_000, 2])
 def test_repeated_passages(spark, documents, monkeypatch, bucket):
     monkeypatch.setattr(substrings, "BUCKET_ROWS", bucket)
