@@ -17,17 +17,19 @@ Each line gets a ``status``, the first that applies:
 * ``ok``            - a usable post.
 
 The line is parsed once into a VARIANT (which keeps "missing" and "JSON null"
-apart and rejects repeated keys). The parse is emitted through a generator so
-that Catalyst cannot inline it into every later filter and projection: pushed
-filters stay above the generator and the JSON is decoded exactly once per row.
+apart and rejects repeated keys). The parse and the fields read from it are
+emitted through generators, so that Catalyst cannot copy them into every later
+filter and projection: each is computed once per row, and only those a job names.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkpulse.functions.jsondoc import is_whole, with_document
+from linkpulse.functions.jsondoc import as_string, built_once, is_whole, kind, with_document
 
 OK = "ok"
 MALFORMED = "malformed"
@@ -51,6 +53,9 @@ POST_COLUMNS = (
     "video_url",
 )
 
+# What link counting needs besides the status.
+LINE_FIELDS = ("lang", "text", "video_url")
+
 _WRAPPED = "_doc"
 # Largest epoch-millisecond value whose microseconds fit a 64-bit timestamp.
 MAX_EPOCH_MS = (2**63 - 1) // 1000
@@ -61,88 +66,58 @@ def _get(path: str) -> Column:
     return F.try_variant_get(F.col(_WRAPPED), path, "variant")
 
 
-def _as_string(v: Column) -> Column:
-    """The variant's text when it holds a JSON string, else NULL."""
-    return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
+def _effective(field: str) -> Column:
+    """Variant of the effective post's ``field``."""
+    return F.when(F.col("is_repost"), _get(f"$[0].retweeted_status.{field}")).otherwise(_get(f"$[0].{field}"))
 
 
 def _as_long(v: Column) -> Column:
     """The variant's value when it holds a JSON integer that fits 64 bits, else NULL."""
-    return F.when(F.schema_of_variant(v) == F.lit("BIGINT"), F.try_variant_get(v, "$", "bigint"))
+    return F.when(kind(v) == F.lit("BIGINT"), F.try_variant_get(v, "$", "bigint"))
+
+
+def _created_ms(text: Column) -> Column:
+    """Trusted only as decimal digits whose instant fits a timestamp (its microseconds fit 64 bits)."""
+    ms = text.try_cast("bigint")
+    return F.when(text.rlike(r"\A[0-9]+\z") & (ms <= F.lit(MAX_EPOCH_MS)), ms)
 
 
-def parse_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add the post columns of :data:`POST_COLUMNS` to every feed row.
+def parse_feed(feed: DataFrame, value_col: str = "value", fields: Iterable[str] = POST_COLUMNS) -> DataFrame:
+    """Add ``status`` and the chosen ``fields`` of :data:`POST_COLUMNS` to every feed row.
 
     All input columns pass through unchanged. Columns other than ``status``
     are filled for every row where they can be read, whatever the status;
-    callers keep ``status == 'ok'`` for usable posts.
+    callers keep ``status == 'ok'`` for usable posts. Fields that a job does
+    not name are not read from the line, so name only what it needs.
     """
-    base = with_document(feed, value_col, _WRAPPED)
-    whole_expr = is_whole(_WRAPPED, value_col)
-    rs = _get("$[0].retweeted_status")
-    # Decided once per row in its own projection, then referenced by every field.
-    base = base.select(
-        "*",
-        whole_expr.alias("_whole"),
-        F.coalesce(whole_expr & F.schema_of_variant(rs).like("OBJECT<_%>"), F.lit(False)).alias("_repost"),
-    )
-    whole = F.col("_whole")
-    is_repost = F.col("_repost")
-
-    def eff(path: str) -> Column:
-        """Variant of the effective post at ``path`` (a ``.field`` suffix)."""
-        return F.when(is_repost, _get(f"$[0].retweeted_status{path}")).otherwise(_get(f"$[0]{path}"))
-
-    text_v = eff(".text")
-    fav_v = eff(".favorite_count")
-    rt_v = eff(".retweet_count")
-    video_v = eff(".extended_entities.media[0].url")
-    photo_v = eff(".entities.media[0].url")
-
-    status = (
-        F.when(~whole, F.lit(MALFORMED))
-        .when(text_v.isNull() | fav_v.isNull() | rt_v.isNull(), F.lit(MISSING_FIELD))
-        .when(F.schema_of_variant(text_v) != F.lit("STRING"), F.lit(BAD_TYPE))
-        .when(video_v.isNotNull() & (F.schema_of_variant(video_v) != F.lit("STRING")), F.lit(BAD_TYPE))
-        .otherwise(F.lit(OK))
-    )
-    ts_text = _as_string(_get("$[0].timestamp_ms"))
-
-    out = base.select(
-        *[F.col(c) for c in feed.columns],
-        status.alias("status"),
-        _as_long(_get("$[0].id")).alias("post_id"),
-        is_repost.alias("is_repost"),
-        _as_string(_get("$[0].lang")).alias("lang"),
-        _as_long(_get("$[0].user.id")).alias("user_id"),
-        ts_text.alias("_ts"),
-        F.when(is_repost, _as_long(_get("$[0].retweeted_status.id"))).alias("original_id"),
-        _as_string(text_v).alias("text"),
-        _as_long(fav_v).alias("favorite_count"),
-        _as_long(rt_v).alias("retweet_count"),
-        _as_string(photo_v).alias("photo_url"),
-        _as_string(video_v).alias("video_url"),
-    )
-    # Creation time is trusted only when timestamp_ms is a string of decimal
-    # digits whose instant fits a timestamp (its microseconds fit 64 bits).
-    as_ms = F.expr("try_cast(_ts AS BIGINT)")
-    created = F.when(F.col("_ts").rlike(r"\A[0-9]+\z") & (as_ms <= F.lit(MAX_EPOCH_MS)), as_ms)
-    cols = [F.col(c) for c in feed.columns] + [
-        F.col("status"),
-        F.col("post_id"),
-        F.col("is_repost"),
-        F.col("lang"),
-        F.col("user_id"),
-        created.alias("created_ms"),
-        F.col("original_id"),
-        F.col("text"),
-        F.col("favorite_count"),
-        F.col("retweet_count"),
-        F.col("photo_url"),
-        F.col("video_url"),
-    ]
-    return out.select(*cols)
+    wanted = [c for c in POST_COLUMNS if c == "status" or c in set(fields)]
+    whole = is_whole(_WRAPPED, value_col)
+    wrapper = F.size(F.try_variant_get(_get("$[0].retweeted_status"), "$", "map<string,variant>")) > 0
+    base = built_once(with_document(feed, value_col, _WRAPPED),
+                      whole.alias("_whole"), (whole & F.coalesce(wrapper, F.lit(False))).alias("is_repost"))
+    base = built_once(base, _effective("text").alias("_text"), _effective("favorite_count").alias("_favorites"),
+                      _effective("retweet_count").alias("_reposts"),
+                      _effective("extended_entities.media[0].url").alias("_video"))
+    text, favorites, reposts, video = (F.col(c) for c in ("_text", "_favorites", "_reposts", "_video"))
+    built = {
+        "status": F.when(~F.col("_whole"), F.lit(MALFORMED))
+        .when(text.isNull() | favorites.isNull() | reposts.isNull(), F.lit(MISSING_FIELD))
+        .when((kind(text) != F.lit("STRING")) | (video.isNotNull() & (kind(video) != F.lit("STRING"))), F.lit(BAD_TYPE))
+        .otherwise(F.lit(OK)),
+        "post_id": _as_long(_get("$[0].id")),
+        "is_repost": F.col("is_repost"),
+        "lang": as_string(_get("$[0].lang")),
+        "user_id": _as_long(_get("$[0].user.id")),
+        "created_ms": _created_ms(as_string(_get("$[0].timestamp_ms"))),
+        "original_id": F.when(F.col("is_repost"), _as_long(_get("$[0].retweeted_status.id"))),
+        "text": as_string(text),
+        "favorite_count": _as_long(favorites),
+        "retweet_count": _as_long(reposts),
+        "photo_url": as_string(_effective("entities.media[0].url")),
+        "video_url": as_string(video),
+    }
+    post = built_once(base, F.struct(*[built[c].alias(c) for c in wanted]).alias("_post"))
+    return post.select(*[F.col(c) for c in feed.columns], *[F.col(f"_post.{c}").alias(c) for c in wanted])
 
 
 def usable_posts(parsed: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkpulse.functions.jsondoc import as_string, at, is_object, is_whole, with_document
+from linkpulse.functions.jsondoc import as_string, with_member
 
 # Redirects followed at most before a link counts as unresolvable.
 MAX_HOPS = 10
@@ -61,15 +61,12 @@ def with_embed_html(replies: DataFrame, body_col: str = "body") -> DataFrame:
     ``html_issue`` is NULL when html was found, else ``failed`` (null body),
     ``not_json``, ``not_object`` or ``no_html``.
     """
-    docs = with_document(replies, body_col, "_body")
-    whole = is_whole("_body", body_col)
-    top = at("_body", "")
-    html_v = at("_body", ".html")
-    html = F.when(whole & is_object(top), as_string(html_v))
+    docs = with_member(replies, body_col, "html")
+    html = as_string(F.col("member"))
     issue = (
         F.when(F.col(body_col).isNull(), F.lit("failed"))
-        .when(~whole, F.lit("not_json"))
-        .when(~is_object(top), F.lit("not_object"))
+        .when(F.col("form").isNull(), F.lit("not_json"))
+        .when(F.col("form") != F.lit("object"), F.lit("not_object"))
         .when(html.isNull(), F.lit("no_html"))
     )
     return docs.select(*replies.columns, html.alias("html"), issue.alias("html_issue"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpulse.functions.jsondoc import as_string, at, is_array, is_object, is_whole, kind, with_document
+from linkpulse.functions.jsondoc import as_string, is_array, kind, with_member
 from linkpulse.functions.timecols import day_of
 from linkpulse.operators.links import videos_payload
 from linkpulse.operators.ranking import sequence_number
@@ -26,12 +26,11 @@ def checked_updates(updates: DataFrame) -> DataFrame:
     ``not_object``, ``no_videos`` (member missing or null), ``bad_videos``
     (neither an array nor null).
     """
-    docs = with_document(updates, "body", "_d")
-    top = at("_d", "")
-    vids = at("_d", ".videos")
+    docs = with_member(updates, "body", "videos")
+    vids = F.col("member")
     reason = (
-        F.when(~is_whole("_d", "body"), F.lit("malformed"))
-        .when(~is_object(top), F.lit("not_object"))
+        F.when(F.col("form").isNull(), F.lit("malformed"))
+        .when(F.col("form") != F.lit("object"), F.lit("not_object"))
         .when(vids.isNull() | (kind(vids) == F.lit("VOID")), F.lit("no_videos"))
         .when(~is_array(vids), F.lit("bad_videos"))
     )
@@ -133,18 +132,13 @@ WITH
 docs AS (
     SELECT update_id, received_at, body, CASE WHEN json_valid(body) THEN body::JSON END AS j FROM board_updates
 ),
-repeats AS (
-    SELECT DISTINCT update_id FROM (
-        SELECT d.update_id, t.parent, t.key FROM docs d, json_tree(d.j) t
-        WHERE d.j IS NOT NULL AND t.key IS NOT NULL GROUP BY ALL HAVING count(*) > 1)
-),
 checked AS (
     SELECT d.update_id, d.received_at, d.body, d.j,
-           CASE WHEN d.j IS NULL OR r.update_id IS NOT NULL THEN 'malformed'
+           CASE WHEN d.j IS NULL THEN 'malformed'
                 WHEN json_type(d.j) <> 'OBJECT' THEN 'not_object'
                 WHEN json_type(d.j, '$.videos') IS NULL OR json_type(d.j, '$.videos') = 'NULL' THEN 'no_videos'
                 WHEN json_type(d.j, '$.videos') <> 'ARRAY' THEN 'bad_videos' END AS reason
-    FROM docs d LEFT JOIN repeats r USING (update_id)
+    FROM docs d
 ),
 elements AS (
     SELECT update_id, received_at, CAST(unnest(generate_series(1, len(v))) AS INTEGER) AS position, unnest(v) AS e

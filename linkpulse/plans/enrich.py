@@ -24,12 +24,12 @@ from linkpulse.operators.resolve import (
     with_embed_html,
 )
 from linkpulse.plans.feed import BOARD_VIEWS_SQL, FEED_VIEWS_SQL, feed_occurrences_of, leaderboard_history_of
-from linkpulse.functions.posts import parse_feed
+from linkpulse.functions.posts import LINE_FIELDS, parse_feed
 from linkpulse.sources.tables import read_embed_replies, read_feed, read_redirects
 
 
 def _link_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    parsed = parse_feed(read_feed(spark, base_dir))
+    parsed = parse_feed(read_feed(spark, base_dir), fields=LINE_FIELDS)
     return mention_counts(feed_occurrences_of(parsed, keep=()))
 
 
@@ -125,7 +125,7 @@ def resolved_leaderboard_history(spark: SparkSession, base_dir: str, k: int = 10
     link board.
     """
     feed = read_feed(spark, base_dir)
-    occ = feed_occurrences_of(parse_feed(feed), keep=("received_at",))
+    occ = feed_occurrences_of(parse_feed(feed, fields=LINE_FIELDS), keep=("received_at",))
     per_batch = occ.groupBy(batch_id(F.col("received_at")).alias("batch_id"), "url").agg(F.count(F.lit(1)).alias("n"))
     redirects = read_redirects(spark, base_dir)
     logged = redirects.select("url").distinct()
@@ -144,7 +144,7 @@ _FIRST = ("first_batch", "first_rank")
 
 def _highlights(spark: SparkSession, base_dir: str) -> DataFrame:
     feed = read_feed(spark, base_dir)
-    return first_appearance(leaderboard_history_of(feed, parse_feed(feed)))
+    return first_appearance(leaderboard_history_of(feed, parse_feed(feed, fields=LINE_FIELDS)))
 
 
 def enrich_links(links: DataFrame, redirects: DataFrame, replies: DataFrame, keep: tuple[str, ...]) -> DataFrame:
@@ -176,7 +176,7 @@ def unembedded_highlights(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- reference SQL (DuckDB, over tables registered under their names) -------
 
 # Deciding fetch per URL and deciding reply per request, with HTML extracted
-# from replies whose body is one JSON object without repeated keys.
+# from replies whose body is one JSON object.
 LOOKUP_VIEWS_SQL = """,
 latest_fetch AS (
     SELECT url, fetched_at, status, location FROM redirects
@@ -191,20 +191,15 @@ latest_reply AS (
 reply_docs AS (
     SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) THEN body::JSON END AS j FROM latest_reply
 ),
-reply_repeats AS (
-    SELECT DISTINCT request_url FROM (
-        SELECT d.request_url, t.parent, t.key FROM reply_docs d, json_tree(d.j) t
-        WHERE d.j IS NOT NULL AND t.key IS NOT NULL GROUP BY ALL HAVING count(*) > 1)
-),
 replies AS (
     SELECT d.request_url, d.body,
            CASE WHEN d.body IS NULL THEN 'failed'
-                WHEN d.j IS NULL OR r.request_url IS NOT NULL THEN 'not_json'
+                WHEN d.j IS NULL THEN 'not_json'
                 WHEN json_type(d.j) <> 'OBJECT' THEN 'not_object'
                 WHEN coalesce(json_type(d.j, '$.html'), '') <> 'VARCHAR' THEN 'no_html' END AS issue,
-           CASE WHEN d.j IS NOT NULL AND r.request_url IS NULL AND json_type(d.j) = 'OBJECT'
+           CASE WHEN d.j IS NOT NULL AND json_type(d.j) = 'OBJECT'
                      AND json_type(d.j, '$.html') = 'VARCHAR' THEN json_extract_string(d.j, '$.html') END AS html
-    FROM reply_docs d LEFT JOIN reply_repeats r USING (request_url)
+    FROM reply_docs d
 )
 """
 

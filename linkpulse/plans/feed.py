@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpulse.functions.posts import OK, parse_feed, usable_posts
+from linkpulse.functions.posts import LINE_FIELDS, OK, parse_feed, usable_posts
 from linkpulse.functions.text import DEFAULT_KEYWORDS, DEFAULT_LANGUAGES, in_languages, mentions_keyword
 from linkpulse.operators.links import (
     DEFAULT_TRACKED,
@@ -34,8 +34,9 @@ from linkpulse.session import job_dir
 from linkpulse.sources.tables import read_feed
 
 
-def parsed_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return parse_feed(read_feed(spark, base_dir))
+def parsed_feed(spark: SparkSession, base_dir: str, fields: Iterable[str] = LINE_FIELDS) -> DataFrame:
+    """The feed with each line's status and ``fields``."""
+    return parse_feed(read_feed(spark, base_dir), fields=fields)
 
 
 # --- parsing and quarantine -------------------------------------------------
@@ -47,7 +48,7 @@ def feed_status_of(parsed: DataFrame) -> DataFrame:
 
 def feed_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed lines per parse outcome (ok, malformed, missing_field, bad_type)."""
-    return feed_status_of(parsed_feed(spark, base_dir))
+    return feed_status_of(parsed_feed(spark, base_dir, ()))
 
 
 def feed_rejects_of(parsed: DataFrame) -> DataFrame:
@@ -62,31 +63,30 @@ def feed_rejects(spark: SparkSession, base_dir: str, table_dir: str | None = Non
     ``table_dir`` names the table to replace; by default each run writes a new one.
     """
     out = table_dir or job_dir(spark, "quarantine")
-    feed_rejects_of(parsed_feed(spark, base_dir)).write.mode("overwrite").parquet(out)
+    feed_rejects_of(parsed_feed(spark, base_dir, ())).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def posts_unwrapped(spark: SparkSession, base_dir: str) -> DataFrame:
     """Usable posts with reposts unwrapped: text and engagement of the effective post."""
-    return usable_posts(parsed_feed(spark, base_dir)).select(
-        "line_id", "post_id", "is_repost", "text", "favorite_count", "retweet_count"
-    )
+    columns = ("post_id", "is_repost", "text", "favorite_count", "retweet_count")
+    return usable_posts(parsed_feed(spark, base_dir, columns)).select("line_id", *columns)
 
 
 def media_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """First photo link and first video link of every usable post."""
-    return usable_posts(parsed_feed(spark, base_dir)).select("line_id", "photo_url", "video_url")
+    return usable_posts(parsed_feed(spark, base_dir, ("photo_url", "video_url"))).select("line_id", "photo_url", "video_url")
 
 
 def language_filter(spark: SparkSession, base_dir: str, languages: Iterable[str] = DEFAULT_LANGUAGES) -> DataFrame:
     """Usable posts whose outer feed language is in ``languages`` (exact match)."""
-    posts = usable_posts(parsed_feed(spark, base_dir))
+    posts = usable_posts(parsed_feed(spark, base_dir, ("lang",)))
     return posts.where(in_languages(F.col("lang"), languages)).select("line_id", "lang")
 
 
 def keyword_filter(spark: SparkSession, base_dir: str, keywords: Iterable[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """Usable posts whose effective text mentions a tracked keyword."""
-    posts = usable_posts(parsed_feed(spark, base_dir))
+    posts = usable_posts(parsed_feed(spark, base_dir, ("text",)))
     return posts.where(mentions_keyword(F.col("text"), keywords)).select("line_id", "text")
 
 
@@ -155,7 +155,7 @@ def leaderboard_history(spark: SparkSession, base_dir: str, k: int = DEFAULT_K,
                         tracked: Tracked = DEFAULT_TRACKED) -> DataFrame:
     """Top ``k`` links by all-time total as of every 5-second batch with feed input."""
     feed = read_feed(spark, base_dir)
-    return leaderboard_history_of(feed, parse_feed(feed), k, tracked)
+    return leaderboard_history_of(feed, parse_feed(feed, fields=LINE_FIELDS), k, tracked)
 
 
 def highlights(spark: SparkSession, base_dir: str, k: int = DEFAULT_K, tracked: Tracked = DEFAULT_TRACKED) -> DataFrame:
@@ -167,7 +167,7 @@ def leaderboard_payloads(spark: SparkSession, base_dir: str, k: int = DEFAULT_K,
                          tracked: Tracked = DEFAULT_TRACKED) -> DataFrame:
     """Each batch's board as the ``{"videos": [...]}`` document the counter publishes."""
     feed = read_feed(spark, base_dir)
-    boards = leaderboard_history_of(feed, parse_feed(feed), k, tracked)
+    boards = leaderboard_history_of(feed, parse_feed(feed, fields=LINE_FIELDS), k, tracked)
     return board_payloads(boards, feed_batches(feed))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkpulse.functions.posts import BAD_TYPE, MALFORMED, MISSING_FIELD, OK, parse_feed, usable_posts
+from linkpulse.functions.posts import BAD_TYPE, LINE_FIELDS, MALFORMED, MISSING_FIELD, OK, parse_feed, usable_posts
 from linkpulse.functions.text import DEFAULT_KEYWORDS, link_tokens, matched_keywords
 from linkpulse.functions.timecols import day_of, hour_of
 from linkpulse.operators.links import (
@@ -46,7 +46,7 @@ def _n() -> F.Column:
 
 def feed_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per post id: its first delivery and how many times it was delivered."""
-    posts = usable_posts(parsed_feed(spark, base_dir)).where(F.col("post_id").isNotNull())
+    posts = usable_posts(parsed_feed(spark, base_dir, ("post_id",))).where(F.col("post_id").isNotNull())
     first = posts.groupBy("post_id").agg(F.min(F.struct("received_at", "line_id")).alias("f"), _n().alias("deliveries"))
     return first.select("post_id", "f.line_id", "f.received_at", "deliveries")
 
@@ -71,7 +71,7 @@ def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per arrival hour: usable posts, posts over 10 minutes late, and the largest lag."""
-    posts = usable_posts(parsed_feed(spark, base_dir)).where(F.col("created_ms").isNotNull())
+    posts = usable_posts(parsed_feed(spark, base_dir, ("created_ms",))).where(F.col("created_ms").isNotNull())
     lag_us = F.unix_micros("received_at") - F.col("created_ms") * F.lit(1000)
     return (
         posts.select(hour_of(F.col("received_at")).alias("hour"), lag_us.alias("lag_us"))
@@ -86,7 +86,7 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_feed_health(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per arrival hour: lines received and how many end in each parse outcome."""
-    parsed = parsed_feed(spark, base_dir)
+    parsed = parsed_feed(spark, base_dir, ())
 
     def with_status(s: str) -> F.Column:
         return F.count(F.when(F.col("status") == F.lit(s), True)).alias(s)
@@ -100,13 +100,14 @@ def hourly_feed_health(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Usable posts per outer feed language (as given), and how many are reposts."""
-    posts = usable_posts(parsed_feed(spark, base_dir))
+    posts = usable_posts(parsed_feed(spark, base_dir, ("lang", "is_repost")))
     return posts.groupBy("lang").agg(_n().alias("lines"), F.count(F.when(F.col("is_repost"), True)).alias("reposts"))
 
 
 def repost_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per original post: times reposted and by how many distinct accounts."""
-    posts = usable_posts(parsed_feed(spark, base_dir)).where(F.col("is_repost") & F.col("original_id").isNotNull())
+    posts = usable_posts(parsed_feed(spark, base_dir, ("is_repost", "original_id", "user_id"))).where(
+        F.col("is_repost") & F.col("original_id").isNotNull())
     return posts.groupBy(F.col("original_id")).agg(_n().alias("reposts"), F.countDistinct("user_id").alias("reposters"))
 
 
@@ -114,7 +115,7 @@ def repost_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _occurrences(spark: SparkSession, base_dir: str, keep=("line_id", "received_at")) -> DataFrame:
-    return feed_occurrences_of(parsed_feed(spark, base_dir), keep=keep)
+    return feed_occurrences_of(parsed_feed(spark, base_dir, LINE_FIELDS + tuple(keep)), keep=keep)
 
 
 def hourly_link_counts_of(occ: DataFrame) -> DataFrame:
@@ -312,7 +313,7 @@ def language_top_links(spark: SparkSession, base_dir: str, k: int = 5) -> DataFr
 
 def _boards(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     feed = read_feed(spark, base_dir)
-    return leaderboard_history_of(feed, parse_feed(feed)), feed_batches(feed)
+    return leaderboard_history_of(feed, parse_feed(feed, fields=LINE_FIELDS)), feed_batches(feed)
 
 
 def highlight_tenure(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpulse.functions.posts import OK, parse_feed
+from linkpulse.functions.posts import LINE_FIELDS, OK, parse_feed
 from linkpulse.functions.text import DEFAULT_KEYWORDS, DEFAULT_LANGUAGES, compose_line, in_languages, mentions_keyword
 from linkpulse.functions.timecols import day_of
 from linkpulse.operators.parts import read_slices, slice_values, write_slice
@@ -90,7 +90,7 @@ def collect_lines(
 
     The feed is read against one fixed post schema and parsed once.
     """
-    parsed = parse_feed(feed).withColumn("day", day_of(F.col("received_at")))
+    parsed = parse_feed(feed, fields=LINE_FIELDS).withColumn("day", day_of(F.col("received_at")))
     ok = F.col("status") == F.lit(OK)
     kept = ok & in_languages(F.col("lang"), languages) & mentions_keyword(F.col("text"), keywords)
     rows = parsed.where(kept | ~ok).select(
@@ -146,7 +146,7 @@ def read_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
 def link_totals_merge(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge each day's link counts, in date order, into a persisted all-time totals table."""
     out = table_dir or job_dir(spark, "totals")
-    daily = daily_link_counts(feed_occurrences_of(parse_feed(read_feed(spark, base_dir)), keep=("received_at",)))
+    daily = daily_link_counts(feed_occurrences_of(parse_feed(read_feed(spark, base_dir), fields=LINE_FIELDS), keep=("received_at",)))
     daily = daily.checkpoint()
     days = [r["day"] for r in daily.select("day").distinct().orderBy("day").collect()]
     for day in days:

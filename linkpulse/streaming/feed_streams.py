@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkpulse.functions.posts import OK, parse_feed
+from linkpulse.functions.posts import LINE_FIELDS, OK, parse_feed
 from linkpulse.operators.links import counted_posts, link_occurrences, with_line
 from linkpulse.operators.parts import latest_per_key, read_epoch, read_slices, write_slice
 from linkpulse.operators.ranking import sequence_number
@@ -50,7 +50,7 @@ def start_link_counts(feed: DataFrame, out_dir: str, checkpoint_dir: str, trigge
     link's total (pre-aggregated per task before the shuffle), and each epoch
     writes only the links whose totals changed.
     """
-    occ = link_occurrences(with_line(counted_posts(parse_feed(feed))))
+    occ = link_occurrences(with_line(counted_posts(parse_feed(feed, fields=LINE_FIELDS))))
     counts = occ.groupBy("url").agg(F.count(F.lit(1)).alias("mentions"))
     return _start(counts, _slice_writer(out_dir), checkpoint_dir, trigger, "update")
 
@@ -115,7 +115,7 @@ def start_windowed_counts(
     window ended at or before the watermark of the 5-second interval it arrived in
     (:class:`WindowSink`). The result does not depend on how the input is cut into micro-batches.
     """
-    parsed = parse_feed(feed).where(F.col("created_ms").isNotNull())
+    parsed = parse_feed(feed, fields=("created_ms", *LINE_FIELDS)).where(F.col("created_ms").isNotNull())
     occ = link_occurrences(with_line(counted_posts(parsed)), keep=("received_at", "created_ms"))
     timed = occ.select(batch_id(F.col("received_at")).alias("batch_id"), "created_ms", "url")
     return _start(timed, WindowSink(out_dir, window_minutes * 60_000, delay_minutes * 60_000), checkpoint_dir, trigger)
@@ -136,7 +136,7 @@ def start_dedup(feed: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dic
     The first delivery of every id lives in the checkpointed state store. A
     repeated delivery writes the first one again, which the reader merges.
     """
-    posts = parse_feed(feed).where((F.col("status") == F.lit(OK)) & F.col("post_id").isNotNull())
+    posts = parse_feed(feed, fields=("post_id",)).where((F.col("status") == F.lit(OK)) & F.col("post_id").isNotNull())
     firsts = posts.groupBy("post_id").agg(F.min(F.struct("received_at", "line_id")).alias("first"))
     return _start(firsts.select("post_id", "first.line_id", "first.received_at"), _slice_writer(out_dir), checkpoint_dir,
                   trigger, "update")
@@ -153,7 +153,7 @@ def read_first_deliveries(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_status_counts(feed: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Running number of feed lines per parse status."""
-    counts = parse_feed(feed).groupBy("status").agg(F.count(F.lit(1)).alias("posts"))
+    counts = parse_feed(feed, fields=()).groupBy("status").agg(F.count(F.lit(1)).alias("posts"))
     return _start(counts, _slice_writer(out_dir), checkpoint_dir, trigger, "update")
 
 
@@ -164,7 +164,7 @@ def read_status_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_quarantine(feed: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Write each micro-batch's rejected lines (raw value and reason) as that epoch's slice."""
-    return _start(feed_rejects_of(parse_feed(feed)), _slice_writer(out_dir), checkpoint_dir, trigger)
+    return _start(feed_rejects_of(parse_feed(feed, fields=())), _slice_writer(out_dir), checkpoint_dir, trigger)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:

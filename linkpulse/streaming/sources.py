@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpulse.functions.posts import parse_feed
+from linkpulse.functions.posts import LINE_FIELDS, parse_feed
 from linkpulse.functions.timecols import batch_id
 from linkpulse.operators.links import DEFAULT_TRACKED, Tracked, counted_posts, link_occurrences, with_line
 
@@ -33,7 +33,7 @@ def read_stream(spark: SparkSession, source_dir: str, schema: str, max_files_per
 def feed_occurrences(feed: DataFrame, tracked: Tracked = DEFAULT_TRACKED) -> DataFrame:
     """``(batch_id, url)`` for every counted link occurrence of a feed, plus one
     ``BATCH_MARK`` row per input row so that batches without links are seen."""
-    posts = counted_posts(parse_feed(feed), tracked.languages, tracked.keywords)
+    posts = counted_posts(parse_feed(feed, fields=LINE_FIELDS), tracked.languages, tracked.keywords)
     occ = link_occurrences(with_line(posts), keep=("received_at",), marker=tracked.marker)
     links = occ.select(batch_id(F.col("received_at")).alias("batch_id"), "url")
     marks = feed.select(batch_id(F.col("received_at")).alias("batch_id"), F.lit(BATCH_MARK).alias("url"))

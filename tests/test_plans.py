@@ -44,3 +44,10 @@ def test_top_k_does_not_sort_globally(spark):
 def test_each_job_parses_the_feed_at_most_once(spark, name):
     text = plan(JOBS[name](spark, helpers.data_dir("sf0.001")))
     assert len(re.findall(r"parseJson\(concat\(\[, value", text)) <= 1
+
+
+def test_filters_do_not_read_fields_again(spark):
+    text = plan(feed.link_counts(spark, helpers.data_dir("sf0.001")))
+    filters = [line for line in text.splitlines() if " Filter " in line]
+    assert filters and not any("variant_get" in line for line in filters)
+    assert "$[0].lang" in text and "$[0].entities" not in text and "timestamp_ms" not in text
