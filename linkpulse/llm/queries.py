@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpulse.llm.contamination import contamination
+from linkpulse.llm.hard_negatives import hard_negatives
 from linkpulse.llm.inner_products import top_inner_products
 from linkpulse.llm import language, toxicity, url_filter
 from linkpulse.llm.packing import pack
@@ -18,6 +19,7 @@ from linkpulse.llm.simhash import near_duplicates
 from linkpulse.llm.substrings import remove_repeats
 from linkpulse.llm.token_store import read_token_store, write_token_store
 from linkpulse.llm.tokens import read_tokenizer
+from linkpulse.llm.whitening import whiten
 from linkpulse.session import job_dir
 from linkpulse.sources.tables import read_table
 
@@ -62,6 +64,18 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 32 whitened components of every vector."""
+    return whiten(read_table(spark, base_dir, "embeddings"), components=32)
+
+
+def mined_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector. Every seventh label is moved on by one, to stand for wrong labels."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, base_dir, "embeddings").withColumn("label", label)
+    return hard_negatives(vectors, vectors.where("vec_id % 50 = 0"))
+
+
 def _remainder(divisor: int) -> Column:
     """Remainder of a hash of ``doc_id``, which deals documents into folds."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
