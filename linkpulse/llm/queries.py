@@ -15,6 +15,7 @@ from linkpulse.llm.inner_products import top_inner_products
 from linkpulse.llm import language, toxicity, url_filter
 from linkpulse.llm.packing import pack
 from linkpulse.llm.personal_data import KINDS, find_personal_data
+from linkpulse.llm.shared_bytes import remove_shared_bytes
 from linkpulse.llm.simhash import near_duplicates
 from linkpulse.llm.substrings import remove_repeats
 from linkpulse.llm.token_store import read_token_store, write_token_store
@@ -58,6 +59,12 @@ def repeats_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def shared_bytes_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Remove from every document the strings of 200 bytes that occur more than once in the corpus."""
+    kept = remove_shared_bytes(read_table(spark, base_dir, "documents"), window=200)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every fiftieth vector, the five other vectors with the highest integer inner product."""
     vectors = read_table(spark, base_dir, "embeddings")

@@ -158,3 +158,8 @@ def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[:len(values)], out=sums[1:])
     return mix((sums[size:] - sums[:-size]) * down[:len(values) - size + 1])
+
+
+def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every ``size`` consecutive bytes."""
+    return window_hashes(_byte_values()[data], size)
