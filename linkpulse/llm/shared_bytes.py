@@ -94,7 +94,7 @@ def _splitters(texts: DataFrame, marks: DataFrame, cut: Cut) -> list[bytes]:
 
 
 def _packed_runs(strings: list[tuple[bytes, int, int]], splitters: list[bytes]) -> Iterator[dict]:
-    """One sorted run, cut at the splitters; strings that occur in it repeatedly have found their match (part -1)."""
+    """One sorted run, cut at the splitters; strings that occur in it repeatedly have found their match (parts below 0)."""
     strings.sort()
     start = [i for i, s in enumerate(strings) if not i or s[0] != strings[i - 1][0]]
     distinct = [strings[i][0] for i in start]
@@ -103,7 +103,7 @@ def _packed_runs(strings: list[tuple[bytes, int, int]], splitters: list[bytes])
     repeated = np.repeat(times > 1, times)
     if repeated.any():
         length = np.fromiter((len(s[0]) for s in strings), np.int32, len(strings))
-        yield {"part": -1, "shared": length[repeated].tobytes(), "lengths": b"", "tails": b"",
+        yield {"part": -1 - int(row[0] % 4096), "shared": length[repeated].tobytes(), "lengths": b"", "tails": b"",
                "rows": row[repeated].tobytes(), "marks": mark[repeated].tobytes()}
     row, mark = np.where(times > 1, -1, row[start]), mark[start]
     shared = neighbours_shared(distinct)
@@ -137,18 +137,18 @@ def longest_shared(texts: DataFrame, marks: DataFrame, cut: Cut) -> DataFrame:
         if strings:
             yield pa.RecordBatch.from_pylist(list(_packed_runs(strings, splitters)), schema)
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in batch.to_pylist():
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(run[c], t)) for c, t in (
-                    ("rows", np.int64), ("marks", np.int64), ("shared", np.int32))], ["row", "mark", "shared"])
-
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_runs(batches, ["part"]):
             parts = table.to_pylist()
             first = run_starts(table.column("part").to_numpy())
             for start, end in zip(first, [*first[1:], len(parts)]):
                 packed = parts[start:end]
+                if packed[0]["part"] < 0:
+                    for run in packed:
+                        own = [np.frombuffer(run[c], t) for c, t in (("rows", np.int64), ("marks", np.int64), ("shared", np.int32))]
+                        none = [pa.nulls(len(own[0]), t) for t in (pa.int32(), pa.binary())]
+                        yield pa.RecordBatch.from_arrays([*map(pa.array, own), *none], names)
+                    continue
                 runs = [decode(p["shared"], p["lengths"], p["tails"]) for p in packed]
                 order = np.array(list(merge(runs)), np.int64)
                 own = [np.concatenate([np.frombuffer(p[c], np.int64) for p in packed]) for c in ("rows", "marks")]
@@ -161,18 +161,19 @@ def longest_shared(texts: DataFrame, marks: DataFrame, cut: Cut) -> DataFrame:
                 kept = np.flatnonzero((row >= 0) | [e is not None for e in edge])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row[kept]), pa.array(mark[kept]), pa.array(best[kept].astype(np.int32)),
-                     pa.array([packed[0]["part"]] * len(kept), pa.int32()), pa.array([edge[i] for i in kept], pa.binary())],
-                    ["row", "mark", "shared", "part", "edge"])
+                     pa.array([packed[0]["part"]] * len(kept), pa.int32()), pa.array([edge[i] for i in kept], pa.binary())], names)
 
-    runs = staged(texts.join(marks, "row").select("row", "text", "marks").mapInArrow(
-        sort, "part int, shared binary, lengths binary, tails binary, rows binary, marks binary"), "sorted_runs")
-    merged = staged(runs.where("part >= 0").repartition(len(splitters) + 1, "part").sortWithinPartitions("part")
+    names = ["row", "mark", "shared", "part", "edge"]
+    # In order of the rows, a task that runs again forms the same runs.
+    runs = texts.join(marks, "row").select("row", "text", "marks").sortWithinPartitions("row").mapInArrow(
+        sort, "part int, shared binary, lengths binary, tails binary, rows binary, marks binary")
+    merged = staged(runs.repartition(len(splitters) + 1, "part").sortWithinPartitions("part")
                     .mapInArrow(join, f"{_FOUND}, part int, edge binary"), "merged_runs")
     # The last string of each part and the first of the next are neighbours, too: two strings for each part.
     edges = sorted(merged.where("edge is not null").select("part", "edge", "row", "mark").collect())
     across = [(r, m, first_difference(bytes(a.edge), bytes(b.edge)))
               for a, b in zip(edges, edges[1:]) if a.part != b.part for r, m in ((a.row, a.mark), (b.row, b.mark))]
-    return runs.where("part < 0").mapInArrow(unpack, _FOUND).union(merged.select("row", "mark", "shared")).union(
+    return merged.select("row", "mark", "shared").union(
         texts.sparkSession.createDataFrame(across, _FOUND)).where("row >= 0")
 
 

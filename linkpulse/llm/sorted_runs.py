@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 
 class Run(NamedTuple):
@@ -35,17 +36,18 @@ def neighbours_shared(strings: Sequence[bytes]) -> list[int]:
 
 
 def front_code(run: Run) -> tuple[bytes, bytes, bytes]:
-    """Shared lengths, remaining lengths, and the remaining bytes of all strings; the first one is whole."""
+    """Shared lengths, remaining lengths, and the remaining bytes of all strings, compressed; the first one is whole."""
     shared = np.array([0, *run.shared[1:]][:len(run.strings)], np.int32)
     tails = [s[n:] for s, n in zip(run.strings, shared.tolist())]
-    return shared.tobytes(), np.fromiter(map(len, tails), np.int32, len(tails)).tobytes(), b"".join(tails)
+    return shared.tobytes(), np.fromiter(map(len, tails), np.int32, len(tails)).tobytes(), pa.compress(b"".join(tails), "zstd", asbytes=True)
 
 
 def decode(shared: bytes, lengths: bytes, tails: bytes) -> Run:
     """The run that :func:`front_code` packed."""
     strings, last, at = [], b"", 0
-    common = np.frombuffer(shared, np.int32).tolist()
-    for n, size in zip(common, np.frombuffer(lengths, np.int32).tolist()):
+    common, sizes = np.frombuffer(shared, np.int32).tolist(), np.frombuffer(lengths, np.int32).tolist()
+    tails = pa.decompress(tails, sum(sizes), "zstd", asbytes=True)
+    for n, size in zip(common, sizes):
         last = last[:n] + tails[at:at + size]
         strings.append(last)
         at += size
