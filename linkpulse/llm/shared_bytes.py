@@ -83,7 +83,7 @@ def _splitters(texts: DataFrame, marks: DataFrame, cut: Cut) -> list[bytes]:
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             for text, own in zip(rows.column("text").to_pylist(), rows.column("marks").to_pylist()):
-                yield pa.RecordBatch.from_pydict({"string": [s[:64] for _, s in cut(text.encode(), own)]})
+                yield pa.RecordBatch.from_arrays([pa.array([s[:64] for _, s in cut(text.encode(), own)], pa.binary())], ["string"])
 
     some = hashed_sample(marks, F.col("row"), SAMPLE_TEXTS).select(
         "row", F.slice(F.shuffle("marks", F.lit(7)), 1, SAMPLE_STRINGS).alias("marks"))
