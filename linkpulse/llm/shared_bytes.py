@@ -19,12 +19,12 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkpulse.llm.runs import run_starts, whole_runs
 from linkpulse.llm.sorted_runs import Run, decode, first_difference, front_code, merge, neighbours_shared
-from linkpulse.llm.staging import hashed_sample, staged
+from linkpulse.llm.staging import hashed_sample, hot_keys, join_beside_hot, staged
 from linkpulse.llm.words import gram_hashes, raw_texts, text_slices
 
 GRAM = 32
@@ -43,6 +43,10 @@ _RANK_BITS = 31            # a place in a text fits in as many
 _FOUND = "row bigint, mark bigint, shared int"
 
 
+def _bytes(rows: pa.RecordBatch) -> list[bytes]:
+    return rows.column("text").fill_null("").cast(pa.binary()).to_pylist()
+
+
 def _rank(gram: int) -> int:
     """The first bits of a hash stored as a signed number; the least one in a window is its anchor."""
     return (gram & ((1 << 64) - 1)) >> _RANK_BITS
@@ -82,8 +86,8 @@ def _splitters(texts: DataFrame, marks: DataFrame, cut: Cut) -> list[bytes]:
     """Strings that cut the order of all strings into parts of similar size, from a bounded sample."""
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            for text, own in zip(rows.column("text").to_pylist(), rows.column("marks").to_pylist()):
-                yield pa.RecordBatch.from_arrays([pa.array([s[:64] for _, s in cut(text.encode(), own)], pa.binary())], ["string"])
+            for text, own in zip(_bytes(rows), rows.column("marks").to_pylist()):
+                yield pa.RecordBatch.from_arrays([pa.array([s[:64] for _, s in cut(text, own)], pa.binary())], ["string"])
 
     some = hashed_sample(marks, F.col("row"), SAMPLE_TEXTS).select(
         "row", F.slice(F.shuffle("marks", F.lit(7)), 1, SAMPLE_STRINGS).alias("marks"))
@@ -100,10 +104,10 @@ def _packed_runs(strings: list[tuple[bytes, int, int]], splitters: list[bytes])
     distinct = [strings[i][0] for i in start]
     row, mark = (np.array([s[c] for s in strings], np.int64) for c in (1, 2))
     times = np.diff([*start, len(strings)])
-    repeated = np.repeat(times > 1, times)
+    repeated = np.repeat(times > 1, times) & (row >= 0)
     if repeated.any():
         length = np.fromiter((len(s[0]) for s in strings), np.int32, len(strings))
-        yield {"part": -1 - int(row[0] % 4096), "shared": length[repeated].tobytes(), "lengths": b"", "tails": b"",
+        yield {"part": -1 - int(row.max() % 4096), "shared": length[repeated].tobytes(), "lengths": b"", "tails": b"",
                "rows": row[repeated].tobytes(), "marks": mark[repeated].tobytes()}
     row, mark = np.where(times > 1, -1, row[start]), mark[start]
     shared = neighbours_shared(distinct)
@@ -120,6 +124,7 @@ def longest_shared(texts: DataFrame, marks: DataFrame, cut: Cut) -> DataFrame:
 
     ``texts`` has ``row`` and ``text``, ``marks`` an array ``marks`` for each row, and
     ``cut(text, marks)`` gives the strings with their marks. A mark may come twice; the greater number counts.
+    Strings with a mark below 0 are there for the others and get no row.
     """
     splitters = _splitters(texts, marks, cut)
     schema = pa.schema([("part", pa.int32()), *[(c, pa.binary()) for c in ("shared", "lengths", "tails", "rows", "marks")]])
@@ -127,9 +132,9 @@ def longest_shared(texts: DataFrame, marks: DataFrame, cut: Cut) -> DataFrame:
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strings, size = [], 0
         for rows in text_slices(batches):
-            for row, text, own in zip(*(rows.column(c).to_pylist() for c in ("row", "text", "marks"))):
-                for mark, string in cut(text.encode(), own):
-                    strings.append((string, row, mark))
+            for row, text, own in zip(rows.column("row").to_pylist(), _bytes(rows), rows.column("marks").to_pylist()):
+                for mark, string in cut(text, own):
+                    strings.append((string, row if mark >= 0 else -1, mark))
                     size += len(string)
                     if size > RUN_BYTES:
                         yield pa.RecordBatch.from_pylist(list(_packed_runs(strings, splitters)), schema)
@@ -177,6 +182,14 @@ def longest_shared(texts: DataFrame, marks: DataFrame, cut: Cut) -> DataFrame:
         texts.sparkSession.createDataFrame(across, _FOUND)).where("row >= 0")
 
 
+def _pairs(column: pa.Array) -> Iterator[tuple[list, list]]:
+    """The two fields of each row's list of structs."""
+    first, second = (field.to_pylist() for field in column.flatten().flatten())
+    ends = np.cumsum(column.value_lengths().to_numpy()).tolist()
+    for a, b in zip([0, *ends], ends):
+        yield first[a:b], second[a:b]
+
+
 def _joined(intervals: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The same numbers as sorted intervals (ends included) that do not touch."""
     out: list[tuple[int, int]] = []
@@ -242,8 +255,9 @@ def remove_shared_bytes(docs: DataFrame, window: int = 200) -> DataFrame:
     texts = staged(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered_texts")
     long_texts = texts.where(F.octet_length("text") >= window).select("row", "text")
     anchors = staged(_anchors(long_texts, window), "anchors")
-    repeated = anchors.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1").select("gram")
-    anchors = staged(anchors.join(repeated, "gram").groupBy("row").agg(F.collect_list(F.struct("at", "gram")).alias("anchors")),
+    times = staged(anchors.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1"), "repeated_grams")
+    hot = hot_keys(times, "gram", "times", anchors.count())
+    anchors = staged(join_beside_hot(anchors, times.select("gram"), "gram", hot).groupBy("row").agg(F.collect_list(F.struct("at", "gram")).alias("anchors")),
                      "repeated_anchors")
     reach = 2 * window - gram + 1  # as far as the next anchor, and a window on
 
@@ -255,8 +269,8 @@ def remove_shared_bytes(docs: DataFrame, window: int = 200) -> DataFrame:
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans, still = [], []
-            for found, own in zip(batch.column("found").to_pylist(), batch.column("anchors").to_pylist()):
-                sure, rest = judge(((f["mark"], f["shared"] - 1) for f in found), {a["at"]: a["gram"] for a in own}, window)
+            for (marks, shared), (at, grams) in zip(_pairs(batch.column("found")), _pairs(batch.column("anchors"))):
+                sure, rest = judge(zip(marks, shared), dict(zip(at, grams)), window)
                 spans.append([{"start": a, "end": b + window} for a, b in sure])
                 still.append([{"gram": g, "offset": o} for g, o in rest])
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(spans, types[0]), pa.array(still, types[1])],
@@ -265,15 +279,27 @@ def remove_shared_bytes(docs: DataFrame, window: int = 200) -> DataFrame:
     types = [pa.list_(pa.struct(fields)) for fields in (
         [("start", pa.int32()), ("end", pa.int32())], [("gram", pa.int64()), ("offset", pa.int32())])]
     found = longest_shared(long_texts, anchors.select("row", F.col("anchors.at").alias("marks")), around)
-    settled = staged(found.groupBy("row").agg(F.collect_list(F.struct("mark", "shared")).alias("found")).join(anchors, "row")
+    settled = staged(found.groupBy("row").agg(F.collect_list(F.struct("mark", F.col("shared") - 1)).alias("found")).join(anchors, "row")
                      .mapInArrow(settle, "row bigint, spans array<struct<start:int,end:int>>, open array<struct<gram:bigint,offset:int>>"),
                      "settled_windows")
     # An open window is compared with all windows that have the same anchor at the same place.
     offsets = settled.select(F.inline("open")).groupBy("gram").agg(F.collect_set("offset").alias("offsets"))
-    alike = anchors.select("row", F.inline("anchors")).join(offsets, "gram").groupBy("row").agg(F.array_distinct(F.flatten(
-        F.collect_list(F.transform("offsets", lambda o: F.col("at") - o)))).alias("marks"))
-    rest = longest_shared(long_texts, staged(alike, "open_windows"), lambda text, places: (
-        (at, text[at:at + window]) for at in places if 0 <= at <= len(text) - window))
+    alike = join_beside_hot(anchors.select("row", F.inline("anchors")), offsets, "gram", hot).groupBy("row").agg(
+        F.array_distinct(F.flatten(F.collect_list(F.transform("offsets", lambda o: F.col("at") - o)))).alias("starts"))
+    # Where the answer is known, the window only serves the others: its mark is below 0.
+    def marked(start: Column) -> Column:
+        return F.when(F.exists("spans", lambda s: (s["start"] <= start) & (start + window <= s["end"])), -1 - start).otherwise(start)
+
+    alike = alike.join(settled.select("row", "spans"), "row").select(
+        "row", F.transform(F.filter("starts", lambda start: start >= 0), marked).alias("marks"))
+
+    def windows(text: bytes, marks: list[int]) -> Iterator[tuple[int, bytes]]:
+        for mark in marks:
+            at = mark if mark >= 0 else -1 - mark
+            if at + window <= len(text):
+                yield mark, text[at:at + window]
+
+    rest = longest_shared(long_texts, staged(alike, "open_windows"), windows)
     start = F.col("mark").cast("int")
     spans = settled.select("row", F.inline("spans")).union(
         rest.where(F.col("shared") >= window).select("row", start, start + window)).groupBy("row").agg(
@@ -282,8 +308,7 @@ def remove_shared_bytes(docs: DataFrame, window: int = 200) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             kept, facts = [], []
-            for text, own in zip(rows.column("text").to_pylist(), rows.column("spans").to_pylist()):
-                data = (text or "").encode()
+            for data, own in zip(_bytes(rows), rows.column("spans").to_pylist()):
                 gone = _joined([(s["start"], s["end"] - 1) for s in own or []])
                 edges = [0, *(e for a, b in gone for e in (a, b + 1)), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))

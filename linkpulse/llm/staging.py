@@ -35,3 +35,16 @@ def broadcast_if_small(df: DataFrame, name: str, rows: int = 100_000) -> DataFra
     """``df`` from staged files, marked for broadcast if it has at most ``rows`` rows; else joins shuffle it."""
     df = staged(df, name)
     return F.broadcast(df) if df.count() <= rows else df
+
+
+HOT_SHARE = 1000
+
+
+def hot_keys(counts: DataFrame, key: str, times: str, total: int) -> DataFrame:
+    """Keys that stand in more than one of ``HOT_SHARE`` of all ``total`` rows: fewer than ``HOT_SHARE`` of them."""
+    return F.broadcast(counts.where(F.col(times) * HOT_SHARE > total).select(key))
+
+
+def join_beside_hot(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """``rows`` joined with ``table`` (one row per key) without gathering the rows of a hot key in one task."""
+    return rows.join(F.broadcast(table.join(hot, key)), key).unionByName(rows.join(hot, key, "left_anti").join(table, key))

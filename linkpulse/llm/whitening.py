@@ -16,11 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkpulse.llm.staging import staged
+from linkpulse.llm.staging import hot_keys, join_beside_hot, staged
 from linkpulse.llm.vectors import integer_vectors
 
-HOT_SHARE = 1000  # vectors that make up more than 1 / HOT_SHARE of all rows: fewer than HOT_SHARE of them
-
 
 class Fit(NamedTuple):
     """What whitening needs to know of all vectors of one length."""
@@ -158,9 +156,8 @@ def whiten(vectors: DataFrame, components: int = 32, scale: int = 64, shift: int
     facts = F.broadcast(spark.createDataFrame(facts, "size int, component int, n bigint, explained double, identity_error double"))
 
     # A vector that makes up much of the table is looked up in memory, so its rows stay where they are.
-    hot = F.broadcast(whitened.where(F.col("weight") * HOT_SHARE > sum(f.n for f in fits.values())))
-    result = whitened.drop("weight", "y")
-    joined = packed.join(hot.drop("weight", "y"), "x").unionByName(packed.join(hot.select("x"), "x", "left_anti").join(result, "x"))
+    hot = hot_keys(whitened, "x", "weight", sum(f.n for f in fits.values()))
+    joined = join_beside_hot(packed, whitened.drop("weight", "y"), "x", hot)
     each = joined.select("vec_id", (F.octet_length("x") / 8).cast("int").alias("size"), "deviation",
                          F.posexplode("parts").alias("at", "whitened")).withColumn("component", F.col("at") + 1)
     return each.join(facts, ["size", "component"]).select(
