@@ -16,6 +16,8 @@ Each line gets a ``status``, the first that applies:
   ``extended_entities.media[0].url`` exists and is not a string (null included);
 * ``ok``            - a usable post.
 
+``deleted_id`` is the id that a delete notice withdraws (``delete.status.id``).
+
 The line is parsed once into a VARIANT (which keeps "missing" and "JSON null"
 apart and rejects repeated keys). The parse and the fields read from it are
 emitted through generators, so that Catalyst cannot copy them into every later
@@ -51,6 +53,7 @@ POST_COLUMNS = (
     "retweet_count",
     "photo_url",
     "video_url",
+    "deleted_id",
 )
 
 # What link counting needs besides the status.
@@ -115,6 +118,7 @@ def parse_feed(feed: DataFrame, value_col: str = "value", fields: Iterable[str]
         "retweet_count": _as_long(reposts),
         "photo_url": as_string(_effective("entities.media[0].url")),
         "video_url": as_string(video),
+        "deleted_id": _as_long(_get("$[0].delete.status.id")),
     }
     post = built_once(base, F.struct(*[built[c].alias(c) for c in wanted]).alias("_post"))
     return post.select(*[F.col(c) for c in feed.columns], *[F.col(f"_post.{c}").alias(c) for c in wanted])

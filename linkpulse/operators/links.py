@@ -128,14 +128,14 @@ def first_appearance(boards: DataFrame) -> DataFrame:
     return first.select("url", F.col("f.batch_id").alias("first_batch"), F.col("f.rank").alias("first_rank"))
 
 
-def videos_payload(urls) -> "F.Column":
-    """JSON text ``{"videos": [...]}`` of an array column of links."""
-    return F.to_json(F.struct(urls.alias("videos")))
+def videos_payload(urls, label: str = "videos") -> "F.Column":
+    """JSON text ``{label: [...]}`` of an array column of links."""
+    return F.to_json(F.struct(urls.alias(label)))
 
 
-def board_payloads(boards: DataFrame, batches: DataFrame) -> DataFrame:
-    """``(batch_id, payload)`` for every listed batch; an empty board gives ``{"videos":[]}``."""
+def board_payloads(boards: DataFrame, batches: DataFrame, label: str = "videos") -> DataFrame:
+    """``(batch_id, payload)`` for every listed batch; an empty board gives ``{label: []}``."""
     per_batch = boards.groupBy("batch_id").agg(F.array_sort(F.collect_list(F.struct("rank", "url"))).alias("b"))
     joined = batches.select("batch_id").join(per_batch, "batch_id", "left")
     urls = F.coalesce(F.transform(F.col("b"), lambda x: x["url"]), F.array().cast("array<string>"))
-    return joined.select("batch_id", videos_payload(urls).alias("payload"))
+    return joined.select("batch_id", videos_payload(urls, label).alias("payload"))

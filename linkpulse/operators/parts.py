@@ -11,9 +11,10 @@ listing time.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,13 +54,30 @@ def slice_values(spark: SparkSession, table_dir: str, column: str, column_type:
     return sorted(r[0] for r in parts)
 
 
-def latest_per_key(log: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """The row with the greatest ``order`` per key of a log of updates."""
+def write_partitions(df: DataFrame, table_dir: str, column: str) -> None:
+    """Replace those slices of the table for which ``df`` has rows; ``df`` may read from the table.
+
+    The new files take the place of the old ones only when all are written.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(table_dir)
+
+
+def _one_per_key(log: DataFrame, keys: list[str], order: str, pick: Callable[[Column], Column]) -> DataFrame:
     others = [c for c in log.columns if c not in keys]
-    best = log.groupBy(*keys).agg(F.max(F.struct(order, *[c for c in others if c != order])).alias("_b"))
+    best = log.groupBy(*keys).agg(pick(F.struct(order, *[c for c in others if c != order])).alias("_b"))
     return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in others])
 
 
+def latest_per_key(log: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """The row with the greatest ``order`` per key of a log of updates."""
+    return _one_per_key(log, keys, order, F.max)
+
+
+def first_per_key(log: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """The row with the least ``order`` per key."""
+    return _one_per_key(log, keys, order, F.min)
+
+
 def read_epoch(spark: SparkSession, table_dir: str, schema: T.StructType | str, epoch: int) -> DataFrame:
     """The slice of one epoch, read by its path; empty before the first epoch, an error if it is missing later."""
     if epoch < 0:

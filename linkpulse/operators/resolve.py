@@ -8,6 +8,9 @@ logs in slices in any order gives the same result as one pass.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,6 +81,7 @@ def follow_redirects(
     max_hops: int = MAX_HOPS,
     settle_after: int = 3,
     keep: tuple[str, ...] = (),
+    trace: bool = False,
 ) -> DataFrame:
     """Follow each link through the deciding fetches.
 
@@ -88,6 +92,7 @@ def follow_redirects(
     redirects followed, or a NULL final page with ``reason`` ``unfetched`` (no
     fetch row), ``failed`` (null status) or ``too_many_hops`` (more than
     ``max_hops`` redirects, loops included) and the URL where following stopped.
+    With ``trace``, ``visited`` lists every URL looked up on the way.
 
     The plan is one linear chain of ``max_hops + 1`` left equi-joins with the
     lookup; the lookup side is the same subplan each time, so its exchange (or
@@ -98,49 +103,78 @@ def follow_redirects(
     finished ones leave the chain once, so later hops shuffle only the links
     still moving; the shared prefix is reused, not recomputed.
     """
-    lookup = fetches.select(
-        F.col("url").alias("_at"), F.col("status").alias("_status"), F.col("location").alias("_next"),
-        F.lit(True).alias("_found"),
-    )
-    keep = tuple(keep)
-    state = links.select(
-        "url",
-        *keep,
-        F.col("url").alias("cur"),
-        F.lit(0).alias("hops"),
-        F.lit(None).cast("string").alias("outcome"),
-        F.lit(None).cast("string").alias("stop"),
-    )
+    state, lookup = _departing(links.select("url", *keep), trace), _lookup(fetches)
     settled = None
     for hop in range(max_hops + 1):
-        moving = F.col("outcome").isNull()
-        step = state.join(lookup, (F.col("cur") == F.col("_at")) & moving, "left")
-        outcome = (
-            F.when(~moving, F.col("outcome"))
-            .when(F.col("_found").isNull(), F.lit("unfetched"))
-            .when(F.col("_status").isNull(), F.lit("failed"))
-            .when(F.col("_next").isNull(), F.lit("final"))
-            .when(F.lit(hop) >= F.lit(max_hops), F.lit("too_many_hops"))
-        )
-        step = step.withColumn("_o", outcome)
-        stopped_now = moving & F.col("_o").isNotNull()
-        state = step.select(
-            "url",
-            *keep,
-            F.when(F.col("_o").isNull(), F.col("_next")).otherwise(F.col("url")).alias("cur"),
-            F.when(F.col("_o").isNull(), F.col("hops") + 1).otherwise(F.col("hops")).alias("hops"),
-            F.col("_o").alias("outcome"),
-            F.when(stopped_now, F.col("cur")).otherwise(F.col("stop")).alias("stop"),
-        )
+        state = _next_hop(state, lookup, hop, max_hops)
         if hop + 1 == settle_after and hop < max_hops:
             settled = state.where(F.col("outcome").isNotNull())
             state = state.where(F.col("outcome").isNull())
     if settled is not None:
         state = settled.unionByName(state)
+    return _arrived(state)
+
+
+@contextmanager
+def followed_redirects(links: DataFrame, fetches: DataFrame, max_hops: int = MAX_HOPS, trace: bool = False) -> Iterator[DataFrame]:
+    """:func:`follow_redirects` for a few links, one hop at a time until all have stopped.
+
+    Each hop is a small job of its own, so short chains cost little. All columns
+    of ``links`` are carried. The result is cached, and freed when the block ends.
+    """
+    state, lookup = _departing(links, trace), _lookup(fetches).persist()
+    cached = [lookup]
+    try:
+        for hop in range(max_hops + 1):
+            state = _next_hop(state, lookup, hop, max_hops).persist()
+            cached.append(state)
+            if state.where(F.col("outcome").isNull()).isEmpty():
+                break
+        yield _arrived(state)
+    finally:
+        for frame in cached:
+            frame.unpersist()
+
+
+def _lookup(fetches: DataFrame) -> DataFrame:
+    return fetches.select(F.col("url").alias("_at"), F.col("status").alias("_status"), F.col("location").alias("_next"),
+                          F.lit(True).alias("_found"))
+
+
+def _departing(links: DataFrame, trace: bool) -> DataFrame:
+    """Links before the first lookup: where they are, redirects so far, how and where they stopped."""
+    none = F.lit(None).cast("string")
+    return links.select("*", F.col("url").alias("cur"), F.lit(0).alias("hops"), none.alias("outcome"), none.alias("stop"),
+                        *[F.array("url").alias("visited")] * trace)
+
+
+def _next_hop(state: DataFrame, lookup: DataFrame, hop: int, max_hops: int) -> DataFrame:
+    """Look up every link that has not stopped yet, and move it on or note why it stops."""
+    moving = F.col("outcome").isNull()
+    outcome = (
+        F.when(~moving, F.col("outcome"))
+        .when(F.col("_found").isNull(), F.lit("unfetched"))
+        .when(F.col("_status").isNull(), F.lit("failed"))
+        .when(F.col("_next").isNull(), F.lit("final"))
+        .when(F.lit(hop) >= F.lit(max_hops), F.lit("too_many_hops"))
+    )
+    step = state.join(lookup, (F.col("cur") == F.col("_at")) & moving, "left").withColumn("_o", outcome)
+    goes_on = F.col("_o").isNull()
+    new = {
+        "cur": F.when(goes_on, F.col("_next")).otherwise(F.col("url")),
+        "hops": F.when(goes_on, F.col("hops") + 1).otherwise(F.col("hops")),
+        "outcome": F.col("_o"),
+        "stop": F.when(moving & ~goes_on, F.col("cur")).otherwise(F.col("stop")),
+        "visited": F.when(goes_on, F.array_append("visited", F.col("_next"))).otherwise(F.col("visited")),
+    }
+    return step.select(*[new.get(c, F.col(c)).alias(c) for c in state.columns])
+
+
+def _arrived(state: DataFrame) -> DataFrame:
     final = F.col("outcome") == F.lit("final")
+    carried = [c for c in state.columns if c not in ("cur", "hops", "outcome", "stop")]
     return state.select(
-        "url",
-        *keep,
+        *carried,
         F.when(final, F.col("stop")).alias("final_url"),
         F.when(final, F.col("hops")).cast("int").alias("hops"),
         F.when(~final, F.col("outcome")).alias("reason"),

@@ -5,18 +5,30 @@ into distinct embeds through the stored redirect and embed logs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkpulse.functions.jsondoc import as_string, is_array, kind, with_member
 from linkpulse.functions.timecols import day_of
 from linkpulse.operators.links import videos_payload
+from linkpulse.operators.parts import first_per_key, read_slices, write_partitions
 from linkpulse.operators.ranking import sequence_number
+from linkpulse.operators.resolve import (
+    EMBED_ENDPOINT,
+    EMBED_OPTIONS,
+    embed_request_url,
+    latest_replies,
+    post_url,
+    with_embed_html,
+)
 from linkpulse.plans.enrich import LOOKUP_VIEWS_SQL, _resolution_sql, attach_embeds, key_requests, resolve_links
 from linkpulse.session import job_dir
 from linkpulse.sources.tables import read_board_updates, read_embed_replies, read_redirects
 
-BOARD_COLUMNS = ("update_id", "received_at", "body")
+RECEIVED_SCHEMA = "update_id bigint, received_at timestamp, reason string, body string"
+LINKS_SCHEMA = "url string, first struct<received_at:timestamp,update_id:bigint,position:int>"
 
 
 def checked_updates(updates: DataFrame) -> DataFrame:
@@ -67,7 +79,10 @@ def accumulate_highlights(updates: DataFrame) -> DataFrame:
     (first payload, first position).
     """
     links = received_links(updates)
-    first = links.groupBy("url").agg(F.min(F.struct("received_at", "update_id", "position")).alias("f"))
+    return _numbered(links.groupBy("url").agg(F.min(F.struct("received_at", "update_id", "position")).alias("f")))
+
+
+def _numbered(first: DataFrame) -> DataFrame:
     flat = first.select(
         "url",
         F.col("f.update_id").alias("first_update_id"),
@@ -82,20 +97,68 @@ def accumulate_highlights(updates: DataFrame) -> DataFrame:
     )
 
 
-def store_highlights(updates: DataFrame, table_dir: str) -> None:
-    """Persist the highlights of ``updates`` and set invalid payloads aside, replacing an earlier run."""
-    accumulate_highlights(updates).write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/highlights")
-    board_update_rejects_of(updates).write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/rejects")
+def merge_highlights(updates: DataFrame, table_dir: str) -> None:
+    """Add received payloads to the persisted highlights table, which keeps the links of earlier runs.
+
+    The table has a slice for each UTC day, with the first occurrence of every
+    link on that day, and a list of the day's payloads with what is wrong with
+    invalid ones. Only the days of ``updates`` are written. Both are merged by
+    rules that do not depend on order, so days can come late, in parts or again.
+    """
+    spark = updates.sparkSession
+    day = day_of(F.col("received_at")).alias("day")
+    days = [r["day"] for r in updates.select(day).distinct().collect()]
+
+    def merge(new: DataFrame, name: str, schema: str, order: str) -> None:
+        path = f"{table_dir.rstrip('/')}/{name}"
+        old = read_slices(spark, path, schema, "day", "date").where(F.col("day").isin(days))
+        write_partitions(first_per_key(old.unionByName(new), ["day", new.columns[0]], order), path, "day")
+
+    body = F.when(F.col("reason").isNotNull(), F.col("body")).alias("body")
+    merge(checked_updates(updates).select("update_id", "received_at", "reason", body, day), "received", RECEIVED_SCHEMA, "received_at")
+    first = F.struct("received_at", "update_id", "position").alias("first")
+    merge(received_links(updates).select("url", first, day), "links", LINKS_SCHEMA, "first")
 
 
 def read_stored_highlights(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/highlights")
+    """All links of the persisted table in first-seen order (:func:`accumulate_highlights`)."""
+    links = read_slices(spark, f"{table_dir.rstrip('/')}/links", LINKS_SCHEMA, "day", "date")
+    return _numbered(links.groupBy("url").agg(F.min("first").alias("f")))
+
+
+def _received(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_slices(spark, f"{table_dir.rstrip('/')}/received", RECEIVED_SCHEMA, "day", "date")
+
+
+def read_stored_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Invalid payloads of the persisted table, with the reason and the raw body."""
+    return _received(spark, table_dir).where(F.col("reason").isNotNull()).select("update_id", "received_at", "reason", "body")
+
+
+def highlight_additions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``(day, updates, rejected, new_links, total_links)``: what each merged day added to the highlights."""
+    days = _received(spark, table_dir).groupBy("day").agg(F.count("*").alias("updates"), F.count("reason").alias("rejected"))
+    new = read_stored_highlights(spark, table_dir).groupBy(day_of(F.col("first_received_at")).alias("day")).agg(
+        F.count("*").alias("new_links"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row per day
+    counted = days.join(new, "day", "left").withColumn("new_links", F.coalesce("new_links", F.lit(0).cast("bigint")))
+    return counted.withColumn("total_links", F.sum("new_links").over(so_far))
+
+
+def highlight_daily_merge(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the received payloads into the persisted highlights, one UTC day after another, and report each day."""
+    out = table_dir or job_dir(spark, "highlights")
+    updates = read_board_updates(spark, base_dir)
+    day = day_of(F.col("received_at"))
+    for row in updates.select(day.alias("day")).distinct().orderBy("day").collect():
+        merge_highlights(updates.where(day == F.lit(row["day"])), out)
+    return highlight_additions(spark, out)
 
 
 def highlight_accumulation(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Every link ever received in a leaderboard payload, in first-seen order, persisted and read back."""
     out = table_dir or job_dir(spark, "highlights")
-    store_highlights(read_board_updates(spark, base_dir), out)
+    merge_highlights(read_board_updates(spark, base_dir), out)
     return read_stored_highlights(spark, out)
 
 
@@ -114,6 +177,31 @@ def highlight_listing(spark: SparkSession, base_dir: str) -> DataFrame:
     return listing_of(_highlights(spark, base_dir))
 
 
+EMBED_OPTION_STRINGS = (EMBED_OPTIONS, "&hide_thread=true&maxwidth=550")
+
+
+def lookup_fetch_queue(spark: SparkSession, base_dir: str, endpoint: str = EMBED_ENDPOINT,
+                       options: Iterable[str] = EMBED_OPTION_STRINGS) -> DataFrame:
+    """``(kind, request_url, waiting, first_seen)``: each page and embed lookup still to be fetched before all
+    remembered links can be shown, with the number of links waiting for it and the earliest of them.
+
+    A page is missing where following redirects stopped at a URL without an
+    answer. A resolved link needs an embed lookup for each of ``options`` that
+    has no HTML yet. Links that redirect too often need nothing.
+    """
+    links = _highlights(spark, base_dir).select("url", "seen_order")
+    resolved = resolve_links(links, read_redirects(spark, base_dir), keep=("seen_order",))
+    wanted = F.when(F.col("final_url").isNotNull(), F.array(*[
+        F.struct(F.lit("embed").alias("kind"), embed_request_url(post_url(F.col("final_url")), endpoint, o).alias("request_url"))
+        for o in options])).when(F.col("reason").isin("unfetched", "failed"), F.array(
+            F.struct(F.lit("page").alias("kind"), F.col("failed_at").alias("request_url"))))
+    queue = resolved.select("seen_order", F.inline(wanted)).groupBy("kind", "request_url").agg(
+        F.count("*").alias("waiting"), F.min("seen_order").alias("first_seen"))
+    replies = latest_replies(read_embed_replies(spark, base_dir)).select("request_url", "body")
+    open_ = with_embed_html(queue.join(replies, "request_url", "left"))
+    return open_.where((F.col("kind") == "page") | F.col("html").isNull()).select("kind", "request_url", "waiting", "first_seen")
+
+
 def highlight_embeds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct embed HTML of the remembered links, each credited to its earliest highlight."""
     hl = _highlights(spark, base_dir).select("url", "seen_order")

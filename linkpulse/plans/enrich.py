@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkpulse.functions.timecols import batch_id
+from linkpulse.functions.timecols import BATCH_SECONDS, batch_id, day_of
+from linkpulse.operators.history import deciding_by_day, follow_redirects_by_day, overlapping
 from linkpulse.operators.links import board_history, feed_batches, first_appearance, mention_counts
-from linkpulse.operators.ranking import top_k
+from linkpulse.operators.ranking import top_k, top_k_per_group
 from linkpulse.operators.resolve import (
+    EMBED_ENDPOINT,
+    EMBED_OPTIONS,
     embed_payload,
     embed_request_url,
     follow_redirects,
@@ -38,14 +41,15 @@ def resolve_links(links: DataFrame, redirects: DataFrame, keep: tuple[str, ...]
     return follow_redirects(links.select("url", *keep), latest_fetches(redirects), keep=keep)
 
 
-def key_requests(resolved: DataFrame, keep: tuple[str, ...] = (), unresolved: bool = False) -> DataFrame:
-    """``(url, *keep, post_url, request_url)`` for every resolved link.
+def key_requests(resolved: DataFrame, keep: tuple[str, ...] = (), unresolved: bool = False,
+                 endpoint: str = EMBED_ENDPOINT, options: str = EMBED_OPTIONS) -> DataFrame:
+    """``(url, *keep, post_url, request_url)`` for every resolved link, asking ``endpoint`` with ``options``.
 
     With ``unresolved=True`` links without a final page stay, with null keys.
     """
     rows = resolved if unresolved else resolved.where(F.col("final_url").isNotNull())
     post = F.when(F.col("final_url").isNotNull(), post_url(F.col("final_url")))
-    return rows.select("url", *keep, post.alias("post_url"), embed_request_url(post).alias("request_url"))
+    return rows.select("url", *keep, post.alias("post_url"), embed_request_url(post, endpoint, options).alias("request_url"))
 
 
 def attach_embeds(requests: DataFrame, replies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -53,8 +57,8 @@ def attach_embeds(requests: DataFrame, replies: DataFrame, keep: tuple[str, ...]
 
     ``html_issue`` is ``no_reply`` when no reply exists for the request.
     """
-    lookup = with_embed_html(latest_replies(replies)).select("request_url", "html", "html_issue", F.lit(True).alias("_r"))
-    joined = requests.join(lookup, "request_url", "left")
+    lookup = latest_replies(replies).select("request_url", "body", F.lit(True).alias("_r"))
+    joined = with_embed_html(requests.join(lookup, "request_url", "left"))  # only bodies that were asked for are parsed
     issue = F.when(F.col("_r").isNull(), F.lit("no_reply")).otherwise(F.col("html_issue"))
     return joined.select("url", *keep, "post_url", "request_url", "html", issue.alias("html_issue"))
 
@@ -173,6 +177,63 @@ def unembedded_highlights(spark: SparkSession, base_dir: str) -> DataFrame:
     return missing.select("url", "first_batch", "first_rank", reason.alias("reason"))
 
 
+# --- coverage over time --------------------------------------------------------
+
+COVERAGE = ("embedded", "unfetched", "fetch_failed", "too_many_hops", "no_reply", "reply_failed", "not_json", "not_object", "no_html")
+
+
+def embed_coverage(links: DataFrame, redirects: DataFrame, replies: DataFrame, days: DataFrame) -> DataFrame:
+    """``(day, links, embedded, ...)``: at the end of each day, how many links could be shown and why the others could not.
+
+    ``links`` has ``(url, since)``, the day from which a link counts, and ``days`` the ``day`` column to report.
+    Each link's state is a few intervals of days. A state adds one where it starts
+    and takes one away where it ends, so the counts are running sums over the days.
+    """
+    fetches = deciding_by_day(redirects, "url", latest_fetches).drop("fetched_at").checkpoint()
+    pages = follow_redirects_by_day(links, fetches)
+    bodies = deciding_by_day(replies, "request_url", latest_replies)
+    html = with_embed_html(bodies).select("request_url", "since", "until", "found", "html_issue")
+    asked = pages.withColumn("request_url", embed_request_url(post_url(F.col("final_url")))).drop("final_url")
+    found = overlapping(asked, html, "request_url", "request_url")
+    state = (
+        F.when(F.col("reason") == "failed", F.lit("fetch_failed"))
+        .when(F.col("reason").isNotNull(), F.col("reason"))
+        .when(~F.coalesce("found", F.lit(False)), F.lit("no_reply"))
+        .when(F.col("html_issue") == "failed", F.lit("reply_failed"))
+        .otherwise(F.coalesce("html_issue", F.lit("embedded")))
+    )
+    changes = found.select(state.alias("state"), F.inline(F.array(
+        F.struct(F.col("since").alias("on"), F.lit(1).alias("n")), F.struct(F.col("until").alias("on"), F.lit(-1).alias("n")))))
+    per_day = changes.groupBy("on").agg(*[F.sum(F.when(F.col("state") == s, F.col("n")).otherwise(0)).alias(s) for s in COVERAGE])
+    marks = per_day.unionByName(days.select(F.unix_date("day").alias("on"), "day"), allowMissingColumns=True)
+    so_far = Window.orderBy("on").rangeBetween(Window.unboundedPreceding, Window.currentRow)  # a few rows per day
+    totals = [F.coalesce(F.sum(s).over(so_far), F.lit(0)).cast("bigint").alias(s) for s in COVERAGE]
+    counted = marks.select("day", *totals).where(F.col("day").isNotNull())
+    return counted.select("day", sum((F.col(s) for s in COVERAGE), F.lit(0)).cast("bigint").alias("links"), *COVERAGE)
+
+
+def embed_coverage_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Day by day, how many links that reached the board have embed HTML, and why the rest do not."""
+    first = F.floor(F.col("first_batch") * BATCH_SECONDS / 86400).cast("int")
+    links = _highlights(spark, base_dir).select("url", first.alias("since"))
+    days = read_feed(spark, base_dir).select(day_of(F.col("received_at")).alias("day")).distinct()
+    return embed_coverage(links, read_redirects(spark, base_dir), read_embed_replies(spark, base_dir), days)
+
+
+def daily_clip_digest(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Each day's ``k`` most shared posts with their embed HTML; links to one post are merged, and equal HTML shows once."""
+    occurrences = feed_occurrences_of(parse_feed(read_feed(spark, base_dir), fields=LINE_FIELDS), keep=("received_at",))
+    counts = occurrences.groupBy(day_of(F.col("received_at")).alias("day"), "url").agg(F.count("*").alias("n"))
+    redirects = read_redirects(spark, base_dir)
+    pages = key_requests(resolve_links(redirects.select("url").distinct(), redirects)).select("url", "post_url", "request_url")
+    posts = counts.join(pages, "url").groupBy("day", "post_url", "request_url").agg(F.sum("n").alias("mentions"))
+    shown = attach_embeds(posts.withColumn("url", F.col("post_url")), read_embed_replies(spark, base_dir), keep=("day", "mentions"))
+    ahead = F.struct((-F.col("mentions")).alias("less"), "post_url")
+    best = shown.where(F.col("html").isNotNull()).groupBy("day", "html").agg(F.min(ahead).alias("b")).select(
+        "day", "b.post_url", (-F.col("b.less")).alias("mentions"), "html")
+    return top_k_per_group(best, ["day"], "mentions", "post_url", k).select("day", "rank", "post_url", "mentions", "html")
+
+
 # --- reference SQL (DuckDB, over tables registered under their names) -------
 
 # Deciding fetch per URL and deciding reply per request, with HTML extracted

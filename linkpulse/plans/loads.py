@@ -17,9 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpulse.functions.posts import LINE_FIELDS, OK, parse_feed
-from linkpulse.functions.text import DEFAULT_KEYWORDS, DEFAULT_LANGUAGES, compose_line, in_languages, mentions_keyword
+from linkpulse.functions.text import (
+    DEFAULT_KEYWORDS,
+    DEFAULT_LANGUAGES,
+    compose_line,
+    in_languages,
+    link_tokens,
+    mentions_keyword,
+)
 from linkpulse.functions.timecols import day_of
-from linkpulse.operators.parts import read_slices, slice_values, write_slice
+from linkpulse.operators.links import DEFAULT_TRACKED, Tracked, counted_posts, link_occurrences, with_line
+from linkpulse.operators.parts import read_slices, slice_values, write_partitions, write_slice
 from linkpulse.operators.resolve import latest_fetches, latest_replies, with_embed_html
 from linkpulse.plans.enrich import LOOKUP_VIEWS_SQL
 from linkpulse.plans.feed import FEED_VIEWS_SQL, feed_occurrences_of
@@ -32,30 +40,24 @@ POST_TABLE_COLUMNS = (
 )
 
 
-def _write_days(df: DataFrame, table_dir: str) -> None:
-    """Write ``df`` partitioned by ``day``, replacing only the days it holds."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(table_dir)
-    )
-
-
 # --- posts table -------------------------------------------------------------
 
 
 def load_posts(feed: DataFrame, table_dir: str) -> None:
     """Parse ``feed`` once and write every row under its UTC day: usable posts
-    with their flat columns, other rows with their raw value and reason."""
+    with their flat columns, other rows with their raw value and reason.
+    Ids that delete notices name are kept for :func:`withdraw_deleted`."""
     parsed = parse_feed(feed).withColumn("day", day_of(F.col("received_at")))
     ok = F.col("status") == F.lit(OK)
     rows = parsed.select(
         "line_id", "received_at", "day", "status",
         *[F.when(ok, F.col(c)).alias(c) for c in POST_TABLE_COLUMNS if c not in ("line_id", "received_at", "day")],
         F.when(~ok, F.col("value")).alias("value"),
+        F.when(ok, F.col("original_id")).alias("original_id"),
+        "deleted_id",
+        F.lit(None).cast("array<string>").alias("withdrawn_links"),
     )
-    _write_days(rows, table_dir)
+    write_partitions(rows, table_dir, "day")
 
 
 def read_posts_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -67,7 +69,7 @@ def read_posts_table(spark: SparkSession, table_dir: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     """The quarantined rows of a loaded table: ``line_id, received_at, reason, value``."""
     t = spark.read.parquet(table_dir)
-    return t.where(F.col("status") != F.lit(OK)).select("line_id", "received_at", F.col("status").alias("reason"), "value")
+    return t.where(~F.col("status").isin(OK, WITHDRAWN)).select("line_id", "received_at", F.col("status").alias("reason"), "value")
 
 
 def posts_table_load(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -77,6 +79,67 @@ def posts_table_load(spark: SparkSession, base_dir: str, table_dir: str | None =
     return read_posts_table(spark, out)
 
 
+# --- deleted posts -----------------------------------------------------------
+
+WITHDRAWN = "withdrawn"
+# Status of a withdrawn line: nothing is left of the post but the links it was counted for.
+
+
+def withdraw_deleted(spark: SparkSession, table_dir: str, tracked: Tracked = DEFAULT_TRACKED) -> list:
+    """Remove posts named by delete notices, and their reposts, from a loaded posts table; returns the days rewritten.
+
+    Notices count for posts that arrived earlier or later. A removed line keeps
+    its id and its counted links, so totals can be corrected and the days that hold no
+    such line stay as they are. A run that stops in between is simply repeated.
+    """
+    table = spark.read.parquet(table_dir)
+    notices = table.where(F.col("deleted_id").isNotNull()).select("deleted_id").distinct()
+    posts = table.where(F.col("status") == F.lit(OK))
+    hit = posts.select("line_id", "day", F.explode(F.array("post_id", "original_id")).alias("deleted_id")).join(
+        notices, "deleted_id", "left_semi").select("line_id", "day").distinct().checkpoint()
+    days = [r["day"] for r in hit.select("day").distinct().orderBy("day").collect()]
+    if days:
+        rows = table.where(F.col("day").isin(days)).join(hit.select("line_id", F.lit(True).alias("_hit")), "line_id", "left")
+        counted = F.lit(True) if tracked.languages is None else in_languages(F.col("lang"), tracked.languages)
+        links = F.when(counted & mentions_keyword(F.col("text"), tracked.keywords),
+                       link_tokens(compose_line(F.col("text"), F.col("video_url")), tracked.marker))
+        kept = ("line_id", "received_at", "day", "deleted_id")
+        new = {"status": F.lit(WITHDRAWN), "withdrawn_links": links}
+        gone = [F.when(F.col("_hit"), new.get(c, F.lit(None))).otherwise(F.col(c)).alias(c) for c in table.columns if c not in kept]
+        write_partitions(rows.select(*kept, *gone), table_dir, "day")
+    return days
+
+
+def count_posts_links(spark: SparkSession, table_dir: str, totals_dir: str, days: Iterable | None = None,
+                      tracked: Tracked = DEFAULT_TRACKED) -> None:
+    """Write ``(url, mentions, withdrawn)`` for each day of a loaded posts table, or only for ``days``."""
+    table = spark.read.parquet(table_dir)
+    if days is not None:
+        table = table.where(F.col("day").isin(list(days)))
+    posts = counted_posts(table.where(F.col("status") == F.lit(OK)), tracked.languages, tracked.keywords)
+    now = link_occurrences(with_line(posts), keep=("day",), marker=tracked.marker).withColumn("gone", F.lit(0))
+    gone = table.select("day", F.explode("withdrawn_links").alias("url")).withColumn("gone", F.lit(1))
+    counts = now.unionByName(gone).groupBy("day", "url").agg(
+        F.sum(1 - F.col("gone")).alias("mentions"), F.sum("gone").alias("withdrawn"))
+    write_partitions(counts, totals_dir, "day")
+
+
+def deleted_post_purge(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Withdraw deleted posts and their reposts from the posts table, and give each link's mentions that stay and that went.
+
+    The totals are kept by day. After the withdrawal, only those of days that lost a post are counted again.
+    """
+    out = table_dir or job_dir(spark, "purged_posts")
+    posts, totals = f"{out}/posts", f"{out}/totals"
+    load_posts(read_feed(spark, base_dir), posts)
+    count_posts_links(spark, posts, totals)
+    days = withdraw_deleted(spark, posts)
+    if days:
+        count_posts_links(spark, posts, totals, days)
+    stored = read_slices(spark, totals, "url string, mentions bigint, withdrawn bigint", "day", "date")
+    return stored.groupBy("url").agg(F.sum("mentions").alias("mentions"), F.sum("withdrawn").alias("withdrawn"))
+
+
 # --- collector: feed to text lines ------------------------------------------
 
 
@@ -100,7 +163,7 @@ def collect_lines(
     )
     # A row without a status for every day of the feed, so that a day of which nothing is kept is replaced too.
     days = feed.select(day_of(F.col("received_at")).alias("day")).distinct()
-    _write_days(rows.unionByName(days, allowMissingColumns=True), table_dir)
+    write_partitions(rows.unionByName(days, allowMissingColumns=True), table_dir, "day")
 
 
 def read_lines_table(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -91,13 +91,14 @@ class BoardSink:
     """``foreachBatch`` function that folds each micro-batch's history into boards."""
 
     def __init__(self, out_dir: str, k: int = DEFAULT_K, publish: Publisher | None = None,
-                 on_publish_error: str = "log"):
+                 on_publish_error: str = "log", label: str = "videos"):
         if on_publish_error not in ("log", "raise"):
             raise ValueError("on_publish_error must be 'log' or 'raise'")
         self.out_dir = out_dir.rstrip("/")
         self.k = k
         self.publish = publish
         self.on_publish_error = on_publish_error
+        self.label = label
 
     def __call__(self, history: DataFrame, epoch_id: int) -> None:
         published, held = self._recall(history.sparkSession, epoch_id - 1)
@@ -105,11 +106,15 @@ class BoardSink:
 
     def finish(self, spark: SparkSession) -> None:
         """Publish the interval still held back, now that the stream has ended."""
-        epoch = self._states(spark).agg(F.max("epoch")).first()[0]
+        epoch = self.last_epoch(spark)
         if epoch is not None:
             published, held = self._recall(spark, epoch)
             self._fold(held, published, epoch, ended=True)
 
+    def last_epoch(self, spark: SparkSession) -> int | None:
+        """The newest epoch whose boards are complete; None before the first one."""
+        return self._states(spark).agg(F.max("epoch")).first()[0]
+
     def _states(self, spark: SparkSession) -> DataFrame:
         return read_slices(spark, f"{self.out_dir}/state", STATE_SCHEMA, "slot", "string")
 
@@ -164,7 +169,7 @@ class BoardSink:
             write_slice(new, f"{self.out_dir}/highlights", "since", first)
         new.unpersist()
         if self.publish is not None:
-            for row in board_payloads(boards, marks).orderBy("batch_id").toLocalIterator():
+            for row in board_payloads(boards, marks, self.label).orderBy("batch_id").toLocalIterator():
                 try:
                     self.publish(int(row["batch_id"]), row["payload"])
                 except Exception:
