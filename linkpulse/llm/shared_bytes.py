@@ -7,6 +7,7 @@ before each anchor, read backwards. What an anchor shares with its neighbours in
 orders settles nearly all windows around it. The few left open, where the
 longest matches on either side may come from different places, are sorted
 themselves, together with all windows that hold the same anchor at the same place.
+Only whole windows count there, so a cryptographic digest stands for each.
 
 Each task sorts its strings into runs, drops repeats within a run and sends the
 runs front-coded, cut at common splitters. The tasks that get the parts merge them.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ from linkpulse.llm.staging import hashed_sample, hot_keys, join_beside_hot, stag
 from linkpulse.llm.words import gram_hashes, raw_texts, text_slices
 
 GRAM = 32
+DIGEST = 20               # bytes; two different windows with one digest do not occur in practice
 RUN_BYTES = 16 << 20      # strings sorted at once in a task
 PART_STRINGS = 50_000     # strings merged at once, about
 SAMPLE_TEXTS = 2_000      # texts, and strings of each, from which the splitters are taken
@@ -297,12 +300,12 @@ def remove_shared_bytes(docs: DataFrame, window: int = 200) -> DataFrame:
         for mark in marks:
             at = mark if mark >= 0 else -1 - mark
             if at + window <= len(text):
-                yield mark, text[at:at + window]
+                yield mark, blake2b(text[at:at + window], digest_size=DIGEST).digest()
 
     rest = longest_shared(long_texts, staged(alike, "open_windows"), windows)
     start = F.col("mark").cast("int")
     spans = settled.select("row", F.inline("spans")).union(
-        rest.where(F.col("shared") >= window).select("row", start, start + window)).groupBy("row").agg(
+        rest.where(F.col("shared") == DIGEST).select("row", start, start + window)).groupBy("row").agg(
             F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
