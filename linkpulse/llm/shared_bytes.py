@@ -25,13 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkpulse.llm.runs import run_starts, whole_runs
-from linkpulse.llm.sorted_runs import Run, decode, first_difference, front_code, merge, neighbours_shared
+from linkpulse.llm.sorted_runs import Run, decode, first_difference, front_code, merge, neighbours_shared, pack, unpack
 from linkpulse.llm.staging import hashed_sample, hot_keys, join_beside_hot, staged
 from linkpulse.llm.words import gram_hashes, raw_texts, text_slices
 
 GRAM = 32
 DIGEST = 20               # bytes; two different windows with one digest do not occur in practice
-RUN_BYTES = 16 << 20      # strings sorted at once in a task
+RUN_BYTES = 96 << 20      # memory of the strings sorted at once in a task, about
 PART_STRINGS = 50_000     # strings merged at once, about
 SAMPLE_TEXTS = 2_000      # texts, and strings of each, from which the splitters are taken
 SAMPLE_STRINGS = 8
@@ -100,26 +100,41 @@ def _splitters(texts: DataFrame, marks: DataFrame, cut: Cut) -> list[bytes]:
     return sorted({bytes(strings[i * len(strings) // parts]) for i in range(1, parts)})
 
 
-def _packed_runs(strings: list[tuple[bytes, int, int]], splitters: list[bytes]) -> Iterator[dict]:
-    """One sorted run, cut at the splitters; strings that occur in it repeatedly have found their match (parts below 0)."""
-    strings.sort()
-    start = [i for i, s in enumerate(strings) if not i or s[0] != strings[i - 1][0]]
-    distinct = [strings[i][0] for i in start]
-    row, mark = (np.array([s[c] for s in strings], np.int64) for c in (1, 2))
-    times = np.diff([*start, len(strings)])
-    repeated = np.repeat(times > 1, times) & (row >= 0)
-    if repeated.any():
-        length = np.fromiter((len(s[0]) for s in strings), np.int32, len(strings))
-        yield {"part": -1 - int(row.max() % 4096), "shared": length[repeated].tobytes(), "lengths": b"", "tails": b"",
-               "rows": row[repeated].tobytes(), "marks": mark[repeated].tobytes()}
-    row, mark = np.where(times > 1, -1, row[start]), mark[start]
-    shared = neighbours_shared(distinct)
-    cuts = [0, *(bisect_left(distinct, s) for s in splitters), len(distinct)]
-    for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
-        if a < b:
-            coded = front_code(Run(distinct[a:b], shared[a:b]))
-            yield {"part": part, **dict(zip(("shared", "lengths", "tails"), coded)),
-                   "rows": row[a:b].tobytes(), "marks": mark[a:b].tobytes()}
+class _Strings:
+    """The strings of a run while it grows, each held once, and the rows that have met an equal string in it."""
+
+    def __init__(self) -> None:
+        self.first: dict[bytes, tuple[int, int] | None] = {}  # row and mark of a string that came once; else None
+        self.met: list[tuple[int, int, int]] = []
+        self.size = 0
+
+    def add(self, string: bytes, row: int, mark: int) -> None:
+        if string not in self.first:
+            self.first[string] = row, mark
+            self.size += len(string) + 200
+            return
+        before = self.first[string]
+        if before is not None:
+            self.met.append((*before, len(string)))
+            self.first[string] = None
+        self.met.append((row, mark, len(string)))
+        self.size += 100
+
+    def packed(self, splitters: list[bytes]) -> Iterator[dict]:
+        """The run in order, cut at the splitters, and what needs no further search (parts below 0)."""
+        met = np.array([m for m in self.met if m[0] >= 0], np.int64).reshape(-1, 3)
+        if len(met):
+            yield {"part": -1 - int(met[0, 0] % 4096), "n": len(met), "shared": pack(met[:, 2]), "lengths": b"", "tails": b"",
+                   "rows": pack(met[:, 0]), "marks": pack(met[:, 1])}
+        distinct = sorted(self.first)
+        owners = np.array([self.first[s] or (-1, 0) for s in distinct], np.int64).reshape(-1, 2)
+        shared = neighbours_shared(distinct)
+        cuts = [0, *(bisect_left(distinct, s) for s in splitters), len(distinct)]
+        for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            if a < b:
+                coded = front_code(Run(distinct[a:b], shared[a:b]))
+                yield {"part": part, "n": b - a, **dict(zip(("shared", "lengths", "tails"), coded)),
+                       "rows": pack(owners[a:b, 0]), "marks": pack(owners[a:b, 1])}
 
 
 def longest_shared(texts: DataFrame, marks: DataFrame, cut: Cut) -> DataFrame:
@@ -130,20 +145,19 @@ def longest_shared(texts: DataFrame, marks: DataFrame, cut: Cut) -> DataFrame:
     Strings with a mark below 0 are there for the others and get no row.
     """
     splitters = _splitters(texts, marks, cut)
-    schema = pa.schema([("part", pa.int32()), *[(c, pa.binary()) for c in ("shared", "lengths", "tails", "rows", "marks")]])
+    schema = pa.schema([("part", pa.int32()), ("n", pa.int32()), *[(c, pa.binary()) for c in ("shared", "lengths", "tails", "rows", "marks")]])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        strings, size = [], 0
+        run = _Strings()
         for rows in text_slices(batches):
             for row, text, own in zip(rows.column("row").to_pylist(), _bytes(rows), rows.column("marks").to_pylist()):
                 for mark, string in cut(text, own):
-                    strings.append((string, row if mark >= 0 else -1, mark))
-                    size += len(string)
-                    if size > RUN_BYTES:
-                        yield pa.RecordBatch.from_pylist(list(_packed_runs(strings, splitters)), schema)
-                        strings, size = [], 0
-        if strings:
-            yield pa.RecordBatch.from_pylist(list(_packed_runs(strings, splitters)), schema)
+                    run.add(string, row if mark >= 0 else -1, mark)
+                    if run.size > RUN_BYTES:
+                        yield pa.RecordBatch.from_pylist(list(run.packed(splitters)), schema)
+                        run = _Strings()
+        if run.size:
+            yield pa.RecordBatch.from_pylist(list(run.packed(splitters)), schema)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_runs(batches, ["part"]):
@@ -153,13 +167,14 @@ def longest_shared(texts: DataFrame, marks: DataFrame, cut: Cut) -> DataFrame:
                 packed = parts[start:end]
                 if packed[0]["part"] < 0:
                     for run in packed:
-                        own = [np.frombuffer(run[c], t) for c, t in (("rows", np.int64), ("marks", np.int64), ("shared", np.int32))]
+                        own = [unpack(run[c], run["n"]) for c in ("rows", "marks", "shared")]
+                        own[2] = own[2].astype(np.int32)
                         none = [pa.nulls(len(own[0]), t) for t in (pa.int32(), pa.binary())]
                         yield pa.RecordBatch.from_arrays([*map(pa.array, own), *none], names)
                     continue
                 runs = [decode(p["shared"], p["lengths"], p["tails"]) for p in packed]
                 order = np.array(list(merge(runs)), np.int64)
-                own = [np.concatenate([np.frombuffer(p[c], np.int64) for p in packed]) for c in ("rows", "marks")]
+                own = [np.concatenate([unpack(p[c], p["n"]) for p in packed]) for c in ("rows", "marks")]
                 before = np.cumsum([0, *[len(r.strings) for r in runs]])
                 row, mark = (c[before[order[:, 0]] + order[:, 1]] for c in own)
                 best = np.maximum(order[:, 2], np.append(order[1:, 2], 0))
@@ -174,7 +189,7 @@ def longest_shared(texts: DataFrame, marks: DataFrame, cut: Cut) -> DataFrame:
     names = ["row", "mark", "shared", "part", "edge"]
     # In order of the rows, a task that runs again forms the same runs.
     runs = texts.join(marks, "row").select("row", "text", "marks").sortWithinPartitions("row").mapInArrow(
-        sort, "part int, shared binary, lengths binary, tails binary, rows binary, marks binary")
+        sort, "part int, n int, shared binary, lengths binary, tails binary, rows binary, marks binary")
     merged = staged(runs.repartition(len(splitters) + 1, "part").sortWithinPartitions("part")
                     .mapInArrow(join, f"{_FOUND}, part int, edge binary"), "merged_runs")
     # The last string of each part and the first of the next are neighbours, too: two strings for each part.

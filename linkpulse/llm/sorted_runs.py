@@ -9,6 +9,9 @@ import numpy as np
 import pyarrow as pa
 
 
+_ZSTD = pa.Codec("zstd", compression_level=3)
+
+
 class Run(NamedTuple):
     """Distinct strings in order, and how many first bytes each shares with the one before."""
 
@@ -35,18 +38,28 @@ def neighbours_shared(strings: Sequence[bytes]) -> list[int]:
     return [0, *map(first_difference, strings, strings[1:])] if strings else []
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """64-bit integers, compressed byte by byte: most of their upper bytes are alike."""
+    return _ZSTD.compress(np.ascontiguousarray(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes(), asbytes=True)
+
+
+def unpack(packed: bytes, n: int) -> np.ndarray:
+    data = np.frombuffer(_ZSTD.decompress(packed, 8 * n, asbytes=True), np.uint8)
+    return np.ascontiguousarray(data.reshape(8, -1).T).view(np.int64).ravel()
+
+
 def front_code(run: Run) -> tuple[bytes, bytes, bytes]:
     """Shared lengths, remaining lengths, and the remaining bytes of all strings, compressed; the first one is whole."""
     shared = np.array([0, *run.shared[1:]][:len(run.strings)], np.int32)
     tails = [s[n:] for s, n in zip(run.strings, shared.tolist())]
-    return shared.tobytes(), np.fromiter(map(len, tails), np.int32, len(tails)).tobytes(), pa.compress(b"".join(tails), "zstd", asbytes=True)
+    return shared.tobytes(), np.fromiter(map(len, tails), np.int32, len(tails)).tobytes(), _ZSTD.compress(b"".join(tails), asbytes=True)
 
 
 def decode(shared: bytes, lengths: bytes, tails: bytes) -> Run:
     """The run that :func:`front_code` packed."""
     strings, last, at = [], b"", 0
     common, sizes = np.frombuffer(shared, np.int32).tolist(), np.frombuffer(lengths, np.int32).tolist()
-    tails = pa.decompress(tails, sum(sizes), "zstd", asbytes=True)
+    tails = _ZSTD.decompress(tails, sum(sizes), asbytes=True)
     for n, size in zip(common, sizes):
         last = last[:n] + tails[at:at + size]
         strings.append(last)
