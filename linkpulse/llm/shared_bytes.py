@@ -219,8 +219,8 @@ def _joined(intervals: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def judge(found: Iterable[tuple[int, int]], grams: dict[int, int], window: int) -> tuple[list[tuple[int, int]], set[tuple[int, int]]]:
-    """Starts of repeated windows as intervals, and the anchor of each window still open, with its offset in it.
+def judge(found: Iterable[tuple[int, int]], grams: dict[int, int], window: int) -> tuple[list[tuple[int, int]], list[tuple[int, int, int]]]:
+    """Starts of repeated windows as intervals, and each window still open: its anchor, the offset in it, and its start.
 
     ``found`` holds marks (twice the anchor's place, plus 1 for the bytes before
     it) and shared lengths, ``grams`` the hash at each anchor's place.
@@ -243,7 +243,7 @@ def judge(found: Iterable[tuple[int, int]], grams: dict[int, int], window: int)
             maybe.append((low, high))
     sure = _joined(sure)
     places = sorted(grams)
-    still, i = set(), 0
+    still, i = [], 0
     for a, b in _joined(maybe):
         while a <= b:
             while i < len(sure) and sure[i][1] < a:
@@ -252,7 +252,7 @@ def judge(found: Iterable[tuple[int, int]], grams: dict[int, int], window: int)
             for at in range(a, min(start, b + 1)):
                 inside = places[bisect_left(places, at):bisect_left(places, at + window - gram + 1)]
                 anchor = min(inside, key=lambda p: (_rank(grams[p]), p))
-                still.add((grams[anchor], anchor - at))
+                still.append((grams[anchor], anchor - at, at))
             a = max(a, end + 1) if start <= b else b + 1
     return sure, still
 
@@ -290,26 +290,26 @@ def remove_shared_bytes(docs: DataFrame, window: int = 200) -> DataFrame:
             for (marks, shared), (at, grams) in zip(_pairs(batch.column("found")), _pairs(batch.column("anchors"))):
                 sure, rest = judge(zip(marks, shared), dict(zip(at, grams)), window)
                 spans.append([{"start": a, "end": b + window} for a, b in sure])
-                still.append([{"gram": g, "offset": o} for g, o in rest])
+                still.append([{"gram": g, "offset": o, "start": a} for g, o, a in rest])
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(spans, types[0]), pa.array(still, types[1])],
                                              ["row", "spans", "open"])
 
     types = [pa.list_(pa.struct(fields)) for fields in (
-        [("start", pa.int32()), ("end", pa.int32())], [("gram", pa.int64()), ("offset", pa.int32())])]
+        [("start", pa.int32()), ("end", pa.int32())], [("gram", pa.int64()), ("offset", pa.int32()), ("start", pa.int32())])]
     found = longest_shared(long_texts, anchors.select("row", F.col("anchors.at").alias("marks")), around)
     settled = staged(found.groupBy("row").agg(F.collect_list(F.struct("mark", F.col("shared") - 1)).alias("found")).join(anchors, "row")
-                     .mapInArrow(settle, "row bigint, spans array<struct<start:int,end:int>>, open array<struct<gram:bigint,offset:int>>"),
+                     .mapInArrow(settle, "row bigint, spans array<struct<start:int,end:int>>, open array<struct<gram:bigint,offset:int,start:int>>"),
                      "settled_windows")
     # An open window is compared with all windows that have the same anchor at the same place.
     offsets = settled.select(F.inline("open")).groupBy("gram").agg(F.collect_set("offset").alias("offsets"))
     alike = join_beside_hot(anchors.select("row", F.inline("anchors")), offsets, "gram", hot).groupBy("row").agg(
         F.array_distinct(F.flatten(F.collect_list(F.transform("offsets", lambda o: F.col("at") - o)))).alias("starts"))
-    # Where the answer is known, the window only serves the others: its mark is below 0.
-    def marked(start: Column) -> Column:
-        return F.when(F.exists("spans", lambda s: (s["start"] <= start) & (start + window <= s["end"])), -1 - start).otherwise(start)
+    # Of those, windows known to be repeated only serve the others: their marks are below 0. The rest cannot be repeated.
+    def known(start: Column) -> Column:
+        return F.exists("spans", lambda s: (s["start"] <= start) & (start + window <= s["end"]))
 
-    alike = alike.join(settled.select("row", "spans"), "row").select(
-        "row", F.transform(F.filter("starts", lambda start: start >= 0), marked).alias("marks"))
+    alike = alike.join(settled.select("row", "spans", F.col("open.start").alias("open")), "row").select("row", F.concat(
+        "open", F.transform(F.filter("starts", known), lambda start: -1 - start)).alias("marks")).where(F.size("marks") > 0)
 
     def windows(text: bytes, marks: list[int]) -> Iterator[tuple[int, bytes]]:
         for mark in marks:
