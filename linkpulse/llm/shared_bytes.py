@@ -270,9 +270,9 @@ def remove_shared_bytes(docs: DataFrame, window: int = 200) -> DataFrame:
     cut may fall inside a character), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed stretches).
     """
     gram = gram_size(window)
-    texts = staged(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered_texts")
+    texts = staged(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered_texts", compression="zstd")
     long_texts = texts.where(F.octet_length("text") >= window).select("row", "text")
-    anchors = staged(_anchors(long_texts, window), "anchors")
+    anchors = staged(_anchors(long_texts, window), "anchors", compression="zstd")
     times = staged(anchors.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1"), "repeated_grams")
     hot = hot_keys(times, "gram", "times", anchors.count())
     anchors = staged(join_beside_hot(anchors, times.select("gram"), "gram", hot).groupBy("row").agg(F.collect_list(F.struct("at", "gram")).alias("anchors")),

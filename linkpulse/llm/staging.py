@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from linkpulse.session import job_dir
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back.
 
     This cuts the lineage: what follows starts from files that every executor
-    can read, so a lost executor costs only its own running tasks.
+    can read, so a lost executor costs only its own running tasks. ``options`` go to the Parquet writer.
     """
     path = job_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
