@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,9 +43,10 @@ def benchmark_terms(benchmark: DataFrame) -> DataFrame:
 
 
 def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Postings ``term, doc_id, positions`` of the words of ``docs`` that occur among ``terms``.
+    """Postings ``term, row, positions`` of the words of ``docs`` that occur among ``terms``.
 
-    A row without a term holds the number of words of its document. Tasks
+    ``row`` numbers the documents, since their ids may be missing or shared. A
+    posting without a term holds a document's ``doc_id`` and number of words. Tasks
     drop most other words with a bit map of fixed size over hashed terms.
     """
     used = terms.select(F.shiftrightunsigned("term", 64 - FILTER_BITS).alias("b")).distinct().toArrow()
@@ -54,6 +56,7 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.unpackbits(packed).view(bool)
+        row = TaskContext.get().partitionId() << 33
         for rows in text_slices(batches):
             words = split_words(rows.column("text"), MARKS, lower=True)
             term = word_hashes(words)
@@ -67,17 +70,19 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
             values = np.concatenate([kept - words.first[doc], np.diff(words.first)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.concat_arrays([pa.array(term[first].view(np.int64)), pa.nulls(n, pa.int64())]),
-                 rows.column("doc_id").take(pa.array(np.concatenate([doc[first], np.arange(n)]))),
-                 pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(values))],
-                ["term", "doc_id", "positions"])
+                 pa.array(row + np.concatenate([doc[first], np.arange(n)])),
+                 pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(values)),
+                 pa.concat_arrays([pa.nulls(len(first), rows.column("doc_id").type), rows.column("doc_id")])],
+                ["term", "row", "positions", "doc_id"])
+            row += n
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return staged(docs.select("doc_id", "text").mapInArrow(post, f"term bigint, doc_id {key}, positions array<int>"),
+    return staged(docs.select("doc_id", "text").mapInArrow(post, f"term bigint, row bigint, positions array<int>, doc_id {key}"),
                   "postings")
 
 
 def candidates(index: DataFrame, terms: DataFrame, window: int, slack: int = 0) -> DataFrame:
-    """``doc_id, item, place`` where the rarest terms of some window of an item line up.
+    """``row, item, place`` where the rarest terms of some window of an item line up.
 
     ``place`` is the position in the document at which the item's first word
     would be. With ``slack``, terms may be up to that many words off, words that no
@@ -96,28 +101,28 @@ def candidates(index: DataFrame, terms: DataFrame, window: int, slack: int = 0)
         .select("item", F.slice(F.array_sort(there), 1, most).alias("w")).distinct()
         .select("item", F.xxhash64("w").alias("lists"), F.least(F.size("w"), F.lit(RAREST)).alias("needed"), F.inline("w"))
         .select("item", "lists", "needed", "i", "term"), "rarest_terms")
-    found = index.join(rarest, "term").select("doc_id", "item", "lists", "needed", "i", F.explode("positions").alias("p"))
+    found = index.join(rarest, "term").select("row", "item", "lists", "needed", "i", F.explode("positions").alias("p"))
     place = F.col("p") - F.col("i")
     if not slack:
         found = found.withColumn("near", place)
     else:  # two places at most ``slack`` apart share one of two neighbouring boxes
         box = F.floor(place / (slack + 1))
         found = found.withColumn("near", F.explode(F.array(box, box + 1)))
-    return found.groupBy("doc_id", "item", "lists", "needed", "near").agg(
+    return found.groupBy("row", "item", "lists", "needed", "near").agg(
         F.count_distinct("i").alias("lines"), F.min(place).alias("place")) \
-        .where("lines >= needed").select("doc_id", "item", "place").distinct()
+        .where("lines >= needed").select("row", "item", "place").distinct()
 
 
 def phrase_hits(index: DataFrame, terms: DataFrame, window: int) -> DataFrame:
-    """``doc_id, item_id, position`` of every document word inside an occurrence of ``window`` consecutive item words."""
+    """``row, item_id, position`` of every document word inside an occurrence of ``window`` consecutive item words."""
     found = candidates(index, terms, window).join(terms, "item").select(
-        "doc_id", "item", "item_id", "n", "place", "i", "term", (F.col("place") + F.col("i")).alias("position"))
-    same = found.join(index, ["doc_id", "term"]).where(F.array_contains("positions", F.col("position").cast("int"))) \
-        .select("doc_id", "item", "item_id", "n", "place", "i", "position").distinct()
-    line = Window.partitionBy("doc_id", "item", "place")
+        "row", "item", "item_id", "n", "place", "i", "term", (F.col("place") + F.col("i")).alias("position"))
+    same = found.join(index, ["row", "term"]).where(F.array_contains("positions", F.col("position").cast("int"))) \
+        .select("row", "item", "item_id", "n", "place", "i", "position").distinct()
+    line = Window.partitionBy("row", "item", "place")
     runs = same.withColumn("run", F.col("i") - F.row_number().over(line.orderBy("i")))
-    sized = runs.withColumn("size", F.count("*").over(Window.partitionBy("doc_id", "item", "place", "run")))
-    return sized.where(F.col("size") >= F.least("n", F.lit(window))).select("doc_id", "item_id", "position")
+    sized = runs.withColumn("size", F.count("*").over(Window.partitionBy("row", "item", "place", "run")))
+    return sized.where(F.col("size") >= F.least("n", F.lit(window))).select("row", "item_id", "position")
 
 
 def near_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13, slack: int = 3) -> DataFrame:
@@ -127,7 +132,8 @@ def near_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13, slack:
     so passages with a few words put in, left out or changed are found as well.
     """
     terms = staged(benchmark_terms(benchmark), "benchmark_terms")
-    found = candidates(build_index(docs, terms), terms, window, slack)
+    index = build_index(docs, terms)
+    found = candidates(index, terms, window, slack).join(index.where("term is null").select("row", "doc_id"), "row")
     return found.join(terms.select("item", "item_id").distinct(), "item").select(
         "doc_id", "item_id", F.greatest("place", F.lit(0)).alias("position")).distinct()
 
@@ -139,8 +145,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, share
     ``text``; other columns are left out. Words are runs of ASCII letters and
     digits and of other characters, without regard to the case of A-Z. An item
     shorter than ``window`` words counts as one window; null and empty texts
-    have no words. An item without an id counts, but is not listed. Rows that
-    share a ``doc_id`` are judged together.
+    have no words. An item without an id counts, but is not listed. Every row is
+    judged by itself, also if its ``doc_id`` is null or stands in other rows too.
 
     Returns a row per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` (words
     inside an occurrence), ``items`` (ids found, sorted as strings) and
@@ -148,10 +154,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, share
     """
     terms = staged(benchmark_terms(benchmark), "benchmark_terms")
     index = build_index(docs, terms)
-    hits = phrase_hits(index, terms, window).groupBy("doc_id").agg(
+    hits = phrase_hits(index, terms, window).groupBy("row").agg(
         F.count_distinct("position").alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("items"))
-    rows = index.where("term is null").select("doc_id", F.col("positions")[0].cast("bigint").alias("n_words"))
+    rows = index.where("term is null").select("row", "doc_id", F.col("positions")[0].cast("bigint").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("bigint")
-    return rows.join(hits, "doc_id", "left").select(
+    return rows.join(hits, "row", "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         ((n_hit > 0) & (n_hit >= F.lit(share).cast("decimal(10,6)") * F.col("n_words"))).alias("contaminated"))
