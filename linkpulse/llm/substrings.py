@@ -11,6 +11,7 @@ strings of repeated minimisers travel at all.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import accumulate, groupby
 
 import numpy as np
@@ -23,11 +24,13 @@ from linkpulse.llm.staging import broadcast_if_small, staged
 from linkpulse.llm.words import gather, split_words, text_slices, window_hashes, word_hashes
 
 GROUP_WORDS = 8
-BUCKET_ROWS = 280_000   # windows sorted together, about 100 MB; more are counted by hash
+DIGEST_BYTES = 20       # two different windows with one digest do not occur in practice
+BATCH_ROWS = 1 << 16    # of digests sent to Spark at once
+BUCKET_ROWS = 280_000   # windows sorted together, about 100 MB; more are counted by digest
 
 
-def minimiser_runs(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id, start, n, minimiser, places``: runs of ``n`` windows from word ``start`` on that share one minimiser.
+def minimiser_runs(texts: DataFrame, window: int) -> DataFrame:
+    """``row, start, n, minimiser, places``: runs of ``n`` windows from word ``start`` on that share one minimiser.
 
     ``places`` counts where in the run the minimiser stands. Two equal windows
     have it at two places, be they in one run or in two.
@@ -51,23 +54,22 @@ def minimiser_runs(docs: DataFrame, window: int) -> DataFrame:
             moved = np.zeros(len(at), np.int32)
             moved[run_starts(least)] = 1
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id").take(pa.array(doc[first])), pa.array((at - words.first[doc])[first].astype(np.int32)),
+                [rows.column("row").take(pa.array(doc[first])), pa.array((at - words.first[doc])[first].astype(np.int32)),
                  pa.array(np.diff(np.append(first, len(at))).astype(np.int32)), pa.array(value[least[first]].view(np.int64)),
                  pa.array(np.diff(np.append(0, np.cumsum(moved))[np.append(first, len(at))]).astype(np.int32))],
-                ["doc_id", "start", "n", "minimiser", "places"])
+                ["row", "start", "n", "minimiser", "places"])
 
-    key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(split, f"doc_id {key}, start int, n int, minimiser bigint, places int")
+    return texts.select("row", "text").mapInArrow(split, "row bigint, start int, n int, minimiser bigint, places int")
 
 
-def _bucketed(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame:
-    """``doc_id, start, end`` of words covered by repeated windows, counted in the buckets of their minimisers."""
+def _bucketed(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
+    """``row, start, end`` of words covered by repeated windows, counted in the buckets of their minimisers."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             out = []
-            for doc, text, runs in zip(*(rows.column(c).to_pylist() for c in ("doc_id", "text", "runs"))):
+            for row, text, runs in zip(*(rows.column(c).to_pylist() for c in ("row", "text", "runs"))):
                 words = text.encode().split() if runs and text else []  # on bytes: the six ASCII blanks only
-                out += [(r["minimiser"], doc, r["start"], r["n"], b" ".join(words[r["start"]:r["start"] + r["n"] + window - 1]))
+                out += [(r["minimiser"], row, r["start"], r["n"], b" ".join(words[r["start"]:r["start"] + r["n"] + window - 1]))
                         for r in runs or []]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), packed.types)], names=packed.names)
@@ -78,63 +80,59 @@ def _bucketed(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame:
             rows = zip(*(table.column(c).to_pylist() for c in packed.names))
             for _, bucket in groupby(rows, key=lambda r: r[0]):
                 windows = []
-                for _, doc, start, n, text in bucket:
+                for _, row, start, n, text in bucket:
                     cuts = [0, *accumulate(len(w) + 1 for w in text.split(b" "))]
-                    windows += [(text[cuts[i]:cuts[i + window] - 1], doc, start + i) for i in range(n)]
+                    windows += [(text[cuts[i]:cuts[i + window] - 1], row, start + i) for i in range(n)]
                 windows.sort()
                 for a, b in zip([(None,), *windows], windows):
                     if a[0] == b[0]:
                         out += [a[1:], b[1:]]
             merged: list[list] = []
-            for doc, start in sorted(set(out)):
-                if merged and merged[-1][0] == doc and start <= merged[-1][2]:
+            for row, start in sorted(set(out)):
+                if merged and merged[-1][0] == row and start <= merged[-1][2]:
                     merged[-1][2] = start + window
                 else:
-                    merged.append([doc, start, start + window])
+                    merged.append([row, start, start + window])
             if merged:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*merged), found.types)], names=found.names)
 
-    key = docs.schema["doc_id"].dataType.simpleString()
-    arrow = docs.select("doc_id").limit(0).toArrow().schema.field("doc_id").type
-    packed = pa.schema([("minimiser", pa.int64()), ("doc_id", arrow), ("start", pa.int32()), ("n", pa.int32()), ("words", pa.binary())])
-    found = pa.schema([("doc_id", arrow), ("start", pa.int32()), ("end", pa.int32())])
-    return docs.join(runs, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
-        pack, f"minimiser bigint, doc_id {key}, start int, n int, words binary") \
-        .repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(count, f"doc_id {key}, start int, end int")
+    packed = pa.schema([("minimiser", pa.int64()), ("row", pa.int64()), ("start", pa.int32()), ("n", pa.int32()), ("words", pa.binary())])
+    found = pa.schema([("row", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
+    return texts.join(runs, "row").select("row", "text", "runs").mapInArrow(
+        pack, "minimiser bigint, row bigint, start int, n int, words binary") \
+        .repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(count, "row bigint, start int, end int")
 
 
-def _counted(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame:
-    """The same for very common minimisers: one row per window, counted by hash and joined back."""
+def _counted(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
+    """The same for very common minimisers: one row per window, counted by a digest of its words and joined back."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            runs = rows.column("common")
-            if runs.null_count == len(runs):
-                continue
-            words = split_words(rows.column("text"))
-            value = window_hashes(word_hashes(words), window)
-            size = np.diff(runs.value_lengths().fill_null(0).to_numpy().cumsum(), prepend=0)
-            doc = np.repeat(np.arange(rows.num_rows), size)
-            flat = runs.flatten()
-            start, n = flat.field("start").to_numpy(), flat.field("n").to_numpy()
-            at, of = gather(start, n), np.repeat(np.arange(len(n)), n)
-            yield pa.RecordBatch.from_arrays(
-                [flat.field("minimiser").take(pa.array(of)), pa.array(value[words.first[doc[of]] + at].view(np.int64)),
-                 rows.column("doc_id").take(pa.array(doc[of])), pa.array(at.astype(np.int32))],
-                ["minimiser", "hash", "doc_id", "start"])
-
-    key = docs.schema["doc_id"].dataType.simpleString()
-    each = docs.join(runs, "doc_id", "left").select("doc_id", "text", "common").mapInArrow(
-        windows, f"minimiser bigint, hash bigint, doc_id {key}, start int")
-    repeated = each.groupBy("minimiser", "hash").agg(F.count("*").alias("times")).where("times > 1")
+            digests, owners, starts = [], [], []
+            for row, text, runs in zip(*(rows.column(c).to_pylist() for c in ("row", "text", "common"))):
+                words = text.encode().split()
+                cuts, text = [0, *accumulate(len(w) + 1 for w in words)], memoryview(b" ".join(words))
+                for i in (i for r in runs for i in range(r["start"], r["start"] + r["n"])):
+                    digests.append(blake2b(text[cuts[i]:cuts[i + window] - 1], digest_size=DIGEST_BYTES).digest())
+                    owners.append(row)
+                    starts.append(i)
+                    if len(starts) == BATCH_ROWS:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip((digests, owners, starts), each.types)],
+                                                         names=each.names)
+                        digests, owners, starts = [], [], []
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip((digests, owners, starts), each.types)], names=each.names)
+
+    each = pa.schema([("digest", pa.binary()), ("row", pa.int64()), ("start", pa.int32())])
+    found = texts.join(runs, "row").select("row", "text", "common").mapInArrow(windows, "digest binary, row bigint, start int")
+    repeated = found.groupBy("digest").agg(F.count("*").alias("times")).where("times > 1")
     repeated = broadcast_if_small(repeated.drop("times"), "repeated_windows")  # one window may make up most rows
-    return each.join(repeated, ["minimiser", "hash"]).select("doc_id", "start", (F.col("start") + window).alias("end"))
+    return found.join(repeated, "digest").select("row", "start", (F.col("start") + window).alias("end"))
 
 
 def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """Drop every word covered by a window whose words also occur, in a row, anywhere else.
 
-    ``docs`` needs ``doc_id``, unique to each text, and ``text``; other columns
-    are left out. Words are separated by ASCII white space. All occurrences go,
+    ``docs`` needs ``doc_id`` and ``text``; other columns are left out. Ids may be
+    missing or shared, since every row counts as a document of its own. Words are separated by ASCII white space. All occurrences go,
     the first one too, and windows are judged on the texts as given. Texts of
     fewer than ``window`` words stay as they are; a null text has no words. A
     row given twice repeats itself and loses all its windows.
@@ -142,16 +140,16 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     Returns a row per row of ``docs``: ``doc_id``, ``text`` (kept words joined by
     one space), ``n_words`` and ``n_removed``.
     """
-    docs = docs.select("doc_id", "text")
-    runs = staged(minimiser_runs(docs, window), "minimiser_runs")
+    texts = staged(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered_texts", compression="zstd")
+    runs = staged(minimiser_runs(texts, window), "minimiser_runs")
     times = runs.groupBy("minimiser").agg(F.sum("places").alias("places"), F.sum("n").alias("windows")).where("places > 1").drop("places")
     run = F.struct("start", "n", "minimiser")
     common = F.col("windows") > BUCKET_ROWS
-    lists = staged(runs.join(times, "minimiser").groupBy("doc_id").agg(
+    lists = staged(runs.join(times, "minimiser").groupBy("row").agg(
         F.collect_set(F.when(~common, run)).alias("runs"), F.collect_set(F.when(common, run)).alias("common")), "repeated_runs")
     none = F.size("runs") == 0, F.size("common") == 0
-    covered = _bucketed(docs, lists.where(~none[0]), window).union(_counted(docs, lists.where(~none[1]), window))
-    spans = covered.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    covered = _bucketed(texts, lists.where(~none[0]), window).union(_counted(texts, lists.where(~none[1]), window))
+    spans = covered.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
@@ -170,4 +168,4 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
                                              ["doc_id", "text", "n_words", "n_removed"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.join(spans, "doc_id", "left").mapInArrow(keep, f"doc_id {key}, text string, n_words bigint, n_removed bigint")
+    return texts.join(spans, "row", "left").drop("row").mapInArrow(keep, f"doc_id {key}, text string, n_words bigint, n_removed bigint")
