@@ -23,6 +23,7 @@ from linkpulse.llm.words import MARKS, _byte_table, _lower_table, raw_texts, tex
 GRAMS = 1 << 13
 SAMPLE_TEXTS = 400   # of each language
 CLUSTERS = 4
+SLICE_TEXTS = 256     # counted together, in about 50 MB
 UNKNOWN = "und"
 
 
@@ -57,7 +58,7 @@ def _rarity(docs: DataFrame) -> np.ndarray:
     """Logarithm of all documents over those with a group of bytes, counted over all of ``docs``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, holding = 0, np.zeros(GRAMS, np.int64)
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, most=SLICE_TEXTS):
             texts += rows.num_rows
             holding += (_counts(rows.column("text")) > 0).sum(axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, GRAMS)), pa.array(np.append(texts, holding))], ["gram", "n"])
@@ -78,7 +79,8 @@ def train(docs: DataFrame, sample: int = SAMPLE_TEXTS, clusters: int = CLUSTERS)
     rarity = _rarity(known)
 
     def cluster(texts: pd.DataFrame) -> pd.DataFrame:
-        points = _vectors(pa.array(texts["text"].sort_values()), rarity)
+        rows = pa.record_batch({"text": pa.array(texts["text"].sort_values(), pa.string())})
+        points = np.concatenate([_vectors(part.column("text"), rarity) for part in text_slices(iter([rows]), most=SLICE_TEXTS)])
         centres = [points.mean(axis=0)]
         while len(centres) < min(clusters, len(points)):
             nearest = np.max(points @ np.stack(centres).T / np.linalg.norm(centres, axis=1), axis=1)
@@ -111,7 +113,7 @@ def identify(docs: DataFrame, centres: Centres) -> DataFrame:
     nothing was learned. Repeated rows are judged as often as they occur.
     """
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, most=SLICE_TEXTS):
             texts = rows.column("text")
             written = np.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()])
             if centres.langs:

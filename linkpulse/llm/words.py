@@ -42,8 +42,11 @@ class Words(NamedTuple):
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-                size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Rows of the batches in order, cut so that a slice holds about ``size`` bytes of text, or one longer text."""
+                size: int = SLICE_BYTES, most: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Rows of the batches in order, cut so that a slice holds about ``size`` bytes of text, or one longer text.
+
+    With ``most``, no slice has more rows than that.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -52,6 +55,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0
             to = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
+            to = min(to, at + (most or to))
             yield batch.slice(at, to - at)
             at = to
     pa.default_memory_pool().release_unused()  # the Python worker lives on after its task
