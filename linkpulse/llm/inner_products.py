@@ -39,7 +39,7 @@ def _blocks(vectors: DataFrame, prefix: str, rows: int, scale: int) -> DataFrame
                             [pa.array([size]), pa.array([own.tobytes()]), pa.array([matrix.tobytes()])], names)
 
     names = ["size", f"{prefix}_ids", f"{prefix}_values"]
-    return vectors.select("vec_id", "embedding").mapInArrow(
+    return vectors.where("vec_id is not null").select("vec_id", "embedding").mapInArrow(
         pack, f"size bigint, {prefix}_ids binary, {prefix}_values binary")
 
 
@@ -78,7 +78,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale
     other columns are left out. Components become ``floor(scale * x)``, so scores are
     exact integers. A query is not its own answer, ties go to the smaller
     ``vec_id``, and a query with fewer than ``k`` others gets them all. Vectors
-    that are null or empty, or hold a null or a non-finite number, take no part,
+    that are null or empty, hold a null or a non-finite number, or have no id take no part,
     and only vectors of one length are compared. Empty tables give no rows.
 
     Queries and vectors meet in blocks, each pair of blocks once. The queries

@@ -22,8 +22,9 @@ def staged(df: DataFrame, name: str, **options: str) -> DataFrame:
 def hashed_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df``, or all if it has no more: those whose hashed key is lowest.
 
-    The share kept falls as the table grows, so the sample stays bounded. The
-    same keys give the same sample, however the table is partitioned.
+    The share kept falls as the table grows, so the sample stays bounded if keys
+    are unique and not null. The same keys give the same sample, however the
+    table is partitioned.
     """
     total = df.count()
     if total <= rows:
@@ -31,6 +32,21 @@ def hashed_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 40)) < int(rows / total * (1 << 40)))
 
 
+def sampled_texts(df: DataFrame, rows: int, size: int) -> DataFrame:
+    """About ``rows`` different rows of ``df``, of about ``size`` bytes of ``text`` in all: those whose hashed text is lowest.
+
+    Ids play no part, so missing and shared ones do no harm, and copies count
+    once. Left out are null texts and any that alone has more than ``size`` bytes.
+    """
+    length = F.octet_length("text")
+    df = df.where(length <= size)
+    total = df.agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("n"), F.avg(length).alias("mean")).first()
+    share = min(rows, size / max(total["mean"] or 0, 1)) / max(total["n"], 1)
+    if share < 1:
+        df = df.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < int(share * (1 << 40)))
+    return df.distinct()
+
+
 def broadcast_if_small(df: DataFrame, name: str, rows: int = 100_000) -> DataFrame:
     """``df`` from staged files, marked for broadcast if it has at most ``rows`` rows; else joins shuffle it."""
     df = staged(df, name)

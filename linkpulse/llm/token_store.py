@@ -28,11 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from linkpulse.llm.packing import binary_column, partition_starts
-from linkpulse.llm.staging import hashed_sample
+from linkpulse.llm.staging import sampled_texts
 from linkpulse.llm.tokens import encoder
 from linkpulse.llm.words import text_slices
 
 SAMPLE_DOCUMENTS = 2000
+SAMPLE_BYTES = 16 << 20
 DICTIONARY_BYTES = 64 << 10
 
 
@@ -40,9 +41,10 @@ def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int = 0, sample: i
                      size: int = DICTIONARY_BYTES) -> tuple[bytes, int]:
     """A dictionary of at most ``size`` bytes from about ``sample`` whole documents, and the width of an id.
 
-    Empty bytes if there is too little to learn from; frames then stand alone.
+    The documents have about ``SAMPLE_BYTES`` of text in all, whatever their ids. The result is
+    empty bytes if there is too little to learn from; frames then stand alone.
     """
-    texts = [r.text for r in hashed_sample(docs.select("doc_id", "text"), F.col("doc_id"), sample).select("text").collect()]
+    texts = [r.text for r in sampled_texts(docs.select("text"), sample, SAMPLE_BYTES).collect()]
     coder, samples = encoder(tokenizer), []
     for rows in text_slices(iter([pa.record_batch({"text": pa.array(texts, pa.string())})])):
         ids, starts = coder.encode(rows.column("text"), end_id)
@@ -59,8 +61,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """Encode every text of ``docs`` (``doc_id``, ``text``) and write the ids as a store in the new folder ``path``.
 
     ``end_id`` follows each document's ids, so a null or empty text is stored
-    as that id alone. Repeated rows are stored as often as they occur; other
-    columns are left out. An empty table gives a store without documents.
+    as that id alone. Repeated rows and ids are stored as often as they occur, documents
+    without an id before all others; other columns are left out. An empty table gives a store without documents.
     """
     spark = docs.sparkSession
     learned, width = train_dictionary(docs, tokenizer, end_id, sample)
@@ -134,7 +136,7 @@ def read_token_store(spark: SparkSession, path: str, doc_ids: list | None = None
     key = to_arrow_type(kind)
     starts = F.broadcast(partition_starts(blocks, "part", "n_tokens"))  # one row per partition
     if wanted is not None:
-        blocks = blocks.where(reduce(Column.__or__, (F.lit(i).between(F.col("first_doc"), F.col("last_doc"))
+        blocks = blocks.where(reduce(Column.__or__, ((F.col("first_doc").isNull() | (F.col("first_doc") <= i)) & (F.col("last_doc") >= i)
                                                      for i in wanted), F.lit(False)))
     return blocks.join(starts, "part").select(
         (F.col("part_start") + F.col("part_offset")).alias("block_start"), "dictionary_sha256", "index", "payload",

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkpulse.llm.runs import run_starts
-from linkpulse.llm.staging import hashed_sample
+from linkpulse.llm.staging import hashed_sample, sampled_texts, staged
 from linkpulse.llm.words import MARKS, Words, gather, mix, rows_with_text, split_words, text_slices, word_hashes
 
 SAMPLE_DOCUMENTS = 800   # toxic ones, and twice as many others
+SAMPLE_BYTES = 32 << 20   # of text to learn from, reached only if documents are long or share ids
 BEGINNINGS = (4, 5)       # bytes
 RARE_IN_CLEAN = 0.02      # documents without the label may hold a toxic word this often, compared with those with it
 CHANCE = 0.05             # that any harmless word of the sample passes for a toxic one
@@ -113,12 +114,14 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) ->
     """Learn from about ``sample`` toxic documents and twice as many others, picked by hashed ``doc_id``.
 
     ``labels`` needs ``doc_id`` and ``toxic`` (1 or 0; other values are left
-    out). Without a toxic document, or without another one, nothing is toxic.
+    out, and so are labels without an id). A label counts for every text with its
+    id. Without a toxic document, or without another one, nothing is toxic.
     """
-    key = labels.select("doc_id", "toxic")
+    key = labels.where("doc_id is not null").select("doc_id", "toxic").distinct()
     some = hashed_sample(key.where("toxic = 1"), F.col("doc_id"), sample).union(
         hashed_sample(key.where("toxic = 0"), F.col("doc_id"), 2 * sample))
-    rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("text", "toxic").distinct().toArrow()
+    found = staged(docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("text", "toxic"), "labelled_texts")
+    rows = sampled_texts(found, 4 * sample, SAMPLE_BYTES).toArrow()
     toxic = rows.column("toxic").to_numpy() == 1
     parts = [split_words(part.column("text"), MARKS, lower=True) for part in text_slices(iter(rows.to_batches()))]
     features = np.concatenate([np.zeros((0, len(BEGINNINGS) + 1), np.uint64), *map(word_features, parts)])

@@ -144,3 +144,29 @@ def test_empty_tables(spark, documents):
     assert contamination(documents(["a b"]), items).first().n_hit == 0
     assert not remove_repeats(none).count()
     assert not near_duplicates(none).count()
+
+
+def test_rows_with_missing_and_shared_ids(spark):
+    # Every row is a document of its own, whatever its id.
+    shared = prose(random.Random(11), 15)
+    texts = [(None, shared), (None, "other words"), (4, shared + " end"), (4, "short"), (4, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(2)
+    items = spark.createDataFrame([(1, shared)], "item_id long, text string")
+    hits = contamination(docs, items)
+    n = len(re.findall("[a-z0-9]+", shared.lower()))
+    assert Counter((r.doc_id, r.n_words, r.n_hit) for r in hits.collect()) == Counter(
+        [(None, n, n), (None, 2, 0), (4, n + 1, n), (4, 1, 0), (4, 0, 0)])
+    assert {r.doc_id for r in near_matches(docs, items).collect()} == {None, 4}
+
+
+@pytest.mark.parametrize("bucket", [20_000, 2])
+def test_repeats_in_rows_with_missing_and_shared_ids(spark, monkeypatch, bucket):
+    monkeypatch.setattr(substrings, "BUCKET_ROWS", bucket)
+    monkeypatch.setattr(substrings, "BATCH_ROWS", 4)
+    shared = prose(random.Random(11), 15)
+    texts = [(None, shared), (None, "other words"), (4, shared + " end"), (4, "short"), (4, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(2)
+    kept = remove_repeats(docs, window=10).collect()
+    size = len(shared.split())
+    assert Counter((r.doc_id, r.text, r.n_removed) for r in kept) == Counter(
+        [(None, "", size), (None, "other words", 0), (4, "end", size), (4, "short", 0), (4, "", 0)])

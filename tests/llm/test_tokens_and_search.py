@@ -11,8 +11,10 @@ from linkpulse.llm import language, toxicity, url_filter
 from linkpulse.llm.inner_products import top_inner_products
 from linkpulse.llm.packing import pack, sequences
 from linkpulse.llm.personal_data import KINDS, _hinted_words, find_personal_data, fixed_forms, luhn, redact
+from linkpulse.llm.staging import sampled_texts
 from linkpulse.llm.token_store import read_token_store, write_token_store
 from linkpulse.llm.tokens import encoder
+from linkpulse.llm.words import text_slices
 
 TEXTS = [None, "", "  a  b \n\n c ", "it's <|endoftext|> é 123!!! ", "tail\u3000 x\r\n", "word " * 3000, "ñandú É à la"]
 
@@ -34,6 +36,32 @@ def test_token_store_round_trip(spark, documents, tokenizer, tmp_path):
     assert [r.asDict() for r in read_token_store(spark, str(tmp_path / "s"), [3]).collect()] == [rows[3].asDict()]
 
 
+def test_stored_documents_without_an_id(spark, tokenizer, tmp_path):
+    docs = spark.createDataFrame([(None, "a b"), (None, None), (3, "c"), (3, "d"), (5, "e")], "doc_id long, text string").coalesce(1)
+    write_token_store(docs, str(tmp_path / "s"), tokenizer)
+    rows = read_token_store(spark, str(tmp_path / "s"))
+    assert sorted(str(r.doc_id) for r in rows.collect()) == ["3", "3", "5", "None", "None"]
+    assert [r.doc_id for r in read_token_store(spark, str(tmp_path / "s"), [3]).collect()] == [3, 3]
+
+
+def test_samples_are_bounded_whatever_the_rows(spark):
+    # 3,000 copies of one text, 2,000 texts of their own, one very long text and rows without text.
+    texts = ["copy"] * 3000 + [f"text {i}" for i in range(2000)] + ["x" * 100_000] + [None] * 3000
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    found = [r.text for r in sampled_texts(docs, 200, 50_000).collect()]
+    assert 120 < len(found) < 280 and len(set(found)) == len(found) and max(map(len, found)) < 20
+    assert sum(len(r.text) for r in sampled_texts(docs, 10_000, 2000).collect()) < 4000
+    assert sampled_texts(docs, 10_000, 1 << 20).count() == 2002
+    assert not sampled_texts(docs.where("text is null"), 10, 10).count()
+
+
+def test_slices_are_bounded_by_rows():
+    batch = pa.record_batch({"text": pa.array(["a", None, "b" * 50] * 7)})
+    parts = list(text_slices(iter([batch]), size=100, most=4))
+    assert max(p.num_rows for p in parts) == 4
+    assert pa.Table.from_batches(parts).column("text").to_pylist() == batch.column("text").to_pylist()
+
+
 def test_packing_round_trip(documents, tokenizer):
     pieces = pack(documents(TEXTS), tokenizer, length=64)
     rows = sorted(pieces.collect(), key=lambda r: (r.doc_id, r.start))
@@ -48,7 +76,7 @@ def test_packing_round_trip(documents, tokenizer):
 def test_exact_search(spark):
     rnd = np.random.default_rng(2)
     rows = [(i, v.tolist(), 0) for i, v in enumerate(rnd.normal(size=(120, 6)).round(1))]
-    rows += [(200, None, 0), (201, [float("nan")] * 6, 0), (202, [None] * 6, 0), (203, [1.0], 0), (204, [], 0)]
+    rows += [(200, None, 0), (201, [float("nan")] * 6, 0), (202, [None] * 6, 0), (203, [1.0], 0), (204, [], 0), (None, [9.0] * 6, 0)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, rank int").repartition(4)
     got = sorted(tuple(r) for r in top_inner_products(table, table.where("vec_id % 10 = 0"), k=4).collect())
     values = np.floor(256 * np.array([r[1] for r in rows[:120]])).astype(int)
