@@ -7,6 +7,8 @@ hot link or a prolific account is pre-summed in each task before the shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from linkpulse.operators.links import (
     mention_counts,
     with_line,
 )
-from linkpulse.operators.ranking import top_k, top_k_per_group
+from linkpulse.operators.ranking import prefix_top_k, top_k, top_k_per_group
 from linkpulse.operators.sketches import frequent_items
 from linkpulse.plans.feed import (
     BOARD_VIEWS_SQL,
@@ -417,46 +419,50 @@ def approx_top_links(spark: SparkSession, base_dir: str, k: int = 10, counters:
 
 # --- forecasting -------------------------------------------------------------
 
-# Weight of the mentions L hours before the forecast hour, for L = 1..48:
-# each hour further back counts 0.9 times as much. Two days of decayed history
-# name next hour's leaders better than the last hour's board does.
-FORECAST_LOOKBACK_HOURS = 48
+# Each hour further back counts 0.9 times as much. Decayed history names next
+# hour's leaders better than the last hour's board does.
 FORECAST_DECAY = 0.9
 
+_SPAN_HOURS = 4096    # weights inside a span stay far below the largest double
+_LOG_STEPS = 1 << 36  # logarithms are ranked as whole numbers of this many steps each
+
+
+def decayed_history_of(hourly: DataFrame, decay: float = FORECAST_DECAY) -> DataFrame:
+    """``(step, url, total)``: each link's decayed mentions after every hour that mentions it, as a rising number.
 
-def hourly_forecast_of(hourly: DataFrame, k: int = 10, lookback: int = FORECAST_LOOKBACK_HOURS,
-                       decay: float = FORECAST_DECAY) -> DataFrame:
+    ``step`` counts hours since 1970. A mention weighs ``decay`` times as much as
+    one an hour later, so with weights that grow with time instead of shrinking,
+    a total never falls while a link is idle, and links keep their order. ``total``
+    is the logarithm of that sum in steps of ``1 / _LOG_STEPS``. Sums run inside
+    spans of ``_SPAN_HOURS``; of earlier spans only the last one weighs enough to
+    change a total that holds a newer mention.
+    """
+    rate = -math.log(decay)
+    hours = hourly.select((F.unix_timestamp("hour") / 3600).cast("bigint").alias("step"), "url", "mentions").withColumn(
+        "span", F.floor(F.col("step") / _SPAN_HOURS))
+    into = F.col("step") - F.col("span") * _SPAN_HOURS
+    own = F.sum(F.col("mentions") * F.exp(rate * into)).over(
+        Window.partitionBy("url", "span").orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = F.sum(F.col("mentions") * F.exp(rate * (into - _SPAN_HOURS))).over(
+        Window.partitionBy("url").orderBy("span").rangeBetween(-1, -1))
+    total = F.log(own + F.coalesce(earlier, F.lit(0.0))) + rate * _SPAN_HOURS * F.col("span")
+    return hours.select("step", "url", F.round(total * _LOG_STEPS).cast("bigint").alias("total"))
+
+
+def hourly_forecast_of(hourly: DataFrame, k: int = 10, decay: float = FORECAST_DECAY) -> DataFrame:
     """``(hour, rank, url, score, actual_rank)``: predicted board for each hour after an observed hour.
 
-    The score of a link for hour h is an exponentially decayed sum of its
-    mentions in the ``lookback`` hours before h. Every hourly count feeds a
-    fixed number of hours (lag 0 is the hour itself, kept to rank the actual
-    board), so the work is linear in the hourly counts and one aggregate
-    serves both the forecast and its check.
+    The score of a link for an hour is the exponentially decayed sum of all its
+    earlier mentions, however old. ``hourly`` is read several times.
     """
-    lags = F.explode(F.sequence(F.lit(0), F.lit(lookback))).alias("lag")
-    spread = hourly.select("hour", "url", "mentions", lags).select(
-        (F.col("hour") + F.make_dt_interval(hours=F.col("lag"))).alias("hour"),
-        "url",
-        F.when(F.col("lag") > 0, F.col("mentions") * F.pow(F.lit(decay), F.col("lag") - 1)).alias("w"),
-        F.when(F.col("lag") == 0, F.col("mentions")).alias("m"),
-        (F.col("lag") == 1).alias("follows"),
-    )
-    per_hour = spread.groupBy("hour", "url").agg(
-        F.sum("w").alias("score"), F.sum("m").alias("actual"), F.max("follows").alias("follows")
-    )
-    by_hour = Window.partitionBy("hour")
-    # An hour is forecast when it directly follows an observed hour.
-    target = F.max(F.col("follows").cast("int")).over(by_hour) == 1
-    forecast_rank = F.row_number().over(by_hour.orderBy(F.col("score").desc_nulls_last(), F.col("url")))
-    actual_rank = F.row_number().over(by_hour.orderBy(F.col("actual").desc_nulls_last(), F.col("url")))
-    ranked = per_hour.withColumn("target", target).withColumn("rank", forecast_rank.cast("int")).withColumn(
-        "actual_rank", F.when(F.col("actual").isNotNull(), actual_rank.cast("int"))
-    )
-    return ranked.where(F.col("target") & F.col("score").isNotNull() & (F.col("rank") <= k)).select(
-        "hour", "rank", "url", "score",
-        F.when(F.col("actual_rank") <= k, F.col("actual_rank")).alias("actual_rank"),
-    )
+    history = decayed_history_of(hourly, decay)
+    boards = prefix_top_k(history.select("step", F.col("url").alias("key"), F.col("total").alias("value")),
+                          history.select("step").distinct(), k)
+    forecast = boards.select(
+        F.timestamp_seconds((F.col("step") + 1) * 3600).alias("hour"), "rank", F.col("key").alias("url"),
+        F.exp(F.col("value") / _LOG_STEPS + math.log(decay) * F.col("step")).alias("score"))
+    actual = top_k_per_group(hourly, ["hour"], "mentions", "url", k, rank_col="actual_rank").select("hour", "url", "actual_rank")
+    return forecast.join(actual, ["hour", "url"], "left").select("hour", "rank", "url", "score", "actual_rank")
 
 
 def trend_forecast(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -467,7 +473,7 @@ def trend_forecast(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame
     hour's mentions (null when it was not in that hour's top ``k``).
     """
     hourly = hourly_link_counts_of(_occurrences(spark, base_dir, keep=("received_at",)))
-    return hourly_forecast_of(hourly, k)
+    return hourly_forecast_of(hourly.checkpoint(), k)
 
 
 def forecast_hit_rate(forecast: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import math
 import random
+from collections import Counter
+from datetime import datetime, timedelta, timezone
 
 import helpers
 from pyspark.sql import functions as F
@@ -103,3 +105,24 @@ def test_forecast_beats_last_hours_board(spark):
     baseline = naive.join(actual, ["hour", "url"], "left").agg(
         (F.count("actual_rank") / F.count(F.lit(1))).alias("r")).first()["r"]
     assert model > baseline
+
+
+def test_forecast_counts_all_earlier_mentions(spark):
+    # Hours since the first one; long gaps, a link that was strong a year ago, and ties.
+    start = datetime(2021, 3, 1, tzinfo=timezone.utc)
+    rows = [(0, "old", 900), (1, "b", 2), (1, "a", 2), (3, "b", 1), (40, "c", 3), (4000, "b", 1), (4100, "a", 1), (4101, "c", 1),
+            (9000, "late", 1), (9001, "b", 5), (9060, "a", 4), (9061, "a", 1)]
+    hourly = spark.createDataFrame([(start + timedelta(hours=h), u, n) for h, u, n in rows], "hour timestamp, url string, mentions long")
+    found = feed_analytics.hourly_forecast_of(hourly, 3).withColumn("at", (F.unix_timestamp("hour") - int(start.timestamp())) / 3600)
+    got = {(int(r["at"]), r["rank"]): r for r in found.collect()}
+    expected = {}
+    for hour in {h for h, _, _ in rows}:
+        score = Counter()
+        for h, url, n in rows:
+            if h <= hour:
+                score[url] += n * 0.9 ** (hour - h)
+        for rank, (url, value) in enumerate(sorted(score.items(), key=lambda s: (-s[1], s[0]))[:3], 1):
+            expected[hour + 1, rank] = url, value
+    assert {k: r["url"] for k, r in got.items()} == {k: url for k, (url, _) in expected.items()}
+    assert all(math.isclose(got[k]["score"], value, rel_tol=1e-6) for k, (_, value) in expected.items())
+    assert got[2, 1]["actual_rank"] is None and got[9001, 1]["actual_rank"] is None and got[9061, 1]["actual_rank"] == 1
