@@ -98,7 +98,7 @@ def _bucketed(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
 
     packed = pa.schema([("minimiser", pa.int64()), ("row", pa.int64()), ("start", pa.int32()), ("n", pa.int32()), ("words", pa.binary())])
     found = pa.schema([("row", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
-    return texts.join(runs, "row").select("row", "text", "runs").mapInArrow(
+    return texts.join(runs, "row", "left").mapInArrow(
         pack, "minimiser bigint, row bigint, start int, n int, words binary") \
         .repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(count, "row bigint, start int, end int")
 
@@ -109,9 +109,9 @@ def _counted(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
         for rows in text_slices(batches):
             digests, owners, starts = [], [], []
             for row, text, runs in zip(*(rows.column(c).to_pylist() for c in ("row", "text", "common"))):
-                words = text.encode().split()
+                words = text.encode().split() if runs else []
                 cuts, text = [0, *accumulate(len(w) + 1 for w in words)], memoryview(b" ".join(words))
-                for i in (i for r in runs for i in range(r["start"], r["start"] + r["n"])):
+                for i in (i for r in runs or [] for i in range(r["start"], r["start"] + r["n"])):
                     digests.append(blake2b(text[cuts[i]:cuts[i + window] - 1], digest_size=DIGEST_BYTES).digest())
                     owners.append(row)
                     starts.append(i)
@@ -122,7 +122,7 @@ def _counted(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip((digests, owners, starts), each.types)], names=each.names)
 
     each = pa.schema([("digest", pa.binary()), ("row", pa.int64()), ("start", pa.int32())])
-    found = texts.join(runs, "row").select("row", "text", "common").mapInArrow(windows, "digest binary, row bigint, start int")
+    found = texts.join(runs, "row", "left").mapInArrow(windows, "digest binary, row bigint, start int")
     repeated = found.groupBy("digest").agg(F.count("*").alias("times")).where("times > 1")
     repeated = broadcast_if_small(repeated.drop("times"), "repeated_windows")  # one window may make up most rows
     return found.join(repeated, "digest").select("row", "start", (F.col("start") + window).alias("end"))
@@ -147,8 +147,10 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     common = F.col("windows") > BUCKET_ROWS
     lists = staged(runs.join(times, "minimiser").groupBy("row").agg(
         F.collect_set(F.when(~common, run)).alias("runs"), F.collect_set(F.when(common, run)).alias("common")), "repeated_runs")
-    none = F.size("runs") == 0, F.size("common") == 0
-    covered = _bucketed(texts, lists.where(~none[0]), window).union(_counted(texts, lists.where(~none[1]), window))
+    # All joins take texts whole and from the left, so that Spark shuffles them once.
+    covered = _bucketed(texts, lists, window)
+    if not lists.where(F.size("common") > 0).isEmpty():
+        covered = covered.union(_counted(texts, lists, window))
     spans = covered.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,4 +170,4 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
                                              ["doc_id", "text", "n_words", "n_removed"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return texts.join(spans, "row", "left").drop("row").mapInArrow(keep, f"doc_id {key}, text string, n_words bigint, n_removed bigint")
+    return texts.join(spans, "row", "left").mapInArrow(keep, f"doc_id {key}, text string, n_words bigint, n_removed bigint")
