@@ -11,6 +11,8 @@ Only whole windows count there, so a cryptographic digest stands for each.
 
 Each task sorts its strings into runs, drops repeats within a run and sends the
 runs front-coded, cut at common splitters. The tasks that get the parts merge them.
+
+The texts are shuffled three times, so each is compressed once, before the first.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from linkpulse.llm.runs import run_starts, whole_runs
 from linkpulse.llm.sorted_runs import Run, decode, first_difference, front_code, merge, neighbours_shared, pack, unpack
 from linkpulse.llm.staging import hashed_sample, hot_keys, join_beside_hot, staged
-from linkpulse.llm.words import gram_hashes, raw_texts, text_slices
+from linkpulse.llm.words import SLICE_BYTES, gram_hashes, raw_texts, text_slices
 
 GRAM = 32
 DIGEST = 20               # bytes; two different windows with one digest do not occur in practice
@@ -46,8 +48,32 @@ _RANK_BITS = 31            # a place in a text fits in as many
 _FOUND = "row bigint, mark bigint, shared int"
 
 
-def _bytes(rows: pa.RecordBatch) -> list[bytes]:
-    return rows.column("text").fill_null("").cast(pa.binary()).to_pylist()
+def _packed_texts(docs: DataFrame) -> DataFrame:
+    """``row, doc_id, size, packed``: the texts numbered, each with its bytes compressed by itself."""
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            texts = rows.column("text").fill_null("").cast(pa.binary()).to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("row"), rows.column("doc_id"), pa.array(map(len, texts), pa.int32()),
+                 pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary())], ["row", "doc_id", "size", "packed"])
+
+    key = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+        compress, f"row bigint, doc_id {key}, size int, packed binary")
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of about ``SLICE_BYTES`` of text, or one longer text, with the bytes as ``text``."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        first = run_starts(np.cumsum(batch.column("size").to_numpy(), dtype=np.int64) // SLICE_BYTES)
+        for start, end in zip(first, [*first[1:], batch.num_rows]):
+            rows = batch.slice(start, end - start)
+            texts = [pa.decompress(p, n, "zstd", asbytes=True)
+                     for p, n in zip(rows.column("packed").to_pylist(), rows.column("size").to_pylist())]
+            yield rows.append_column("text", pa.array(texts, pa.binary()))
+    pa.default_memory_pool().release_unused()  # the Python worker lives on after its task
 
 
 def _rank(gram: int) -> int:
@@ -61,7 +87,7 @@ def _anchors(texts: DataFrame, window: int) -> DataFrame:
     span = window - gram + 1
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+        for rows in _unpacked(batches):
             data, offsets = raw_texts(rows.column("text"))
             if len(data) < window:
                 continue
@@ -88,8 +114,8 @@ def _anchors(texts: DataFrame, window: int) -> DataFrame:
 def _splitters(texts: DataFrame, marks: DataFrame, cut: Cut) -> list[bytes]:
     """Strings that cut the order of all strings into parts of similar size, from a bounded sample."""
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            for text, own in zip(_bytes(rows), rows.column("marks").to_pylist()):
+        for rows in _unpacked(batches):
+            for text, own in zip(rows.column("text").to_pylist(), rows.column("marks").to_pylist()):
                 yield pa.RecordBatch.from_arrays([pa.array([s[:64] for _, s in cut(text, own)], pa.binary())], ["string"])
 
     some = hashed_sample(marks, F.col("row"), SAMPLE_TEXTS).select(
@@ -140,7 +166,7 @@ class _Strings:
 def longest_shared(texts: DataFrame, marks: DataFrame, cut: Cut) -> DataFrame:
     """``row, mark, shared``: how many first bytes each string shares with any other one.
 
-    ``texts`` has ``row`` and ``text``, ``marks`` an array ``marks`` for each row, and
+    ``texts`` has ``row``, ``size`` and ``packed``, ``marks`` an array ``marks`` for each row, and
     ``cut(text, marks)`` gives the strings with their marks. A mark may come twice; the greater number counts.
     Strings with a mark below 0 are there for the others and get no row.
     """
@@ -149,8 +175,8 @@ def longest_shared(texts: DataFrame, marks: DataFrame, cut: Cut) -> DataFrame:
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run = _Strings()
-        for rows in text_slices(batches):
-            for row, text, own in zip(rows.column("row").to_pylist(), _bytes(rows), rows.column("marks").to_pylist()):
+        for rows in _unpacked(batches):
+            for row, text, own in zip(*(rows.column(c).to_pylist() for c in ("row", "text", "marks"))):
                 for mark, string in cut(text, own):
                     run.add(string, row if mark >= 0 else -1, mark)
                     if run.size > RUN_BYTES:
@@ -188,7 +214,7 @@ def longest_shared(texts: DataFrame, marks: DataFrame, cut: Cut) -> DataFrame:
 
     names = ["row", "mark", "shared", "part", "edge"]
     # In order of the rows, a task that runs again forms the same runs.
-    runs = texts.join(marks, "row").select("row", "text", "marks").sortWithinPartitions("row").mapInArrow(
+    runs = texts.join(marks, "row").select("row", "size", "packed", "marks").sortWithinPartitions("row").mapInArrow(
         sort, "part int, n int, shared binary, lengths binary, tails binary, rows binary, marks binary")
     merged = staged(runs.repartition(len(splitters) + 1, "part").sortWithinPartitions("part")
                     .mapInArrow(join, f"{_FOUND}, part int, edge binary"), "merged_runs")
@@ -270,8 +296,8 @@ def remove_shared_bytes(docs: DataFrame, window: int = 200) -> DataFrame:
     cut may fall inside a character), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed stretches).
     """
     gram = gram_size(window)
-    texts = staged(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered_texts", compression="zstd")
-    long_texts = texts.where(F.octet_length("text") >= window).select("row", "text")
+    texts = staged(_packed_texts(docs), "packed_texts", compression="zstd")
+    long_texts = texts.where(F.col("size") >= window).select("row", "size", "packed")
     anchors = staged(_anchors(long_texts, window), "anchors", compression="zstd")
     times = staged(anchors.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1"), "repeated_grams")
     hot = hot_keys(times, "gram", "times", anchors.count())
@@ -324,9 +350,9 @@ def remove_shared_bytes(docs: DataFrame, window: int = 200) -> DataFrame:
             F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+        for rows in _unpacked(batches):
             kept, facts = [], []
-            for data, own in zip(_bytes(rows), rows.column("spans").to_pylist()):
+            for data, own in zip(rows.column("text").to_pylist(), rows.column("spans").to_pylist()):
                 gone = _joined([(s["start"], s["end"] - 1) for s in own or []])
                 edges = [0, *(e for a, b in gone for e in (a, b + 1)), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
@@ -335,5 +361,5 @@ def remove_shared_bytes(docs: DataFrame, window: int = 200) -> DataFrame:
                                              ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return texts.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
+    return texts.join(spans, "row", "left").select("doc_id", "size", "packed", "spans").mapInArrow(
         keep, f"doc_id {key}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")

@@ -63,3 +63,15 @@ def test_rows_without_an_id_and_empty_tables(spark):
     got = remove_shared_bytes(docs, 30).collect()
     assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in got) == [(0, 58, 58), (0, 58, 58), (7, 11, 0), (7, 56, 55)]
     assert remove_shared_bytes(docs.limit(0), 30).count() == 0
+
+
+def test_texts_are_compressed_before_joins_shuffle_them(documents, monkeypatch):
+    given, search = [], shared_bytes.longest_shared
+    monkeypatch.setattr(shared_bytes, "longest_shared", lambda texts, *rest: given.append(texts) or search(texts, *rest))
+    texts = [f"{i} " + " ".join(f"word {n % 9} of the text" for n in range(200)) for i in range(9)]
+    remove_shared_bytes(documents(texts), 40)
+    assert len(given) == 2
+    for table in given:
+        data = [c for c, kind in table.dtypes if kind in ("string", "binary")]
+        sizes = table.selectExpr(*(f"sum(octet_length({c}))" for c in data)).first()
+        assert 0 < sum(sizes) < sum(map(len, texts)) / 2
