@@ -97,20 +97,30 @@ class EmbedListSink:
 
     def update(self, spark: SparkSession, epoch: int) -> None:
         """Resolve new highlights, and those that depend on what ``epoch`` brought."""
-        entries = self.entries.read(spark, epoch - 1)
         links = ("url", "first_batch", "first_rank")
-        new = read_highlights(spark, f"{self.out_dir}/boards").join(entries.select("url"), "url", "left_anti")
         changed = self.fetches.changes(spark, epoch).select(F.col("url").alias("key")).union(
-            self.replies.changes(spark, epoch).select("request_url"))
-        waiting = entries.select(*links, F.explode("depends_on").alias("key")).join(changed, "key", "left_semi")
-        stale = new.select(*links).unionByName(waiting.select(*links)).distinct()
-        carried = ("first_batch", "first_rank", "final_url", "visited")
-        keys = F.array_compact(F.array_append("visited", F.col("request_url")))
-        with followed_redirects(stale, self.fetches.read(spark, epoch), trace=True) as resolved:
-            asked = key_requests(resolved, keep=carried, unresolved=True)
-            found = attach_embeds(asked, self.replies.read(spark, epoch), keep=carried)
-            self.entries.write(found.select(*links, "final_url", "html", keys.alias("depends_on"),
-                                            F.lit(epoch).cast("bigint").alias("epoch")), epoch)
+            self.replies.changes(spark, epoch).select("request_url")).withColumn("changed", F.lit(True))
+        # A new highlight has no entry yet, so it has no key.
+        waiting = self.listed(spark, epoch - 1).select(*links, F.explode_outer("depends_on").alias("key"))
+        stale = waiting.join(changed, "key", "left").where(F.col("key").isNull() | F.col("changed")).select(*links).distinct().persist()
+        try:
+            if stale.isEmpty():  # as in most epochs of a live stream; the logs need not be read
+                self.entries.write(spark.createDataFrame([], ENTRY_SCHEMA), epoch)
+                return
+            carried = ("first_batch", "first_rank", "final_url", "visited")
+            keys = F.array_compact(F.array_append("visited", F.col("request_url")))
+            with followed_redirects(stale, self.fetches.read(spark, epoch), trace=True) as resolved:
+                asked = key_requests(resolved, keep=carried, unresolved=True)
+                found = attach_embeds(asked, self.replies.read(spark, epoch), keep=carried)
+                self.entries.write(found.select(*links, "final_url", "html", keys.alias("depends_on"),
+                                                F.lit(epoch).cast("bigint").alias("epoch")), epoch)
+        finally:
+            stale.unpersist()
+
+    def listed(self, spark: SparkSession, epoch: int) -> DataFrame:
+        """Every highlight with what its entry of ``epoch`` depends on, null where there is none yet."""
+        entries = self.entries.read(spark, epoch).select("url", "depends_on")
+        return read_highlights(spark, f"{self.out_dir}/boards").join(entries, "url", "left")
 
 
 def embed_list_input(occurrences: DataFrame, redirects: DataFrame, replies: DataFrame) -> DataFrame:
@@ -150,7 +160,8 @@ def finish_embed_list(spark: SparkSession, out_dir: str, k: int = DEFAULT_K, pub
     epoch = sink.boards.last_epoch(spark)
     if epoch is not None:
         sink.boards.finish(spark)
-        sink.update(spark, epoch)
+        if not sink.listed(spark, epoch).where(F.col("depends_on").isNull()).isEmpty():
+            sink.update(spark, epoch)
 
 
 def read_embed_list(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -47,6 +47,29 @@ def test_embed_list_in_any_order_of_inputs(spark, tmp_path, monkeypatch, order):
         assert [(r.url[-1], r.final_url, r.html, r.shown) for r in got] == WANTED
 
 
+def test_only_stale_entries_are_resolved(spark, tmp_path, monkeypatch):
+    resolved, follow = [], embed_list.followed_redirects
+
+    def followed(links, *args, **kwargs):
+        resolved.append([r.url for r in links.collect()])
+        return follow(links, *args, **kwargs)
+
+    monkeypatch.setattr(embed_list, "followed_redirects", followed)
+    sink = embed_list.EmbedListSink(f"{tmp_path}/out")
+    schema = "batch_id long, url string, mentions long, input string, fetched_at timestamp, status int, location string, body string"
+    epochs = [
+        [(1, "a", 1, "feed"), (1, "", None, "feed"), (2, "", None, "feed")],
+        [(3, "", None, "feed"), (None, "elsewhere", None, "redirects", T, 200)],  # no entry waits for this page
+        [(None, "a", None, "redirects", T, 301, "page"), (None, "page", None, "redirects", T, 200)],
+        [],
+    ]
+    for epoch, rows in enumerate(epochs):
+        sink(spark.createDataFrame([row + (None,) * (8 - len(row)) for row in rows], schema), epoch)
+    embed_list.finish_embed_list(spark, f"{tmp_path}/out")  # interval 3 brings no highlight
+    assert resolved == [["a"], ["a"]]
+    assert [(r.url, r.final_url) for r in embed_list.read_embed_list(spark, f"{tmp_path}/out").collect()] == [("a", "page")]
+
+
 def test_changes_are_summed_up(spark, tmp_path):
     log = embed_list.ChangeLog(f"{tmp_path}/log", FETCHES, embed_list.latest_fetches, sum_every=3)
     for epoch in [0, 1, 2, 2, 3, 4]:  # epoch 2 is replayed
